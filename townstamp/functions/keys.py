@@ -117,7 +117,7 @@ K4_SQL = (
 )
 
 # Spark's initcap: lower-case, then upper-case the first character after each space.
-INITCAP_SQL = "array_to_string(list_transform(string_split(lower({x}), ' '), w -> upper(left(w, 1)) || substr(w, 2)), ' ')"
+INITCAP_SQL = "array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')"
 
 
 def k_sql(template: str, x: str) -> str:
