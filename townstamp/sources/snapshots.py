@@ -107,6 +107,7 @@ def export_csv(df: DataFrame, folder: str) -> str:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("quoteAll", False)
+        .option("escape", '"')
         .option("emptyValue", '""')
         .csv(folder)
     )
@@ -120,6 +121,9 @@ def read_csv_text(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(folder)
+        .select(*[F.when(F.col(c) == "\u0000", None).otherwise(F.col(c)).alias(c) for c in schema.fieldNames()])
     )
