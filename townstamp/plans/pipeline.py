@@ -181,19 +181,26 @@ class Pipeline:
 
     @cached_property
     def curated(self) -> DataFrame:
-        """The curated lookup, with the renumbering map and four audits saved beside it."""
-        renumbered, mapping = curation.renumber_minted(self.pre_renumber, self.decisions)
-        self.stage("renumber_mapping", lambda: mapping)
+        """The curated lookup; its four audits are saved beside it as one table."""
+        renumbered, _ = curation.renumber_minted(self.pre_renumber, self.decisions)
         lk = self.stage("curate_place_lookup", lambda: curation.uppercase_labels(renumbered))
-        for name, fn in (
-            ("audit_duplicate_keys", lambda: audits.audit_duplicate_keys(lk)),
-            ("audit_wrong_merges", lambda: audits.audit_wrong_merges(lk)),
-            ("audit_minted_collisions", lambda: audits.audit_minted_collisions(lk, self.decisions)),
-            ("audit_township_splits", lambda: audits.audit_township_splits(lk, self.parsed_census)),
-        ):
-            self.stage(f"curate_audit_{name}", fn)
+        self.stage("curate_audits", lambda: self.audit_report(lk))
         return lk
 
+    def audit_report(self, lookup: DataFrame) -> DataFrame:
+        """The four publishing audits as one table: (audit, offending row as JSON)."""
+        found = [
+            ("audit_duplicate_keys", audits.audit_duplicate_keys(lookup)),
+            ("audit_wrong_merges", audits.audit_wrong_merges(lookup)),
+            ("audit_minted_collisions", audits.audit_minted_collisions(lookup, self.decisions)),
+            ("audit_township_splits", audits.audit_township_splits(lookup, self.parsed_census)),
+        ]
+        parts = [df.select(F.lit(name).alias("audit"), F.to_json(F.struct(*df.columns)).alias("row")) for name, df in found]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def publish(self, lookup: DataFrame | None = None) -> tuple[int, DataFrame]:
         """Publish the curated lookup as the next snapshot under this run."""
         return publish_snapshot(self.curated if lookup is None else lookup, self.path("lookup_snapshots"))
