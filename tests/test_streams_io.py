@@ -124,3 +124,24 @@ def test_csv_export_round_trip(spark, tmp_folder):
     text = open(os.path.join(folder, files[0]), encoding="utf-8").read()
     assert text.splitlines()[0] == "stateabbr,county,countyfipscode,their_cityname,dot_cityname,dot_citycode,their_note"
     assert Counter(rows_of(snapshots.read_csv_text(spark, folder, snapshots.MISSES_SCHEMA))) == Counter(rows)
+
+
+def test_snapshot_diff_compares_multisets_with_nulls(spark):
+    base = [
+        ("PA", "01001", "A", "ELM", "ELM", None, None, None, None),
+        ("PA", "01001", "A", "OAK", "OAK", "0010", None, "n", "r"),
+        ("PA", "01001", "A", "OAK", "OAK", "0011", None, "n", "r"),
+        ("PA", "01001", "A", "ASH", "ASH", "0020", None, None, None),
+    ]
+    new = [
+        ("PA", "01001", "A", "ELM", "ELM", None, None, None, None),       # unchanged, nulls equal
+        ("PA", "01001", "A", "OAK", "OAK", "0011", None, "n", "r"),
+        ("PA", "01001", "A", "OAK", "OAK", "0010", None, "n", "r"),       # same multiset, other order
+        ("PA", "01001", "A", "ASH", "ASH", "0020", None, "x", None),      # changed note
+        ("PA", "01001", "A", "FIR", "FIR", "0030", None, None, None),     # added
+    ]
+    old_df = spark.createDataFrame(base, LOOKUP_SCHEMA)
+    new_df = spark.createDataFrame(new, LOOKUP_SCHEMA)
+    got = {r.citynamenorm: (r.change, r.old_citycode, r.new_citycode, r.old_rows, r.new_rows)
+           for r in snapshots.snapshot_diff(old_df, new_df).collect()}
+    assert got == {"ASH": ("changed", "0020", "0020", 1, 1), "FIR": ("added", None, "0030", 0, 1)}

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Label carried by hub vertices: larger than any real label, so hubs relay
@@ -66,10 +66,9 @@ def adjacent_name_components(lookup: DataFrame, combos: DataFrame, adjacency: Da
 
     nodes = (
         nodes_of(lookup).unionByName(nodes_of(combos))
-        .where(F.col("name_key") != "")
-        .where(F.col("stateabbr").isNotNull() & F.col("countyfipscode").isNotNull())
+        .where((F.col("name_key") != "") & F.col("countyfipscode").isNotNull())
         .distinct()
-        .withColumn("id", _node_id("stateabbr", "name_key", "countyfipscode"))
+        .withColumn("id", _node_id(F.coalesce("stateabbr", F.lit("\u0000")), "name_key", "countyfipscode"))
     )
     nodes = checkpoint(nodes, -2)
     pairs = neighbour_pairs(adjacency)
@@ -86,10 +85,9 @@ def adjacent_name_components(lookup: DataFrame, combos: DataFrame, adjacency: Da
         .groupBy("stateabbr", "name_key", "component")
         .agg(F.count_distinct("citycode").alias("codes"))
     )
-    sizes = out.groupBy("stateabbr", "name_key", "component").agg(F.count(F.lit(1)).alias("size"))
+    sized = out.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("stateabbr", "name_key", "component")))
     return (
-        out.join(sizes, on=["stateabbr", "name_key", "component"])
-        .join(codes, on=["stateabbr", "name_key", "component"], how="left")
+        sized.join(codes, on=["stateabbr", "name_key", "component"], how="left")
         .select(
             "stateabbr", "name_key", "countyfipscode", "component", "size",
             F.coalesce(F.col("codes"), F.lit(0)).cast("long").alias("codes"),
