@@ -64,11 +64,15 @@ class Pipeline:
         inputs: tables.Inputs,
         run_dir: str | None = None,
         scope: listings.Scope = listings.DEFAULT_SCOPE,
+        keep_current: bool = True,
     ) -> None:
         self.spark = spark
         self.inputs = inputs
         self.run_dir = (run_dir or new_run_dir(spark, "pipeline")).rstrip("/")
         self.scope = scope
+        # Write the current-listings table when it is read more than once
+        # (observed combinations and stamping); otherwise stream it through.
+        self.keep_current = keep_current
 
     # -- storage -----------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -116,6 +120,8 @@ class Pipeline:
     @cached_property
     def current(self) -> DataFrame:
         """The current-listings table (latest version of each listing)."""
+        if not self.keep_current:
+            return listings.current_listings(self.raw_listings)
         return self.stage("current_listings", lambda: listings.current_listings(self.raw_listings))
 
     @cached_property
@@ -152,10 +158,14 @@ class Pipeline:
         for i, name in enumerate(CASCADE, start=1):
             lookup = self.stage(f"cascade_{i:02d}_{name}", lambda n=name, lk=lookup: self._cascade_step(n, lk))
             out.append((name, lookup))
-            if name == "add_from_official":
-                self.stage("audit_duplicate_keys_after_add_from_official", lambda lk=lookup: audits.audit_duplicate_keys(lk))
         return out
 
+    def rebuild(self) -> DataFrame:
+        """The rebuild job: cascade and minting, with the key audit after the first insert saved."""
+        after_insert = dict(self.cascade_stages)["add_from_official"]
+        self.stage("audit_duplicate_keys_after_add_from_official", lambda: audits.audit_duplicate_keys(after_insert))
+        return self.rebuilt
+
     @cached_property
     def resolved(self) -> DataFrame:
         """The cascade's output (no minting, no human fixes)."""
@@ -181,11 +191,15 @@ class Pipeline:
 
     @cached_property
     def curated(self) -> DataFrame:
-        """The curated lookup; its four audits are saved beside it as one table."""
+        """The curated lookup (decisions applied, L codes renumbered, labels upper-cased)."""
         renumbered, _ = curation.renumber_minted(self.pre_renumber, self.decisions)
-        lk = self.stage("curate_place_lookup", lambda: curation.uppercase_labels(renumbered))
+        return self.stage("curate_place_lookup", lambda: curation.uppercase_labels(renumbered))
+
+    def curate(self) -> tuple[int, DataFrame]:
+        """The curation job: curated lookup, its four audits saved, published as a new snapshot."""
+        lk = self.curated
         self.stage("curate_audits", lambda: self.audit_report(lk))
-        return lk
+        return self.publish(lk)
 
     def audit_report(self, lookup: DataFrame) -> DataFrame:
         """The four publishing audits as one table: (audit, offending row as JSON)."""

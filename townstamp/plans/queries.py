@@ -20,8 +20,9 @@ from townstamp.sources.workspace import materialize
 LOOKUP = tables.LOOKUP_COLUMNS
 
 
-def pipeline(spark: SparkSession, folder: str) -> Pipeline:
-    return Pipeline(spark, tables.Inputs.from_dir(folder))
+def pipeline(spark: SparkSession, folder: str, keep_current: bool = False) -> Pipeline:
+    """A fresh run over ``folder``; ``keep_current`` when the query stamps listings too."""
+    return Pipeline(spark, tables.Inputs.from_dir(folder), keep_current=keep_current)
 
 
 def _names(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,13 +161,12 @@ def resolve_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_place_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Cascade followed by minting approved names."""
-    return pipeline(spark, folder).rebuilt
+    return pipeline(spark, folder).rebuild()
 
 
 def curate_place_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilt lookup with human decisions applied, audited and published."""
-    p = pipeline(spark, folder)
-    _, published = p.publish()
+    _, published = pipeline(spark, folder).curate()
     return published
 
 
@@ -292,7 +292,7 @@ def audit_official_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 # -- stamping and reports -----------------------------------------------------------
 def stamp_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Stamp current listings and write the serving table partitioned by state."""
-    return pipeline(spark, folder).write_serving()
+    return pipeline(spark, folder, keep_current=True).write_serving()
 
 
 def listings_per_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,16 +316,16 @@ def place_county_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.place_status_counts(pipeline(spark, folder).stamped_in_scope)
+    return reports.place_status_counts(pipeline(spark, folder, keep_current=True).stamped_in_scope)
 
 
 def place_monthly_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.place_monthly_listings(pipeline(spark, folder).stamped_in_scope)
+    return reports.place_monthly_listings(pipeline(spark, folder, keep_current=True).stamped_in_scope)
 
 
 def filter_by_place(spark: SparkSession, folder: str, state: str | None = None, code: str | None = None) -> DataFrame:
     """Listings behind one place; by default the place with the most listings."""
-    p = pipeline(spark, folder)
+    p = pipeline(spark, folder, keep_current=True)
     if state is None or code is None:
         best = reports.busiest_place(reports.listings_per_place(p.stamped_combos))
         state, code = best if best else ("", "")
@@ -376,7 +376,7 @@ def export_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_lookup_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the curated lookup as a new snapshot and return it restored."""
-    _, restored = pipeline(spark, folder).publish()
+    _, restored = pipeline(spark, folder).curate()
     return restored
 
 
@@ -389,7 +389,7 @@ def restamp_changed_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listings whose code changes from the seed to the curated lookup, merged into serving."""
     from townstamp.sources.serving import merge_restamped
 
-    p = pipeline(spark, folder)
+    p = pipeline(spark, folder, keep_current=True)
     old_keys = p.keys(p.seed_lookup, "seed")
     serving = p.path("serving")
     matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS).write.mode("overwrite").partitionBy(
@@ -432,11 +432,11 @@ def approx_top_unresolved_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_price_quantiles_per_place(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.price_quantiles_per_place(pipeline(spark, folder).stamped_in_scope)
+    return approx.price_quantiles_per_place(pipeline(spark, folder, keep_current=True).stamped_in_scope)
 
 
 def sample_listings_per_gap(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = pipeline(spark, folder, keep_current=True)
     rows = p.stamped_in_scope.where(F.col("citycode").isNull()).withColumnRenamed("stateorprovince", "stateabbr")
     out = approx.sample_per_group(rows, ["stateabbr", "countyfipscode", "citynamenorm"], 5, seed)
     return out.select(
