@@ -130,7 +130,14 @@ class Pipeline:
 
     @cached_property
     def combos(self) -> DataFrame:
-        return self.stage("observed_combos", lambda: listings.observed_combos(self.scoped))
+        """In-scope listings per observed combination (the one listing-sized aggregate)."""
+        if self.keep_current:
+            scoped = self.scoped
+        else:
+            # carry only the columns the scope and the key need through the shuffle
+            cols = ["stateorprovince", *listings.SCOPE_COLUMNS]
+            scoped = listings.scope_listings(listings.current_listings(self.raw_listings, cols), self.scope)
+        return self.stage("observed_combos", lambda: listings.observed_combos(scoped))
 
     # -- rebuild -----------------------------------------------------------------
     def _cascade_step(self, name: str, lookup: DataFrame) -> DataFrame:
