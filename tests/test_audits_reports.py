@@ -107,3 +107,29 @@ def test_collision_candidates_need_census_in_both(spark):
     ], CENSUS_SCHEMA))
     got = {(r.county1, r.county2): r.confirmed for r in reports.collision_candidates(lk, cz).collect()}
     assert got == {("42079", "42089"): False, ("42079", "42103"): False, ("42089", "42103"): True}
+
+
+def test_decision_conflicts(spark):
+    lk = lookup(spark, [
+        ("PA", "42001", "A", "ELM", "0100"),
+        ("PA", "42001", "A", "OAK", "0200"),
+    ])
+    d = decisions(spark, [
+        {"kind": "mint", "stateabbr": "PA", "cityname": "ASH"},
+        {"kind": "exclude", "stateabbr": "PA", "cityname": "ASH"},
+        {"kind": "reject", "stateabbr": "PA", "countyfipscode": "42001", "cityname": "ELM", "citycode": "0999"},
+        {"kind": "reject", "stateabbr": "PA", "countyfipscode": "42001", "cityname": "ELM", "citycode": "0100"},
+        {"kind": "reassign", "stateabbr": "PA", "cityname": "ELM", "newcitycode": "0200"},
+        {"kind": "reassign", "stateabbr": "PA", "cityname": "ELM", "newcitycode": "7777"},
+        {"kind": "alias", "stateabbr": "PA", "cityname": "E", "targetname": "ELM"},
+        {"kind": "alias", "stateabbr": "PA", "cityname": "X", "targetname": "NOWHERE"},
+        {"kind": "keep_group", "stateabbr": "PA", "citycode": "L9001"},
+    ])
+    got = sorted((r.kind, r.problem) for r in audits.decision_conflicts(lk, d).collect())
+    assert got == sorted([
+        ("mint", "minted and excluded"), ("exclude", "minted and excluded"),
+        ("reject", "reject names no lookup row"),
+        ("reassign", "reassign target code not in state"),
+        ("alias", "alias target holds no single code"),
+        ("keep_group", "protected code made by no collision split"),
+    ])

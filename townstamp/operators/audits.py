@@ -144,3 +144,62 @@ SELECT stateabbr, countyfipscode, citynamenorm,
 FROM ({LOAD_OFFICIAL_PLACES_SQL}) o
 GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) >= 2
 """
+
+
+def decision_conflicts(lookup: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Decisions that contradict each other or the rebuilt lookup, one row per problem.
+
+    Checked before curating: a name both approved and excluded for minting, a
+    reject or split naming no lookup row, a reassignment to a code the state
+    does not hold, an alias whose target holds no single code, and a protected
+    group code that no collision split creates.
+    """
+    d = decisions.select("decision_id", "kind", "stateabbr", "countyfipscode", "cityname", "citycode",
+                         "newcitycode", "targetname")
+    out_cols = ["decision_id", "kind", "stateabbr", "cityname", "problem"]
+
+    def flag(df: DataFrame, problem: str) -> DataFrame:
+        return df.select("decision_id", "kind", "stateabbr", "cityname", F.lit(problem).alias("problem"))
+
+    def of(kind: str) -> DataFrame:
+        return d.where(F.col("kind") == kind)
+
+    mint_pairs = of("mint").select("stateabbr", "cityname").distinct()
+    both = of("exclude").join(mint_pairs, on=["stateabbr", "cityname"], how="left_semi")
+    both = both.unionByName(of("mint").join(of("exclude").select("stateabbr", "cityname"),
+                                            on=["stateabbr", "cityname"], how="left_semi"))
+    rows = lookup.select("stateabbr", "countyfipscode", F.col("citynamenorm").alias("cityname"), "citycode")
+    reject_missing = of("reject").join(rows, on=["stateabbr", "countyfipscode", "cityname", "citycode"], how="left_anti")
+    township_missing = of("split_township").join(
+        rows.select("stateabbr", "countyfipscode", "cityname"), on=["stateabbr", "countyfipscode", "cityname"],
+        how="left_anti",
+    )
+    collision_missing = of("split_collision").join(
+        rows.select("stateabbr", "countyfipscode", "citycode"), on=["stateabbr", "countyfipscode", "citycode"],
+        how="left_anti",
+    )
+    state_codes = rows.where(F.col("citycode").isNotNull()).select("stateabbr", F.col("citycode").alias("newcitycode")).distinct()
+    reassign_unknown = of("reassign").join(state_codes, on=["stateabbr", "newcitycode"], how="left_anti")
+    target_codes = (
+        rows.where(F.col("citycode").isNotNull())
+        .groupBy("stateabbr", F.col("cityname").alias("targetname"))
+        .agg(F.count_distinct("citycode").alias("_n"))
+        .where(F.col("_n") == 1)
+        .select("stateabbr", "targetname")
+    )
+    alias_unresolved = of("alias").join(target_codes, on=["stateabbr", "targetname"], how="left_anti")
+    created = of("split_collision").select(F.col("newcitycode").alias("citycode")).distinct()
+    keep_orphan = of("keep_group").join(created, on="citycode", how="left_anti")
+    parts = [
+        flag(both, "minted and excluded"),
+        flag(reject_missing, "reject names no lookup row"),
+        flag(township_missing, "township split names no lookup row"),
+        flag(collision_missing, "collision split names no lookup row"),
+        flag(reassign_unknown, "reassign target code not in state"),
+        flag(alias_unresolved, "alias target holds no single code"),
+        flag(keep_orphan, "protected code made by no collision split"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*out_cols)

@@ -494,3 +494,9 @@ def triage_unresolved_names(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
     keys = p.keys(p.resolved, "cascade")
     return triage(reports.stamp_combos(p.combos, keys), p.resolved, p.official, p.decisions)
+
+
+def decision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions contradicting each other or the rebuilt lookup, checked before curating."""
+    p = pipeline(spark, folder)
+    return audits.decision_conflicts(p.rebuilt, p.decisions)
