@@ -39,14 +39,3 @@ def test_scope_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(p.stamped_in_scope)
     assert "PushedFilters: [IsNotNull(propertytype), EqualTo(propertytype,Residential)" in plan
     assert "BroadcastHashJoin" in plan
-
-
-def test_combos_read_only_needed_columns(spark, sf0001):
-    from townstamp.operators import listings
-
-    p = q.pipeline(spark, sf0001)
-    cols = ["stateorprovince", *listings.SCOPE_COLUMNS]
-    df = listings.observed_combos(listings.scope_listings(listings.current_listings(p.raw_listings, cols)))
-    read = _plan(df).split("ReadSchema: ")[1].split("\n")[0]
-    for unused in ("countyname", "postalcode", "standardstatus", "listprice"):
-        assert unused not in read

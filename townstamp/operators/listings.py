@@ -23,7 +23,9 @@ def current_listings(listings: DataFrame, columns: list[str] | None = None) -> D
     A single aggregate keyed on ``listing_id`` keeps the maximum of a struct
     led by the two timestamps, so the result does not depend on arrival order
     or batch boundaries, late rows never replace newer ones, and exact repeats
-    collapse.  ``columns`` prunes what is carried through the shuffle.
+    collapse.  Rows tied on both timestamps are decided by the remaining
+    values, so every job picks the same version; ``columns`` should therefore
+    only be narrowed where that choice does not matter.
     """
     cols = columns or LISTING_COLUMNS
     rest = [c for c in cols if c not in ("listing_id", "modified_at", "ingested_at")]
