@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
-from townstamp.operators.curation import neighbour_pairs
+from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
 from townstamp.operators.matching import FIND_GAPS_SQL, KEY, LOAD_OFFICIAL_PLACES_SQL, LOAD_PLACE_LOOKUP_SQL, find_gaps, stamp
 
 def _state() -> Column:
@@ -279,3 +279,70 @@ JOIN (SELECT DISTINCT cityname, citycode, stateabbr, countyfipscode, citynamenor
  AND {k_sql(K4_SQL, "o.citynamenorm")} = {k_sql(K4_SQL, "l.citynamenorm")}
  AND {k_sql(K4_SQL, "l.citynamenorm")} <> ''
 """
+
+
+def stamped_in_scope_sql(lookup_sql: str) -> str:
+    """In-scope current listings stamped with the lookup given as SQL."""
+    from townstamp.functions.keys import K1_SQL
+    from townstamp.operators.listings import SCOPE_LISTINGS_SQL
+
+    return f"""
+WITH k AS (
+  SELECT stateabbr, countyfipscode, citynamenorm, min(citycode) AS citycode
+  FROM ({lookup_sql}) lk WHERE citynamenorm <> ''
+  GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) = 1
+),
+f AS (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM ({SCOPE_LISTINGS_SQL}) s)
+SELECT f.*, k.citycode FROM f LEFT JOIN k
+  ON k.stateabbr = f.stateorprovince AND k.countyfipscode = f.countyfipscode AND k.citynamenorm = f.citynamenorm
+"""
+
+
+def listings_per_place_sql(lookup_sql: str) -> str:
+    return f"""
+SELECT stateorprovince AS stateabbr, citycode, count(*) AS listings,
+       count(DISTINCT countyfipscode) AS counties, count(DISTINCT citynamenorm) AS spellings
+FROM ({stamped_in_scope_sql(lookup_sql)}) s WHERE citycode IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def coverage_sql(lookup_sql: str) -> str:
+    return f"""
+SELECT count(*) AS total, count(citycode) AS resolved,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(citycode) / count(*) END AS share
+FROM ({stamped_in_scope_sql(lookup_sql)}) s
+"""
+
+
+def coverage_by_state_sql(lookup_sql: str) -> str:
+    return f"""
+SELECT stateorprovince AS stateabbr, count(*) AS total, count(citycode) AS resolved,
+       count(citycode) / count(*) AS share
+FROM ({stamped_in_scope_sql(lookup_sql)}) s GROUP BY 1
+"""
+
+
+def place_status_counts_sql(lookup_sql: str) -> str:
+    return f"""
+SELECT stateorprovince AS stateabbr, citycode, standardstatus, count(*) AS listings
+FROM ({stamped_in_scope_sql(lookup_sql)}) s WHERE citycode IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def top_gaps_per_state_sql(lookup_sql: str) -> str:
+    return f"""
+SELECT stateabbr, CAST(rk AS INTEGER) AS rank, countyfipscode, citynamenorm, listings FROM (
+  SELECT *, row_number() OVER (PARTITION BY stateabbr ORDER BY listings DESC, countyfipscode, citynamenorm) AS rk
+  FROM (SELECT stateorprovince AS stateabbr, countyfipscode, citynamenorm, count(*) AS listings
+        FROM ({stamped_in_scope_sql(lookup_sql)}) s WHERE citycode IS NULL GROUP BY 1, 2, 3) g
+) WHERE rk <= 10
+"""
+
+
+# The flagship reports over the curated lookup.
+
+LISTINGS_PER_PLACE_SQL = listings_per_place_sql(CURATE_PLACE_LOOKUP_SQL)
+COVERAGE_SQL = coverage_sql(CURATE_PLACE_LOOKUP_SQL)
+COVERAGE_BY_STATE_SQL = coverage_by_state_sql(CURATE_PLACE_LOOKUP_SQL)
+PLACE_STATUS_COUNTS_SQL = place_status_counts_sql(CURATE_PLACE_LOOKUP_SQL)
+TOP_GAPS_PER_STATE_SQL = top_gaps_per_state_sql(CURATE_PLACE_LOOKUP_SQL)
