@@ -35,9 +35,16 @@ FEATURES = [
     "placeholder",
     "known_elsewhere",
     "directional_abbrev",
+    "near_known",
+    "short_fragment",
 ]
 
 
+def _squeezed(k: "F.Column") -> "F.Column":
+    """A loose key with doubled letters collapsed (``OAKKDALE`` -> ``OAKDALE``)."""
+    return F.regexp_replace(k, "([A-Z])\\1+", "$1")
+
+
 def name_features(stamped_combos: DataFrame, lookup: DataFrame, official: DataFrame) -> DataFrame:
     """One feature row per unresolved (state, clean name) of the observed combinations."""
     unresolved = stamped_combos.where(F.col("citycode").isNull() & F.col("stateabbr").isNotNull())
@@ -51,18 +58,22 @@ def name_features(stamped_combos: DataFrame, lookup: DataFrame, official: DataFr
         official.select("stateabbr", clean_key("county").alias("_cn"))
     ).distinct()
     county_hits = county_names.select("stateabbr", F.col("_cn").alias("citynamenorm")).withColumn("_county", F.lit(1))
-    known = (
+    known_keys = (
         lookup.where(F.col("citycode").isNotNull()).select("stateabbr", loose_key("citynamenorm").alias("_k"))
         .unionByName(official.select("stateabbr", loose_key("citynamenorm").alias("_k")))
         .distinct()
-        .withColumn("_known", F.lit(1))
     )
+    known = known_keys.withColumn("_known", F.lit(1))
+    # typo evidence by equality on a squeezed key: never a pairwise comparison of names
+    near = known_keys.select("stateabbr", _squeezed(F.col("_k")).alias("_sq")).distinct().withColumn("_near", F.lit(1))
     n = F.col("citynamenorm")
     f = (
         per_name.join(states, on="citynamenorm", how="left")
         .join(county_hits, on=["stateabbr", "citynamenorm"], how="left")
         .withColumn("_k", loose_key("citynamenorm"))
         .join(known, on=["stateabbr", "_k"], how="left")
+        .withColumn("_sq", _squeezed(F.col("_k")))
+        .join(near, on=["stateabbr", "_sq"], how="left")
     )
     return f.select(
         "stateabbr",
@@ -78,6 +89,9 @@ def name_features(stamped_combos: DataFrame, lookup: DataFrame, official: DataFr
         F.when(F.trim(n).isin(*PLACEHOLDERS) | (F.length(F.trim(n)) <= 2), 1.0).otherwise(0.0).alias("placeholder"),
         F.coalesce(F.col("_known"), F.lit(0)).cast("double").alias("known_elsewhere"),
         F.when(n.rlike("^(N|S|E|W|LWR|UPR|MT|ST|FT) "), 1.0).otherwise(0.0).alias("directional_abbrev"),
+        (F.coalesce(F.col("_near"), F.lit(0)) * (1 - F.coalesce(F.col("_known"), F.lit(0)))).cast("double").alias("near_known"),
+        F.when(F.regexp_replace(n, "^(N|S|E|W|MT|ST|MC|FT) ", "").rlike("(^| )[A-Z]{1,2}( |$)"), 1.0)
+        .otherwise(0.0).alias("short_fragment"),
     ).withColumn("counties", F.col("counties").cast("long"))
 
 
