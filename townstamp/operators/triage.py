@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key, loose_key
-from townstamp.operators.matching import KEY
 
 # Typed values that stand for "no city" rather than a place name.
 PLACEHOLDERS = ("UNKNOWN", "NA", "N A", "TBD", "NONE", "NULL", "")
