@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townstamp.functions.keys import census_key, fold_key, loose_key, minted_number
+from townstamp.functions.keys import K4_SQL, census_key, fold_key, k_sql, loose_key, minted_number
 from townstamp.operators.census import dual_names
 from townstamp.operators.curation import decisions_of, minted_twin_sets, neighbour_pairs
 from townstamp.operators.matching import KEY, LOAD_OFFICIAL_PLACES_SQL
@@ -203,3 +203,29 @@ def decision_conflicts(lookup: DataFrame, decisions: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select(*out_cols)
+
+
+def _rebuilt_sql() -> str:
+    from townstamp.operators.matching import REBUILD_PLACE_LOOKUP_SQL
+
+    return REBUILD_PLACE_LOOKUP_SQL
+
+
+AUDIT_DUPLICATE_KEYS_SQL = f"""
+SELECT stateabbr, countyfipscode, citynamenorm, count(*) AS rows, count(DISTINCT citycode) AS codes
+FROM ({_rebuilt_sql()}) lk GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+AUDIT_WRONG_MERGES_SQL = f"""
+SELECT stateabbr, citycode, count(DISTINCT {k_sql(K4_SQL, "citynamenorm")}) AS keys,
+       string_agg(DISTINCT citynamenorm, ', ' ORDER BY citynamenorm) AS names
+FROM ({_rebuilt_sql()}) lk WHERE citycode IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT {k_sql(K4_SQL, "citynamenorm")}) >= 2
+"""
+
+AUDIT_MINTED_COLLISIONS_SQL = f"""
+SELECT citycode, count(DISTINCT (stateabbr, citynamenorm)) AS pairs
+FROM ({_rebuilt_sql()}) lk WHERE citycode LIKE 'L%'
+  AND citycode NOT IN (SELECT citycode FROM curation_decisions WHERE kind = 'keep_group' AND citycode IS NOT NULL)
+GROUP BY 1 HAVING count(DISTINCT (stateabbr, citynamenorm)) >= 2
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from townstamp.functions.keys import INITCAP_SQL as INITCAP
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
 from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
 from townstamp.operators.matching import FIND_GAPS_SQL, KEY, LOAD_OFFICIAL_PLACES_SQL, LOAD_PLACE_LOOKUP_SQL, find_gaps, stamp
@@ -346,3 +347,73 @@ COVERAGE_SQL = coverage_sql(CURATE_PLACE_LOOKUP_SQL)
 COVERAGE_BY_STATE_SQL = coverage_by_state_sql(CURATE_PLACE_LOOKUP_SQL)
 PLACE_STATUS_COUNTS_SQL = place_status_counts_sql(CURATE_PLACE_LOOKUP_SQL)
 TOP_GAPS_PER_STATE_SQL = top_gaps_per_state_sql(CURATE_PLACE_LOOKUP_SQL)
+
+
+def _curated_keys_sql() -> str:
+    return f"""
+SELECT stateabbr, countyfipscode, citynamenorm, min(citycode) AS citycode
+FROM ({CURATE_PLACE_LOOKUP_SQL}) lk WHERE citynamenorm <> ''
+GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) = 1
+"""
+
+
+def _stamp_current_sql() -> str:
+    from townstamp.functions.keys import K1_SQL
+    from townstamp.operators.listings import CURRENT_LISTINGS_SQL
+
+    return f"""
+WITH k AS ({_curated_keys_sql()}),
+f AS (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM ({CURRENT_LISTINGS_SQL}) c)
+SELECT f.*, k.citycode FROM f LEFT JOIN k
+  ON k.stateabbr = f.stateorprovince AND k.countyfipscode = f.countyfipscode AND k.citynamenorm = f.citynamenorm
+"""
+
+
+STAMP_LISTINGS_SQL = f"""
+SELECT listing_id, stateorprovince, countyfipscode, postalcity, citynamenorm, citycode,
+       propertytype, standardstatus, listprice, modified_at
+FROM ({_stamp_current_sql()}) s
+"""
+
+_IN_SCOPE = stamped_in_scope_sql(CURATE_PLACE_LOOKUP_SQL)
+
+PLACE_COUNTY_BREAKDOWN_SQL = f"""
+SELECT stateabbr, citycode, countyfipscode, listings,
+       sum(listings) OVER (PARTITION BY stateabbr, citycode) AS place_listings,
+       listings / sum(listings) OVER (PARTITION BY stateabbr, citycode) AS share
+FROM (SELECT stateorprovince AS stateabbr, citycode, countyfipscode, count(*) AS listings
+      FROM ({_IN_SCOPE}) s WHERE citycode IS NOT NULL GROUP BY 1, 2, 3) g
+"""
+
+PLACE_MONTHLY_LISTINGS_SQL = f"""
+SELECT stateorprovince AS stateabbr, citycode, CAST(date_trunc('month', modified_at) AS DATE) AS month,
+       count(*) AS listings
+FROM ({_IN_SCOPE}) s WHERE citycode IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+UNRESOLVED_BREAKDOWN_SQL = f"""
+WITH u AS (SELECT * FROM ({_IN_SCOPE}) s WHERE citycode IS NULL),
+keys AS (SELECT DISTINCT stateabbr, countyfipscode, citynamenorm FROM ({CURATE_PLACE_LOOKUP_SQL}) lk)
+SELECT u.stateorprovince AS stateabbr,
+       CASE WHEN k.citynamenorm IS NULL THEN 'no row' ELSE 'uncoded row' END AS reason,
+       count(*) AS listings,
+       count(DISTINCT (u.countyfipscode, u.citynamenorm)) AS combos
+FROM u LEFT JOIN keys k
+  ON k.stateabbr = u.stateorprovince AND k.countyfipscode = u.countyfipscode AND k.citynamenorm = u.citynamenorm
+GROUP BY 1, 2
+"""
+
+PLACE_DIRECTORY_SQL = f"""
+WITH c AS (SELECT * FROM ({CURATE_PLACE_LOOKUP_SQL}) lk WHERE citycode IS NOT NULL),
+p AS (SELECT stateabbr, citycode, min(citynamenorm) AS name, count(DISTINCT countyfipscode) AS counties
+      FROM c GROUP BY 1, 2),
+pc AS (SELECT p.stateabbr, p.citycode, min(c.county) AS county FROM p JOIN c
+         ON c.stateabbr = p.stateabbr AND c.citycode = p.citycode AND c.citynamenorm = p.name GROUP BY 1, 2),
+amb AS (SELECT stateabbr, citynamenorm AS name, count(DISTINCT citycode) AS n FROM c GROUP BY 1, 2)
+SELECT p.stateabbr, p.citycode, p.name, pc.county,
+       CASE WHEN amb.n >= 2
+            THEN {k_sql(INITCAP, "p.name")} || ' (' || {k_sql(INITCAP, "pc.county")} || ' Co.), ' || p.stateabbr
+            ELSE {k_sql(INITCAP, "p.name")} || ', ' || p.stateabbr END AS label,
+       p.counties
+FROM p JOIN pc USING (stateabbr, citycode) JOIN amb USING (stateabbr, name)
+"""
