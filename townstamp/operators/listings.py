@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townstamp.functions.keys import K1_SQL, clean_key, k_sql
+from townstamp.functions.keys import K1_SQL, K2_SQL, K3_SQL, K4_SQL, clean_key, k_sql
 from townstamp.sources.tables import LISTING_COLUMNS
 
 
@@ -153,3 +153,15 @@ FROM d GROUP BY 1
 CLEAN_NAMES_SQL = f"""
 SELECT DISTINCT postalcity, {k_sql(K1_SQL, "postalcity")} AS k1 FROM listings WHERE postalcity IS NOT NULL
 """
+
+
+def _names_sql(key: str, template: str) -> str:
+    return f"""
+SELECT postalcity, k1, {k_sql(template, "k1")} AS {key}
+FROM (SELECT DISTINCT postalcity, {k_sql(K1_SQL, "postalcity")} AS k1 FROM listings WHERE postalcity IS NOT NULL) n
+"""
+
+
+FOLD_NAMES_SQL = _names_sql("k2", K2_SQL)
+VARIANT_NAMES_SQL = _names_sql("k3", K3_SQL)
+LOOSE_NAMES_SQL = _names_sql("k4", K4_SQL)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from townstamp.functions.keys import INITCAP_SQL as INITCAP
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
 from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
-from townstamp.operators.matching import FIND_GAPS_SQL, KEY, LOAD_OFFICIAL_PLACES_SQL, LOAD_PLACE_LOOKUP_SQL, find_gaps, stamp
+from townstamp.operators.matching import (
+    FIND_GAPS_SQL,
+    KEY,
+    LOAD_OFFICIAL_PLACES_SQL,
+    LOAD_PLACE_LOOKUP_SQL,
+    REBUILD_PLACE_LOOKUP_SQL,
+    find_gaps,
+    stamp,
+)
 
 def _state() -> Column:
     return F.col("stateorprovince").alias("stateabbr")
@@ -417,3 +425,9 @@ SELECT p.stateabbr, p.citycode, p.name, pc.county,
        p.counties
 FROM p JOIN pc USING (stateabbr, citycode) JOIN amb USING (stateabbr, name)
 """
+
+BUILD_LABELS_SQL = f"""
+SELECT *, {k_sql(INITCAP, "cityname")} || ' (' || {k_sql(INITCAP, "county")} || ', ' || stateabbr || ')' AS label,
+       countyfipscode || citycode AS countycitycode
+FROM ({REBUILD_PLACE_LOOKUP_SQL}) lk
+"""
