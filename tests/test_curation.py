@@ -162,3 +162,18 @@ def test_undo_rule(spark):
     cleared = _by_key(curation.undo_rule(lk, "match_official"))
     assert cleared[("1", "Z")].citycode is None and cleared[("1", "Z")].notes == "n3"
     assert cleared[("1", "Z")].match_rule is None
+
+
+def test_top_k_per_group_matches_one_window(spark):
+    from pyspark.sql import Window
+
+    from townstamp.operators.sequence import top_k_per_group
+
+    # one dominant group plus small ones, with ties in the count
+    rows = [("BIG", f"n{i:04d}", i % 37) for i in range(3000)] + [("S", f"m{i}", i) for i in range(4)]
+    df = spark.createDataFrame(rows, "g string, name string, cnt long")
+    order = [F.desc("cnt"), F.asc("name")]
+    got = {(r.g, r["rank"]): r.name for r in top_k_per_group(df, ["g"], order, 10, F.xxhash64("name")).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r.g, r.rk): r.name for r in df.withColumn("rk", F.row_number().over(w)).where("rk <= 10").collect()}
+    assert got == want

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from townstamp.operators.sequence import top_k_per_group
+
 # Relative standard deviation of the distinct-count sketch (5% is the bound asked).
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
@@ -40,8 +42,9 @@ def top_unresolved_names(stamped_rows: DataFrame, top: int = 20) -> DataFrame:
         .groupBy(_state(), "citynamenorm")
         .agg(F.count(F.lit(1)).alias("rows_est"))
     )
-    w = Window.partitionBy("stateabbr").orderBy(F.desc("rows_est"), "citynamenorm")
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r")
+    order = [F.desc("rows_est"), F.asc("citynamenorm")]
+    ranked = top_k_per_group(counts, ["stateabbr"], order, top, F.xxhash64("citynamenorm"), rank_col="_r")
+    return ranked.drop("_r")
 
 
 def price_quantiles_per_place(stamped: DataFrame) -> DataFrame:

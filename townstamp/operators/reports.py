@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from townstamp.functions.keys import INITCAP_SQL as INITCAP
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
 from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
+from townstamp.operators.sequence import top_k_per_group
 from townstamp.operators.matching import (
     FIND_GAPS_SQL,
     KEY,
@@ -136,11 +137,10 @@ def top_gaps_per_state(stamped: DataFrame, top: int = 10) -> DataFrame:
     combos = stamped.where(F.col("citycode").isNull()).select(
         "stateabbr", "countyfipscode", "citynamenorm", "listings"
     )
-    w = Window.partitionBy("stateabbr").orderBy(F.desc("listings"), "countyfipscode", "citynamenorm")
-    return (
-        combos.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("stateabbr", "rank", "countyfipscode", "citynamenorm", "listings")
+    order = [F.desc("listings"), F.asc("countyfipscode"), F.asc("citynamenorm")]
+    salt = F.xxhash64("countyfipscode", "citynamenorm")
+    return top_k_per_group(combos, ["stateabbr"], order, top, salt).select(
+        "stateabbr", "rank", "countyfipscode", "citynamenorm", "listings"
     )
 
 

@@ -31,3 +31,20 @@ def number_in_order(df: DataFrame, lead: Column, order: list[Column], start: Col
     return joined.withColumn("seq", (F.col("_off") + F.col("_rn") - 1 + start_col).cast("long")).drop(
         "_lead", "_olead", "_rn", "_off"
     )
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt: Column,
+                    buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, ranked 1..k, in two steps.
+
+    Rows are first ranked within (group, salt bucket) and only each bucket's
+    first ``k`` survive; the final ranking then sees at most ``buckets * k``
+    rows per group.  The result is exact (the group's top ``k`` are among its
+    buckets' top ``k``), while a group holding a large share of all rows is
+    ranked by many tasks.  ``order`` must be a total order for ties to be stable.
+    """
+    salted = df.withColumn("_bucket", F.pmod(salt, F.lit(buckets)))
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    pre = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return pre.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
