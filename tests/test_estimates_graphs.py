@@ -145,3 +145,23 @@ def test_adjacent_components_chain(spark, tmp_folder):
 
     got = {r.countyfipscode: (r.component, r.size, r.codes) for r in graph.adjacent_name_components(lk, combos, adj, ck).collect()}
     assert got == {"00001": ("00001", 3, 2), "00002": ("00001", 3, 2), "00003": ("00001", 3, 2), "00009": ("00009", 1, 0)}
+
+
+def test_components_on_a_long_chain(spark, tmp_folder):
+    from townstamp.operators.graph import connected_components
+
+    # a path 0-1-...-11 written in scrambled order, plus a separate pair 20-21
+    ids = [f"{i:02d}" for i in list(range(12)) + [20, 21]]
+    pairs = [(f"{i:02d}", f"{i + 1:02d}") for i in range(11)] + [("21", "20")]
+    pairs = pairs[5:] + pairs[:5]
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    rounds = []
+
+    def ck(df, r):
+        rounds.append(r)
+        return materialize(df, f"{tmp_folder}/c{r:+05d}", resume=False)
+
+    got = {r.id: r.component for r in connected_components(vertices, edges, ck).collect()}
+    assert got == {**{f"{i:02d}": "00" for i in range(12)}, "20": "20", "21": "20"}
+    assert max(rounds) < 11

@@ -1,14 +1,19 @@
 """Connected components over lookup-sized graphs, as iterated DataFrame joins.
 
-Each round sends every vertex's label to its neighbours and keeps the least
-label seen (min-label propagation); a round is materialized before the next
-so the lineage stays one round deep.  Rounds run until no label changes,
-i.e. as many as the longest shortest path in a component.
+Every vertex carries a label, initially its own id.  Each round (1) takes
+the least label among itself and its neighbours and (2) jumps: a vertex
+adopts the label of the vertex its label names.  Labels only ever decrease
+and always name a vertex of the same component, so at the fixed point each
+vertex holds the least id of its component; the jumps make the number of
+rounds grow roughly with the logarithm of the longest path instead of with
+the path itself.  A round is materialized before the next, so the lineage
+stays one round deep.
 
 Links that would pair every member of a group (all keys sharing a code, all
 keys sharing a loose name) are expressed as edges to one hub vertex per
 group instead, so the edge count grows linearly with the group, never
-quadratically.
+quadratically.  Ids are built so that the wanted representative of a
+component is its least id (hubs sort after every key).
 """
 
 from __future__ import annotations
@@ -18,9 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Label carried by hub vertices: larger than any real label, so hubs relay
-# labels without ever supplying one.
-HUB_LABEL = "\uffff"
+SEP = "\u001f"
 
 
 def connected_components(
@@ -29,20 +32,26 @@ def connected_components(
     checkpoint: Callable[[DataFrame, int], DataFrame],
     max_rounds: int = 10_000,
 ) -> DataFrame:
-    """Least label of each vertex's component.
+    """Least vertex id of each vertex's component.
 
-    ``vertices``: (id, label); ``edges``: (src, dst), read in both directions;
+    ``vertices``: (id); ``edges``: (src, dst), read in both directions;
     ``checkpoint(df, round)`` materializes a round.  Returns (id, component).
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpoint(both.where(F.col("src") != F.col("dst")).distinct(), -1)
-    labels = checkpoint(vertices.select("id", F.col("label").alias("comp")), 0)
+    labels = checkpoint(vertices.select("id").distinct().withColumn("comp", F.col("id")), 0)
     for rnd in range(1, max_rounds + 1):
         sent = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
         best = sent.groupBy("id").agg(F.min("comp").alias("cand"))
-        nxt = labels.join(best, on="id", how="left").select(
-            "id", F.least(F.col("comp"), F.coalesce(F.col("cand"), F.col("comp"))).alias("comp"),
-            (F.col("cand") < F.col("comp")).alias("moved"),
+        hop = labels.join(best, on="id", how="left").select(
+            "id", F.least(F.col("comp"), F.coalesce(F.col("cand"), F.col("comp"))).alias("comp")
+        )
+        target = hop.select(F.col("id").alias("_t"), F.col("comp").alias("_tc"))
+        jumped = hop.join(target, hop["comp"] == target["_t"], "left").select(
+            "id", F.least(F.col("comp"), F.coalesce(F.col("_tc"), F.col("comp"))).alias("comp")
+        )
+        nxt = jumped.join(labels.select("id", F.col("comp").alias("_old")), on="id").select(
+            "id", "comp", (F.col("comp") < F.col("_old")).alias("moved")
         )
         nxt = checkpoint(nxt, rnd)
         if nxt.where(F.col("moved")).limit(1).count() == 0:
@@ -52,7 +61,7 @@ def connected_components(
 
 
 def _node_id(*parts) -> "F.Column":
-    return F.concat_ws("\u001f", *parts)
+    return F.concat_ws(SEP, *parts)
 
 
 def adjacent_name_components(lookup: DataFrame, combos: DataFrame, adjacency: DataFrame,
@@ -75,8 +84,9 @@ def adjacent_name_components(lookup: DataFrame, combos: DataFrame, adjacency: Da
     a = nodes.select("stateabbr", "name_key", F.col("countyfipscode").alias("c"), F.col("id").alias("src"))
     b = nodes.select("stateabbr", "name_key", F.col("countyfipscode").alias("nb"), F.col("id").alias("dst"))
     edges = a.join(pairs, on="c").join(b, on=["stateabbr", "name_key", "nb"]).select("src", "dst")
-    comp = connected_components(nodes.select("id", F.col("countyfipscode").alias("label")), edges, checkpoint)
-    out = nodes.join(comp, on="id")
+    comp = connected_components(nodes.select("id"), edges, checkpoint)
+    # ids share the state and name prefix within a component, so the least id ends in the least county
+    out = nodes.join(comp, on="id").withColumn("component", F.substring_index("component", SEP, -1))
     codes = (
         lookup.where(F.col("citycode").isNotNull())
         .select("stateabbr", loose_key("citynamenorm").alias("name_key"), "countyfipscode", "citycode")
@@ -105,18 +115,21 @@ def place_merge_clusters(lookup: DataFrame, checkpoint: Callable[[DataFrame, int
 
     rows = lookup.select(
         "stateabbr", "countyfipscode", "citynamenorm", "citycode", loose_key("citynamenorm").alias("_k")
-    ).withColumn("id", _node_id(F.lit("k"), "stateabbr", "countyfipscode", "citynamenorm"))
+    ).withColumn("_label", F.concat(F.col("countyfipscode"), F.lit("|"), F.col("citynamenorm")))
+    # key ids sort before every hub id of their state, and by their cluster label among themselves
+    rows = rows.withColumn("id", _node_id("stateabbr", F.concat(F.lit("0"), F.col("_label"))))
     rows = checkpoint(rows, -2)
-    keys = rows.select("id", F.concat(F.col("countyfipscode"), F.lit("|"), F.col("citynamenorm")).alias("label")).distinct()
+    keys = rows.select("id").distinct()
     code_edges = rows.where(F.col("citycode").isNotNull()).select(
-        F.col("id").alias("src"), _node_id(F.lit("c"), "stateabbr", "citycode").alias("dst")
+        F.col("id").alias("src"), _node_id("stateabbr", F.lit("1c"), "citycode").alias("dst")
     )
     loose_edges = rows.where(F.col("_k") != "").select(
-        F.col("id").alias("src"), _node_id(F.lit("l"), "stateabbr", "countyfipscode", "_k").alias("dst")
+        F.col("id").alias("src"), _node_id("stateabbr", F.lit("1l"), "countyfipscode", "_k").alias("dst")
     )
     edges = code_edges.unionByName(loose_edges).distinct()
-    hubs = edges.select(F.col("dst").alias("id")).distinct().withColumn("label", F.lit(HUB_LABEL))
+    hubs = edges.select(F.col("dst").alias("id")).distinct()
     comp = connected_components(keys.unionByName(hubs), edges, checkpoint)
+    comp = comp.withColumn("component", F.substring(F.substring_index("component", SEP, -1), 2, 1_000_000))
     members = rows.select("id", "stateabbr", "countyfipscode", "citynamenorm", "citycode").join(comp, on="id")
     stats = members.groupBy("stateabbr", F.col("component").alias("cluster")).agg(
         F.count_distinct("countyfipscode", "citynamenorm").alias("keys"),
