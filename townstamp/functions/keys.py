@@ -115,6 +115,10 @@ K4_SQL = (
     "replace(regexp_replace(regexp_replace(replace(replace({x}, 'SAINT ', 'ST '), 'MOUNT ', 'MT '),"
     " '(HEIGHTS|HGTS)', 'HTS', 'g'), ' (TOWNSHIP|TWP|BOROUGH|BORO)$', ''), ' ', '')"
 )
+K5_SQL = (
+    "replace(replace(replace(regexp_replace(" + K1_SQL + ", ' (TOWNSHIP|TWP|BOROUGH|BORO)$', ''),"
+    " 'SAINT ', 'ST '), 'MOUNT ', 'MT '), ' ', '')"
+)
 
 # Spark's initcap: lower-case, then upper-case the first character after each space.
 INITCAP_SQL = "array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')"

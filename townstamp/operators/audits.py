@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townstamp.functions.keys import K4_SQL, census_key, fold_key, k_sql, loose_key, minted_number
+from townstamp.functions.keys import K2_SQL, K4_SQL, census_key, fold_key, k_sql, loose_key, minted_number
 from townstamp.operators.census import dual_names
 from townstamp.operators.curation import decisions_of, minted_twin_sets, neighbour_pairs
 from townstamp.operators.matching import KEY, LOAD_OFFICIAL_PLACES_SQL
@@ -229,3 +229,21 @@ FROM ({_rebuilt_sql()}) lk WHERE citycode LIKE 'L%'
   AND citycode NOT IN (SELECT citycode FROM curation_decisions WHERE kind = 'keep_group' AND citycode IS NOT NULL)
 GROUP BY 1 HAVING count(DISTINCT (stateabbr, citynamenorm)) >= 2
 """
+
+
+def _cascade_sql() -> str:
+    from townstamp.operators.matching import RESOLVE_CASCADE_SQL
+
+    return RESOLVE_CASCADE_SQL
+
+
+AUDIT_INHERITED_CODES_SQL = f"""
+SELECT stateabbr, countyfipscode, county, citynamenorm, citycode, official_citycode FROM (
+  SELECT DISTINCT l.*, o.citycode AS official_citycode
+  FROM (SELECT * FROM ({_cascade_sql()}) c WHERE match_rule = 'inherit_unique_code') l
+  JOIN ({LOAD_OFFICIAL_PLACES_SQL}) o
+    ON o.stateabbr = l.stateabbr AND o.countyfipscode = l.countyfipscode
+   AND o.citynamenorm = {k_sql(K2_SQL, "l.citynamenorm")}
+  WHERE o.citycode <> l.citycode
+) x
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from townstamp.functions.keys import INITCAP_SQL as INITCAP
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
+from townstamp.operators.listings import OBSERVED_COMBOS_SQL
 from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
 from townstamp.operators.sequence import top_k_per_group
 from townstamp.operators.matching import (
@@ -431,3 +432,63 @@ SELECT *, {k_sql(INITCAP, "cityname")} || ' (' || {k_sql(INITCAP, "county")} ||
        countyfipscode || citycode AS countycitycode
 FROM ({REBUILD_PLACE_LOOKUP_SQL}) lk
 """
+
+
+def _coverage_by_rule_sql() -> str:
+    from townstamp.operators.matching import cascade_stage_sqls
+
+    parts = []
+    for step, (rule, sql) in enumerate(cascade_stage_sqls(), start=1):
+        parts.append(f"""
+SELECT CAST({step} AS INTEGER) AS step, '{rule}' AS rule, c.total, c.resolved, c.share,
+       (SELECT count(citycode) FROM ({sql}) lk) AS rows_coded
+FROM ({coverage_sql(sql)}) c
+""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COVERAGE_BY_RULE_SQL = _coverage_by_rule_sql()
+
+SPILLOVER_CANDIDATES_SQL = f"""
+WITH L AS ({REBUILD_PLACE_LOOKUP_SQL}),
+adj AS (
+  SELECT DISTINCT c, nb FROM (
+    SELECT countyfipscode AS c, neighborfipscode AS nb FROM county_adjacency
+    UNION ALL SELECT neighborfipscode, countyfipscode FROM county_adjacency) a WHERE c <> nb
+),
+u AS (SELECT DISTINCT stateabbr, countyfipscode, citynamenorm, {k_sql(K4_SQL, "citynamenorm")} AS k
+      FROM L WHERE citycode IS NULL),
+cd AS (SELECT stateabbr, countyfipscode, {k_sql(K4_SQL, "citynamenorm")} AS k, citycode FROM L WHERE citycode IS NOT NULL),
+cand AS (
+  SELECT DISTINCT u.stateabbr, u.countyfipscode, u.citynamenorm, adj.nb AS neighborfipscode, cd.citycode
+  FROM u JOIN adj ON adj.c = u.countyfipscode
+  JOIN cd ON cd.stateabbr = u.stateabbr AND cd.countyfipscode = adj.nb AND cd.k = u.k
+)
+SELECT cand.*, coalesce(o.listings, 0) AS listings
+FROM cand LEFT JOIN ({OBSERVED_COMBOS_SQL}) o
+  ON o.stateabbr = cand.stateabbr AND o.countyfipscode = cand.countyfipscode AND o.citynamenorm = cand.citynamenorm
+"""
+
+
+def _collision_candidates_sql() -> str:
+    from townstamp.functions.keys import K5_SQL
+    from townstamp.operators.census import PARSE_MUNICIPALITIES_SQL
+
+    return f"""
+WITH L AS (SELECT * FROM ({REBUILD_PLACE_LOOKUP_SQL}) r WHERE citycode IS NOT NULL),
+cz AS (SELECT DISTINCT stateabbr, countyfipscode, {k_sql(K5_SQL, "basename")} AS k5 FROM ({PARSE_MUNICIPALITIES_SQL}) p),
+t AS (SELECT DISTINCT stateabbr, citycode, countyfipscode FROM L),
+conf AS (
+  SELECT DISTINCT l.stateabbr, l.citycode, l.countyfipscode FROM L l
+  JOIN cz ON cz.stateabbr = l.stateabbr AND cz.countyfipscode = l.countyfipscode
+         AND cz.k5 = {k_sql(K5_SQL, "l.citynamenorm")}
+)
+SELECT a.stateabbr, a.citycode, a.countyfipscode AS county1, b.countyfipscode AS county2,
+       (ca.citycode IS NOT NULL AND cb.citycode IS NOT NULL) AS confirmed
+FROM t a JOIN t b ON a.stateabbr = b.stateabbr AND a.citycode = b.citycode AND a.countyfipscode < b.countyfipscode
+LEFT JOIN conf ca ON ca.stateabbr = a.stateabbr AND ca.citycode = a.citycode AND ca.countyfipscode = a.countyfipscode
+LEFT JOIN conf cb ON cb.stateabbr = b.stateabbr AND cb.citycode = b.citycode AND cb.countyfipscode = b.countyfipscode
+"""
+
+
+COLLISION_CANDIDATES_SQL = _collision_candidates_sql()
