@@ -247,3 +247,32 @@ SELECT stateabbr, countyfipscode, county, citynamenorm, citycode, official_cityc
   WHERE o.citycode <> l.citycode
 ) x
 """
+
+
+def _curated_sql() -> str:
+    from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL
+
+    return CURATE_PLACE_LOOKUP_SQL
+
+
+AUDIT_WRONG_SPLITS_SQL = f"""
+WITH r AS (SELECT DISTINCT stateabbr, {k_sql(K4_SQL, "citynamenorm")} AS name_key, countyfipscode, citycode
+           FROM ({_curated_sql()}) c WHERE citycode IS NOT NULL),
+adj AS (SELECT DISTINCT c, nb FROM (
+          SELECT countyfipscode AS c, neighborfipscode AS nb FROM county_adjacency
+          UNION ALL SELECT neighborfipscode, countyfipscode FROM county_adjacency) a WHERE c < nb)
+SELECT DISTINCT a.stateabbr, a.name_key, a.countyfipscode AS county1, b.countyfipscode AS county2,
+       a.citycode AS code1, b.citycode AS code2
+FROM r a JOIN adj ON adj.c = a.countyfipscode
+JOIN r b ON b.stateabbr = a.stateabbr AND b.name_key = a.name_key AND b.countyfipscode = adj.nb
+WHERE a.citycode <> b.citycode
+"""
+
+AUDIT_MINTED_SEQUENCE_SQL = f"""
+SELECT CAST(n + 1 AS INTEGER) AS gap_start, CAST(nx - 1 AS INTEGER) AS gap_end, CAST(nx - n - 1 AS INTEGER) AS missing
+FROM (
+  SELECT n, lead(n) OVER (ORDER BY n) AS nx FROM (
+    SELECT DISTINCT CAST(substr(citycode, 2) AS INTEGER) AS n
+    FROM ({_curated_sql()}) c WHERE regexp_full_match(citycode, 'L[0-9]{{4}}'))
+) g WHERE nx - n > 1
+"""

@@ -86,3 +86,21 @@ FROM ({PARSE_MUNICIPALITIES_SQL}) p
 GROUP BY 1, 2, 3 HAVING count(DISTINCT municipalitytype) > 1
 ORDER BY stateabbr, basename
 """
+
+LOAD_CENSUS_SQL = "SELECT geoid, stateabbr, countyfipscode, municipalityname, sourcevintage FROM census_places"
+
+
+def _census_names_sql() -> str:
+    from townstamp.functions.keys import K5_SQL, k_sql
+    from townstamp.operators.matching import LOAD_PLACE_LOOKUP_SQL
+
+    return f"""
+SELECT source, name, {k_sql(K5_SQL, "name")} AS k5 FROM (
+  SELECT DISTINCT 'lookup' AS source, citynamenorm AS name FROM ({LOAD_PLACE_LOOKUP_SQL}) l
+  UNION ALL
+  SELECT DISTINCT 'census' AS source, basename AS name FROM ({PARSE_MUNICIPALITIES_SQL}) p
+) n
+"""
+
+
+CENSUS_NAMES_SQL = _census_names_sql()

@@ -492,3 +492,13 @@ LEFT JOIN conf cb ON cb.stateabbr = b.stateabbr AND cb.citycode = b.citycode AND
 
 
 COLLISION_CANDIDATES_SQL = _collision_candidates_sql()
+
+FILTER_BY_PLACE_SQL = f"""
+WITH s AS ({_stamp_current_sql()}),
+best AS (
+  SELECT stateabbr, citycode FROM ({LISTINGS_PER_PLACE_SQL}) p
+  ORDER BY listings DESC, stateabbr, citycode LIMIT 1
+)
+SELECT s.listing_id, s.stateorprovince, s.countyfipscode, s.postalcity, s.citynamenorm, s.citycode
+FROM s JOIN best ON s.stateorprovince = best.stateabbr AND s.citycode = best.citycode
+"""

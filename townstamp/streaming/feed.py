@@ -183,3 +183,61 @@ def ingest_listings(spark: SparkSession, source: str, out: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
+
+
+# -- reference SQL (DuckDB): what each stream must have produced once the feed is read --
+def _stream_sql():
+    from townstamp.functions.keys import K1_SQL, k_sql
+    from townstamp.operators.listings import CURRENT_LISTINGS_SQL, SCOPE_LISTINGS_SQL
+    from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL
+
+    cols = ", ".join(LISTING_COLUMNS)
+    keys = f"""
+SELECT stateabbr, countyfipscode, citynamenorm, min(citycode) AS citycode
+FROM ({CURATE_PLACE_LOOKUP_SQL}) lk WHERE citynamenorm <> ''
+GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) = 1
+"""
+    stamped = f"""
+SELECT f.*, k.citycode FROM (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM listings) f
+LEFT JOIN ({keys}) k
+  ON k.stateabbr = f.stateorprovince AND k.countyfipscode = f.countyfipscode AND k.citynamenorm = f.citynamenorm
+"""
+    stamp_rows = f"""
+SELECT listing_id, modified_at, ingested_at, stateorprovince, countyfipscode, postalcity, citynamenorm, citycode
+FROM ({stamped}) s
+"""
+    daily = f"""
+SELECT stateorprovince AS stateabbr, citycode, CAST(modified_at AS DATE) AS day,
+       count(*) AS changes, count(DISTINCT listing_id) AS listings
+FROM (SELECT DISTINCT {cols}, citycode FROM ({stamped}) s WHERE citycode IS NOT NULL) d
+GROUP BY 1, 2, 3
+"""
+    # the scope's row conditions, applied to every feed row rather than to current versions
+    in_scope = "SELECT * FROM listings " + SCOPE_LISTINGS_SQL.split(") cur", 1)[1]
+    lookup_keys = f"SELECT DISTINCT stateabbr, countyfipscode, citynamenorm FROM ({CURATE_PLACE_LOOKUP_SQL}) lk"
+    gaps = f"""
+SELECT stateorprovince AS stateabbr, countyfipscode, citynamenorm, min(ingested_at) AS first_seen, count(*) AS rows
+FROM (
+  SELECT DISTINCT r.* FROM (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM ({in_scope}) x) r
+  WHERE NOT EXISTS (SELECT 1 FROM ({lookup_keys}) k WHERE k.stateabbr = r.stateorprovince
+                      AND k.countyfipscode = r.countyfipscode AND k.citynamenorm = r.citynamenorm)
+) g
+GROUP BY 1, 2, 3
+"""
+    ingest = f"""
+SELECT {cols} FROM listings
+WHERE listing_id IS NOT NULL AND modified_at IS NOT NULL AND ingested_at IS NOT NULL
+  AND ingested_at >= modified_at
+  AND (countyfipscode IS NULL OR regexp_full_match(countyfipscode, '[0-9]{{5}}'))
+  AND (stateorprovince IS NULL OR regexp_full_match(stateorprovince, '[A-Z]{{2}}'))
+"""
+    return CURRENT_LISTINGS_SQL, stamp_rows, daily, gaps, ingest
+
+
+(
+    STREAM_CURRENT_LISTINGS_SQL,
+    STREAM_STAMP_LISTINGS_SQL,
+    STREAM_PLACE_DAILY_CHANGES_SQL,
+    STREAM_NEW_GAPS_SQL,
+    INGEST_LISTINGS_SQL,
+) = _stream_sql()
