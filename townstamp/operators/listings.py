@@ -117,9 +117,8 @@ SELECT {", ".join(LISTING_COLUMNS)} FROM (
 ) WHERE rn = 1
 """
 
-SCOPE_LISTINGS_SQL = f"""
-SELECT * FROM ({CURRENT_LISTINGS_SQL}) cur
-WHERE propertytype = 'Residential'
+SCOPE_CONDITIONS_SQL = """
+propertytype = 'Residential'
   AND coalesce(isdeleted, false) = false
   AND coalesce(oeyn, false) = false
   AND listingsourcebusinesspartner IS NOT NULL
@@ -129,6 +128,8 @@ WHERE propertytype = 'Residential'
   AND countyfipscode IS NOT NULL
 """
 
+SCOPE_LISTINGS_SQL = f"SELECT * FROM ({CURRENT_LISTINGS_SQL}) cur WHERE {SCOPE_CONDITIONS_SQL}"
+
 OBSERVED_COMBOS_SQL = f"""
 SELECT stateorprovince AS stateabbr, countyfipscode, {k_sql(K1_SQL, "postalcity")} AS citynamenorm,
        count(*) AS listings

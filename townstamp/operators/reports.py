@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import INITCAP_SQL as INITCAP
-from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
-from townstamp.operators.listings import OBSERVED_COMBOS_SQL
+from townstamp.functions.keys import K1_SQL, K4_SQL, census_key, k_sql, loose_key
+from townstamp.operators.listings import OBSERVED_COMBOS_SQL, SCOPE_CONDITIONS_SQL
 from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL, neighbour_pairs
 from townstamp.operators.sequence import top_k_per_group
 from townstamp.operators.matching import (
@@ -502,3 +502,64 @@ best AS (
 SELECT s.listing_id, s.stateorprovince, s.countyfipscode, s.postalcity, s.citynamenorm, s.citycode
 FROM s JOIN best ON s.stateorprovince = best.stateabbr AND s.citycode = best.citycode
 """
+
+
+def _add_fold_aliases_sql() -> str:
+    from townstamp.operators.matching import find_gaps_sql
+
+    k4 = k_sql(K4_SQL, "{}")
+    return f"""
+WITH L AS ({REBUILD_PLACE_LOOKUP_SQL}),
+g AS (SELECT stateabbr, countyfipscode, citynamenorm, {k4.format("citynamenorm")} AS k
+      FROM ({find_gaps_sql("SELECT * FROM L")}) x WHERE {k4.format("citynamenorm")} <> ''),
+t AS (SELECT stateabbr, countyfipscode, {k4.format("citynamenorm")} AS k, citynamenorm AS tname, county, citycode
+      FROM L WHERE citycode IS NOT NULL),
+a AS (SELECT g.stateabbr, g.countyfipscode, g.citynamenorm, min(t.county) AS county, min(t.citycode) AS citycode,
+             min(t.tname) AS tname
+      FROM g JOIN t ON t.stateabbr = g.stateabbr AND t.countyfipscode = g.countyfipscode AND t.k = g.k
+      GROUP BY 1, 2, 3 HAVING count(DISTINCT t.citycode) = 1)
+SELECT * FROM L
+UNION ALL
+SELECT stateabbr, countyfipscode, county, citynamenorm, citynamenorm, citycode, NULL,
+       'alias: folds onto ' || tname, 'add_fold_aliases'
+FROM a
+"""
+
+
+ADD_FOLD_ALIASES_SQL = _add_fold_aliases_sql()
+
+APPROX_TOP_UNRESOLVED_NAMES_SQL = f"""
+WITH k AS ({_curated_keys_sql()}),
+f AS (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm
+      FROM listings WHERE {SCOPE_CONDITIONS_SQL}),
+c AS (SELECT f.stateorprovince AS stateabbr, f.citynamenorm, count(*) AS rows_est
+      FROM f LEFT JOIN k ON k.stateabbr = f.stateorprovince AND k.countyfipscode = f.countyfipscode
+                        AND k.citynamenorm = f.citynamenorm
+      WHERE k.citycode IS NULL GROUP BY 1, 2)
+SELECT stateabbr, citynamenorm, rows_est FROM (
+  SELECT *, row_number() OVER (PARTITION BY stateabbr ORDER BY rows_est DESC, citynamenorm) AS r FROM c
+) WHERE r <= 20
+"""
+
+
+def _restamp_sql() -> str:
+    from townstamp.functions.keys import K1_SQL
+    from townstamp.operators.listings import CURRENT_LISTINGS_SQL
+
+    def keys(src: str) -> str:
+        return f"""SELECT stateabbr, countyfipscode, citynamenorm, min(citycode) AS citycode FROM ({src}) lk
+WHERE citynamenorm <> '' GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) = 1"""
+
+    return f"""
+WITH f AS (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM ({CURRENT_LISTINGS_SQL}) c),
+o AS ({keys(LOAD_PLACE_LOOKUP_SQL)}), n AS ({keys(CURATE_PLACE_LOOKUP_SQL)})
+SELECT f.listing_id, f.stateorprovince, f.countyfipscode, f.citynamenorm, o.citycode AS old_citycode,
+       n.citycode AS new_citycode
+FROM f
+LEFT JOIN o ON o.stateabbr = f.stateorprovince AND o.countyfipscode = f.countyfipscode AND o.citynamenorm = f.citynamenorm
+LEFT JOIN n ON n.stateabbr = f.stateorprovince AND n.countyfipscode = f.countyfipscode AND n.citynamenorm = f.citynamenorm
+WHERE o.citycode IS DISTINCT FROM n.citycode
+"""
+
+
+RESTAMP_CHANGED_LISTINGS_SQL = _restamp_sql()

@@ -188,7 +188,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # -- reference SQL (DuckDB): what each stream must have produced once the feed is read --
 def _stream_sql():
     from townstamp.functions.keys import K1_SQL, k_sql
-    from townstamp.operators.listings import CURRENT_LISTINGS_SQL, SCOPE_LISTINGS_SQL
+    from townstamp.operators.listings import CURRENT_LISTINGS_SQL, SCOPE_CONDITIONS_SQL
     from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL
 
     cols = ", ".join(LISTING_COLUMNS)
@@ -213,7 +213,7 @@ FROM (SELECT DISTINCT {cols}, citycode FROM ({stamped}) s WHERE citycode IS NOT
 GROUP BY 1, 2, 3
 """
     # the scope's row conditions, applied to every feed row rather than to current versions
-    in_scope = "SELECT * FROM listings " + SCOPE_LISTINGS_SQL.split(") cur", 1)[1]
+    in_scope = f"SELECT * FROM listings WHERE {SCOPE_CONDITIONS_SQL}"
     lookup_keys = f"SELECT DISTINCT stateabbr, countyfipscode, citynamenorm FROM ({CURATE_PLACE_LOOKUP_SQL}) lk"
     gaps = f"""
 SELECT stateorprovince AS stateabbr, countyfipscode, citynamenorm, min(ingested_at) AS first_seen, count(*) AS rows
