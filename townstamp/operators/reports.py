@@ -563,3 +563,54 @@ WHERE o.citycode IS DISTINCT FROM n.citycode
 
 
 RESTAMP_CHANGED_LISTINGS_SQL = _restamp_sql()
+
+
+def _apply_aliases_sql() -> str:
+    from townstamp.operators.matching import find_gaps_sql
+
+    return f"""
+WITH L AS ({REBUILD_PLACE_LOOKUP_SQL}),
+al AS (SELECT DISTINCT stateabbr, cityname AS alias, targetname FROM curation_decisions WHERE kind = 'alias'),
+res AS (SELECT al.stateabbr, al.alias, min(L.citycode) AS code, min(al.targetname) AS target
+        FROM al JOIN L ON L.stateabbr = al.stateabbr AND L.citynamenorm = al.targetname AND L.citycode IS NOT NULL
+        GROUP BY 1, 2 HAVING count(DISTINCT L.citycode) = 1),
+g AS ({find_gaps_sql("SELECT * FROM L")}),
+cn AS (SELECT countyfipscode, min(county) AS county FROM L GROUP BY 1)
+SELECT L.stateabbr, L.countyfipscode, L.county, L.cityname, L.citynamenorm,
+       CASE WHEN L.citycode IS NULL AND res.code IS NOT NULL THEN res.code ELSE L.citycode END,
+       L.citydisplayname,
+       CASE WHEN L.citycode IS NULL AND res.code IS NOT NULL
+            THEN coalesce(L.notes || ' | ', '') || 'alias of ' || res.target ELSE L.notes END,
+       CASE WHEN L.citycode IS NULL AND res.code IS NOT NULL THEN 'apply_aliases' ELSE L.match_rule END
+FROM L LEFT JOIN res ON res.stateabbr = L.stateabbr AND res.alias = L.citynamenorm
+UNION ALL
+SELECT g.stateabbr, g.countyfipscode, cn.county, g.citynamenorm, g.citynamenorm, res.code, NULL,
+       'alias of ' || res.target, 'apply_aliases'
+FROM g JOIN res ON res.stateabbr = g.stateabbr AND res.alias = g.citynamenorm
+LEFT JOIN cn ON cn.countyfipscode = g.countyfipscode
+"""
+
+
+APPLY_ALIASES_SQL = _apply_aliases_sql()
+
+
+def _snapshot_diff_sql() -> str:
+    cols = "county, cityname, citycode, citydisplayname, notes, match_rule"
+
+    def side(src: str) -> str:
+        return f"""SELECT stateabbr, countyfipscode, citynamenorm,
+       list(({cols}) ORDER BY {cols}) AS v, min(citycode) AS c, count(*) AS k
+FROM ({src}) s GROUP BY 1, 2, 3"""
+
+    return f"""
+WITH o AS ({side(LOAD_PLACE_LOOKUP_SQL)}), n AS ({side(CURATE_PLACE_LOOKUP_SQL)})
+SELECT stateabbr, countyfipscode, citynamenorm,
+       CASE WHEN o.k IS NULL THEN 'added' WHEN n.k IS NULL THEN 'removed'
+            WHEN o.v IS DISTINCT FROM n.v THEN 'changed' END AS change,
+       o.c AS old_citycode, n.c AS new_citycode, coalesce(o.k, 0) AS old_rows, coalesce(n.k, 0) AS new_rows
+FROM o FULL OUTER JOIN n USING (stateabbr, countyfipscode, citynamenorm)
+WHERE o.k IS NULL OR n.k IS NULL OR o.v IS DISTINCT FROM n.v
+"""
+
+
+SNAPSHOT_DIFF_SQL = _snapshot_diff_sql()
