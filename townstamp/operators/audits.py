@@ -276,3 +276,41 @@ FROM (
     FROM ({_curated_sql()}) c WHERE regexp_full_match(citycode, 'L[0-9]{{4}}'))
 ) g WHERE nx - n > 1
 """
+
+
+def _decision_conflicts_sql() -> str:
+    from townstamp.operators.matching import REBUILD_PLACE_LOOKUP_SQL
+
+    def flag(src: str, problem: str) -> str:
+        return f"SELECT decision_id, kind, stateabbr, cityname, '{problem}' AS problem FROM ({src}) x"
+
+    d = "curation_decisions"
+    rows = f"(SELECT stateabbr, countyfipscode, citynamenorm AS cityname, citycode FROM ({REBUILD_PLACE_LOOKUP_SQL}) r)"
+    parts = [
+        flag(f"""SELECT * FROM {d} a WHERE kind IN ('mint', 'exclude') AND EXISTS (
+               SELECT 1 FROM {d} b WHERE b.kind IN ('mint', 'exclude') AND b.kind <> a.kind
+                 AND b.stateabbr = a.stateabbr AND b.cityname = a.cityname)""", "minted and excluded"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'reject' AND NOT EXISTS (
+               SELECT 1 FROM {rows} r WHERE r.stateabbr = a.stateabbr AND r.countyfipscode = a.countyfipscode
+                 AND r.cityname = a.cityname AND r.citycode = a.citycode)""", "reject names no lookup row"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'split_township' AND NOT EXISTS (
+               SELECT 1 FROM {rows} r WHERE r.stateabbr = a.stateabbr AND r.countyfipscode = a.countyfipscode
+                 AND r.cityname = a.cityname)""", "township split names no lookup row"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'split_collision' AND NOT EXISTS (
+               SELECT 1 FROM {rows} r WHERE r.stateabbr = a.stateabbr AND r.countyfipscode = a.countyfipscode
+                 AND r.citycode = a.citycode)""", "collision split names no lookup row"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'reassign' AND NOT EXISTS (
+               SELECT 1 FROM {rows} r WHERE r.stateabbr = a.stateabbr AND r.citycode = a.newcitycode)""",
+             "reassign target code not in state"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'alias' AND NOT EXISTS (
+               SELECT 1 FROM (SELECT stateabbr, cityname FROM {rows} r WHERE citycode IS NOT NULL
+                              GROUP BY 1, 2 HAVING count(DISTINCT citycode) = 1) t
+               WHERE t.stateabbr = a.stateabbr AND t.cityname = a.targetname)""", "alias target holds no single code"),
+        flag(f"""SELECT * FROM {d} a WHERE kind = 'keep_group' AND NOT EXISTS (
+               SELECT 1 FROM {d} b WHERE b.kind = 'split_collision' AND b.newcitycode = a.citycode)""",
+             "protected code made by no collision split"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DECISION_CONFLICTS_SQL = _decision_conflicts_sql()
