@@ -151,16 +151,24 @@ class Pipeline:
             return matching.add_from_official_loose(lookup, self.combos, self.official)
         raise ValueError(f"unknown stage {name}")
 
-    @cached_property
-    def cascade_stages(self) -> list[tuple[str, DataFrame]]:
-        """(stage, lookup after it) for the seed and every cascade stage, in order."""
+    def cascade(self, stop_after: int | None = None) -> list[tuple[str, DataFrame]]:
+        """(stage, lookup after it) for the seed and the cascade stages, in order.
+
+        Each stage is written once under the run folder; ``stop_after`` ends the
+        run after that many stages (a later run on the same folder resumes there).
+        """
         out = [("load_place_lookup", self.seed_lookup)]
         lookup = self.seed_lookup
-        for i, name in enumerate(CASCADE, start=1):
+        for i, name in enumerate(CASCADE[:stop_after], start=1):
             lookup = self.stage(f"cascade_{i:02d}_{name}", lambda n=name, lk=lookup: self._cascade_step(n, lk))
             out.append((name, lookup))
         return out
 
+    @cached_property
+    def cascade_stages(self) -> list[tuple[str, DataFrame]]:
+        """(stage, lookup after it) for the seed and every cascade stage, in order."""
+        return self.cascade()
+
     def rebuild(self) -> DataFrame:
         """The rebuild job: cascade and minting, with the key audit after the first insert saved."""
         after_insert = dict(self.cascade_stages)["add_from_official"]
