@@ -39,3 +39,9 @@ def test_scope_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(p.stamped_in_scope)
     assert "PushedFilters: [IsNotNull(propertytype), EqualTo(propertytype,Residential)" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_place_filter_prunes_to_one_state(spark, sf0001):
+    plan = _plan(q.filter_by_place(spark, sf0001))
+    assert "PartitionFilters: [isnotnull(stateorprovince" in plan
+    assert "PushedFilters: [IsNotNull(citycode), EqualTo(citycode," in plan

@@ -324,12 +324,16 @@ def place_monthly_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_by_place(spark: SparkSession, folder: str, state: str | None = None, code: str | None = None) -> DataFrame:
-    """Listings behind one place; by default the place with the most listings."""
+    """Listings behind one place, read from the serving table; by default the place with the most listings.
+
+    The serving table is partitioned by state, so the filter reads one state's files only.
+    """
     p = pipeline(spark, folder, keep_current=True)
     if state is None or code is None:
         best = reports.busiest_place(reports.listings_per_place(p.stamped_combos))
         state, code = best if best else ("", "")
-    return reports.filter_by_place(p.stamped, state, code).select(
+    serving = p.write_serving()
+    return reports.filter_by_place(serving, state, code).select(
         "listing_id", "stateorprovince", "countyfipscode", "postalcity", "citynamenorm", "citycode"
     )
 
