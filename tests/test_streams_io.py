@@ -17,6 +17,10 @@ from townstamp.sources.tables import LISTINGS_SCHEMA, LOOKUP_SCHEMA
 from townstamp.streaming import feed
 
 
+def _parquet_files(folder: str) -> set[str]:
+    return {os.path.join(root, f) for root, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")}
+
+
 def _split_feed(src_table: str, folder: str) -> list[str]:
     """Write the feed as two files, older rows first (the stream reads oldest file first)."""
     t = pq.read_table(src_table).sort_by("ingested_at")
@@ -145,3 +149,31 @@ def test_snapshot_diff_compares_multisets_with_nulls(spark):
     got = {r.citynamenorm: (r.change, r.old_citycode, r.new_citycode, r.old_rows, r.new_rows)
            for r in snapshots.snapshot_diff(old_df, new_df).collect()}
     assert got == {"ASH": ("changed", "0020", "0020", 1, 1), "FIR": ("added", None, "0030", 0, 1)}
+
+
+def test_restamp_merge_equals_fresh_stamping(spark, sf0001, tmp_folder):
+    from townstamp.operators import matching, reports
+    from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline
+    from townstamp.sources.serving import merge_restamped
+    from townstamp.sources.tables import Inputs
+
+    p = Pipeline(spark, Inputs.from_dir(sf0001), run_dir=os.path.join(tmp_folder, "run"))
+    serving = os.path.join(tmp_folder, "serving")
+    old_keys = p.keys(p.seed_lookup, "seed")
+    matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS).write.partitionBy("stateorprovince").parquet(serving)
+    before = _parquet_files(serving)
+    changed = reports.restamp_changes(p.current, old_keys, p.curated_keys)
+    changed = p.stage("changes", lambda: changed)
+    assert changed.count() > 0
+    merge_restamped(spark, serving, changed)
+    after = spark.read.parquet(serving).select(*STAMP_COLUMNS)
+    fresh = matching.stamp(p.current, p.curated_keys).select(*STAMP_COLUMNS)
+    assert Counter(rows_of(after)) == Counter(rows_of(fresh))
+    # partitions of states without changes keep their files
+    changed_states = {r.stateorprovince for r in changed.select("stateorprovince").distinct().collect()}
+    def touched(path):
+        return any(f"stateorprovince={s}/" in path for s in changed_states)
+
+    now = _parquet_files(serving)
+    assert {f for f in before if not touched(f)} == {f for f in now if not touched(f)}
+    assert {f for f in before if touched(f)}.isdisjoint(now)
