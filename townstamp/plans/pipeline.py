@@ -73,6 +73,7 @@ class Pipeline:
         # Write the current-listings table when it is read more than once
         # (observed combinations and stamping); otherwise stream it through.
         self.keep_current = keep_current
+        self._stages: dict[str, DataFrame] = {}
 
     # -- storage -----------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -80,10 +81,9 @@ class Pipeline:
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Materialize a stage once per run (reused when already complete)."""
-        cache = self.__dict__.setdefault("_stages", {})
-        if name not in cache:
-            cache[name] = materialize(build(), self.path(name))
-        return cache[name]
+        if name not in self._stages:
+            self._stages[name] = materialize(build(), self.path(name))
+        return self._stages[name]
 
     # -- inputs ------------------------------------------------------------------
     @cached_property
