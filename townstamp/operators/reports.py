@@ -614,3 +614,17 @@ WHERE o.k IS NULL OR n.k IS NULL OR o.v IS DISTINCT FROM n.v
 
 
 SNAPSHOT_DIFF_SQL = _snapshot_diff_sql()
+
+
+def coverage_by_partner(stamped: DataFrame) -> DataFrame:
+    """Coverage of stamped in-scope listings per feed partner (which feeds type names the lookup misses)."""
+    return stamped.groupBy(F.col("listingsourcebusinesspartner").alias("partner")).agg(
+        F.count(F.lit(1)).alias("total"), F.count("citycode").alias("resolved")
+    ).withColumn("share", _share(F.col("resolved"), F.col("total")))
+
+
+COVERAGE_BY_PARTNER_SQL = f"""
+SELECT listingsourcebusinesspartner AS partner, count(*) AS total, count(citycode) AS resolved,
+       count(citycode) / count(*) AS share
+FROM ({_IN_SCOPE}) s GROUP BY 1
+"""

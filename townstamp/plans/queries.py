@@ -504,3 +504,8 @@ def decision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions contradicting each other or the rebuilt lookup, checked before curating."""
     p = pipeline(spark, folder)
     return audits.decision_conflicts(p.rebuilt, p.decisions)
+
+
+def coverage_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of in-scope listings per feed partner."""
+    return reports.coverage_by_partner(pipeline(spark, folder, keep_current=True).stamped_in_scope)
