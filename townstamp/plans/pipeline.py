@@ -230,8 +230,12 @@ class Pipeline:
 
     # -- stamping ----------------------------------------------------------------
     def keys(self, lookup: DataFrame, name: str) -> DataFrame:
-        """Materialized, size-checked stamping table of a lookup."""
-        return sized_broadcast(self.stage(f"keys_{name}", lambda: matching.resolved_keys(lookup)))
+        """Size-checked stamping table of a lookup.
+
+        One aggregate over a lookup that is already written, so it is not
+        written again; ``name`` tags the table in the plan.
+        """
+        return sized_broadcast(matching.resolved_keys(lookup).alias(f"keys_{name}"))
 
     @cached_property
     def curated_keys(self) -> DataFrame:
