@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from townstamp.llm.common import stored
+
 UNKNOWN = "und"
 BYTES_AT_ONCE = 1 << 20
 PAD = b"\n\n\n"
@@ -111,7 +113,7 @@ def train(labelled: DataFrame, texts_per_language: int = 1500, max_contexts: int
     left out.  The sample is by hash, so the same rows give the same model.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    rates = labelled.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("rate"))
+    rates = stored(labelled.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("rate")), "language-rates")
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33) / float(1 << 31)
     sample = labelled.join(rates, "lang").where(place < F.col("rate")).select("lang", "text")
     counts = (

@@ -94,7 +94,8 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], share: float, most:
     cuts = edge.groupBy("source_key").agg(
         F.coalesce(F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))), F.min("key") - 1).alias("last_key")
     )
-    return targets.drop("rest").join(cuts, "source_key", "left").withColumn("last_key", F.coalesce("last_key", F.lit(-1)))
+    plan = targets.drop("rest").join(cuts, "source_key", "left").withColumn("last_key", F.coalesce("last_key", F.lit(-1)))
+    return stored(plan, "mixing-plan")  # its size is then known, so that a short plan is sent to the documents
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:

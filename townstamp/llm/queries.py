@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townstamp.llm import boilerplate, contamination, language, mixing, near_copies
+from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, urls
 from townstamp.llm.common import held_out
 
 
@@ -44,3 +44,30 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where documents hold benchmark items, up to a fifth of the words changed."""
     return contamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+#: What is decided about hosts and paths, whatever the model says.
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+]
+
+#: Words in host names that label a URL as unwanted: gambling, medicine, adult content, spam, tracking.
+UNWANTED_WORDS = ["casino", "bets", "pills", "adult", "spam", "ads"]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block for every page's URL, by rule or by a model learned from URLs labelled by their host's words."""
+    pages = _table(spark, sf_dir, "pages")
+    named = urls.host().rlike(rf"(^|[.-])({'|'.join(UNWANTED_WORDS)})([.-]|$)")
+    judge = urls.UrlJudge(pages.select("url", named.cast("int").alias("label")))
+    return urls.judge_urls(pages, URL_RULES, judge).drop("url")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(_table(spark, sf_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.find_notices(_table(spark, sf_dir, "documents"))
