@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, urls
+from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, nearest, urls
 from townstamp.llm.common import held_out
 
 
@@ -71,3 +71,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_notices(_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by id, among all vectors."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest.nearest(nearest.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
