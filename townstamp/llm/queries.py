@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, nearest, urls
+from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, nearest, scoring, urls
 from townstamp.llm.common import held_out
 
 
@@ -77,3 +77,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by id, among all vectors."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest.nearest(nearest.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely a language model finds every document; a seventh of the documents is held out of training."""
+    docs = _table(spark, sf_dir, "documents")
+    away = held_out("doc_id", 7, 2)
+    scores = scoring.score_texts(docs, docs.where(~away), scoring.read_ranks())
+    return scores.withColumn("held_out", away)
