@@ -12,8 +12,8 @@ from townstamp.sources.tables import ADJACENCY_SCHEMA, CENSUS_SCHEMA, Inputs
 
 def test_audits_catch_seeded_faults(spark):
     broken = lookup(spark, [
-        ("NJ", "34005", "B", "BURLINGTON TWP", "0480"),
-        ("NJ", "34005", "B", "BURLINGTON TWP", "0481"),          # duplicate key
+        ("QC", "78001", "FERN", "SORREL TWP", "6601"),
+        ("QC", "78001", "FERN", "SORREL TWP", "6602"),          # duplicate key
         ("PA", "42001", "A", "ELMTON", "0700"),
         ("PA", "42001", "A", "OAKTON", "0700"),                   # wrong merge
         ("PA", "42003", "C", "ELMTON", "0701"),                   # wrong split (adjacent)
@@ -84,29 +84,21 @@ def test_report_laws(spark, sf001):
 
 def test_place_directory_qualifies_only_ambiguous_names(spark):
     lk = lookup(spark, [
-        ("PA", "42043", "DAUPHIN", "MIDDLETOWN", "5120"),
-        ("PA", "42045", "DELAWARE", "MIDDLETOWN", "L9001"),
-        ("MD", "24031", "MONTGOMERY", "TAKOMA PARK", "0900"),
-        ("MD", "24033", "PRINCE GEORGES", "TAKOMA PARK", "0900"),
+        ("QB", "77011", "FERN", "COPPER MILL", "6700"), ("QB", "77013", "MOSS", "COPPER MILL", "L0031"),
+        ("QA", "76001", "REED", "TIN MILL", "3300"), ("QA", "76003", "SEDGE", "TIN MILL", "3300"),
     ])
-    got = {(r.stateabbr, r.citycode): (r.label, r.counties) for r in reports.place_directory(lk).collect()}
-    assert got[("MD", "0900")] == ("Takoma Park, MD", 2)
-    assert got[("PA", "5120")] == ("Middletown (Dauphin Co.), PA", 1)
-    assert got[("PA", "L9001")] == ("Middletown (Delaware Co.), PA", 1)
+    got = {r.citycode: (r.label, r.counties) for r in reports.place_directory(lk).collect()}
+    assert got == {
+        "6700": ("Copper Mill (Fern Co.), QB", 1), "L0031": ("Copper Mill (Moss Co.), QB", 1), "3300": ("Tin Mill, QA", 2),
+    }
 
 
-def test_collision_candidates_need_census_in_both(spark):
-    lk = lookup(spark, [
-        ("PA", "42089", "LUZERNE", "LEHMAN", "4385"),
-        ("PA", "42103", "PIKE", "LEHMAN TWP", "4385"),
-        ("PA", "42079", "MONROE", "LEHMAN", "4385"),
-    ])
-    cz = census.parse_municipalities(spark.createDataFrame([
-        ("1", "PA", "42089", "Lehman township", "2024"),
-        ("2", "PA", "42103", "Lehman township", "2024"),
-    ], CENSUS_SCHEMA))
+def test_collision_is_confirmed_by_the_census_of_both_counties(spark):
+    lk = lookup(spark, [("QB", c, n, "PLOVER", "6800") for c, n in (("77011", "FERN"), ("77013", "MOSS"), ("77015", "RUSH"))])
+    cz = census.parse_municipalities(spark.createDataFrame(
+        [("1", "QB", "77013", "Plover city", "2024"), ("2", "QB", "77015", "Plover township", "2024")], CENSUS_SCHEMA))
     got = {(r.county1, r.county2): r.confirmed for r in reports.collision_candidates(lk, cz).collect()}
-    assert got == {("42079", "42089"): False, ("42079", "42103"): False, ("42089", "42103"): True}
+    assert got == {("77011", "77013"): False, ("77011", "77015"): False, ("77013", "77015"): True}
 
 
 def test_decision_conflicts(spark):

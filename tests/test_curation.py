@@ -1,4 +1,4 @@
-"""Minting and human decisions on hand-built lookups (all names are made up)."""
+"""Minting and human decisions on hand-built lookups; states, counties, places and codes are made up."""
 
 from __future__ import annotations
 
@@ -15,28 +15,28 @@ def _by_key(df):
     return {(r.countyfipscode, r.citynamenorm): r for r in df.collect()}
 
 
-def test_mint_one_code_across_counties(spark):
+def test_mint_numbers_names_in_order_and_spans_counties(spark):
     lk = lookup(spark, [
-        ("PA", "42001", "A", "GLEN MILLS", None),
-        ("PA", "42003", "B", "GLEN MILLS", None),
-        ("MD", "24001", "C", "ASHWOOD", None),
-        ("MD", "24001", "C", "JUNK", None),
-        ("MD", "24001", "C", "CODED", "0100"),
+        ("QB", "77011", "FERN", "QUILLMERE", None),
+        ("QB", "77013", "MOSS", "QUILLMERE", None),
+        ("QA", "76001", "REED", "TANSY FORD", None),
+        ("QA", "76001", "REED", "ASDF", None),
+        ("QA", "76001", "REED", "OLD WHARF", "3310"),
     ])
-    approved = spark.createDataFrame([("PA", "GLEN MILLS"), ("MD", "ASHWOOD"), ("MD", "CODED"), ("VA", "ABSENT")],
-                                     "stateabbr string, citynamenorm string")
+    approved = spark.createDataFrame(
+        [("QB", "QUILLMERE"), ("QA", "TANSY FORD"), ("QA", "OLD WHARF"), ("QB", "NOT IN LOOKUP")], "stateabbr string, citynamenorm string"
+    )
     out = _by_key(curation.mint_codes(lk, approved))
-    assert out[("24001", "ASHWOOD")].citycode == "L0001"
-    assert out[("42001", "GLEN MILLS")].citycode == out[("42003", "GLEN MILLS")].citycode == "L0002"
-    assert out[("24001", "JUNK")].citycode is None
-    assert out[("24001", "CODED")].citycode == "0100"
-    assert out[("24001", "ASHWOOD")].notes == "minted: real community, not in DOT"
+    assert out[("76001", "TANSY FORD")].citycode == "L0001"
+    assert out[("77011", "QUILLMERE")].citycode == out[("77013", "QUILLMERE")].citycode == "L0002"
+    assert out[("76001", "ASDF")].citycode is None
+    assert out[("76001", "OLD WHARF")].citycode == "3310"
 
 
 def test_mint_overflow_fails(spark):
     import pytest
 
-    names = [("PA", "42001", "A", f"N{i:05d}", None) for i in range(10_000)]
+    names = [("QA", "76001", "REED", f"N{i:05d}", None) for i in range(10_000)]
     lk = lookup(spark, names)
     approved = lk.select("stateabbr", "citynamenorm")
     with pytest.raises(Exception):
@@ -46,7 +46,7 @@ def test_mint_overflow_fails(spark):
 def test_number_in_order_matches_global_row_number(spark):
     from pyspark.sql import Window
 
-    rows = [(s, f"{n:03d}") for s in ("AL", "MD", "PA", "VA") for n in range(0, 50, 3)] + [(None, "X")]
+    rows = [(s, f"{n:03d}") for s in ("QA", "QB", "QC", "QD") for n in range(0, 50, 3)] + [(None, "X")]
     df = spark.createDataFrame(rows, "s string, n string").repartition(5)
     got = {(r.s, r.n): r.seq for r in number_in_order(df, F.col("s"), [F.col("n")]).collect()}
     w = Window.orderBy(F.col("s").asc_nulls_first(), "n")
@@ -54,109 +54,122 @@ def test_number_in_order_matches_global_row_number(spark):
     assert got == want
 
 
-def test_incremental_mint_reuses_adjacent_code(spark):
+def test_incremental_mint_reuses_a_neighbours_code_or_counts_on(spark):
     lk = lookup(spark, [
-        ("MD", "24001", "A", "CHARLOTTE HALL", "L0001"),
-        ("MD", "24003", "B", "CHARLOTTE HALL", None),
-        ("MD", "24009", "C", "NEWPLACE", None),
+        ("QA", "76001", "REED", "PUFFIN COVE", "L0040"),
+        ("QA", "76003", "SEDGE", "PUFFIN COVE", None),   # next to REED
+        ("QA", "76009", "BRIAR", "PUFFIN COVE", None),   # next to neither
+        ("QA", "76009", "BRIAR", "ANVIL GAP", None),
     ])
-    adj = spark.createDataFrame([("A", "24001", "B", "24003"), ("A", "24001", "A", "24001")], ADJACENCY_SCHEMA)
-    second = spark.createDataFrame([("MD", "CHARLOTTE HALL"), ("MD", "NEWPLACE")], "stateabbr string, citynamenorm string")
-    out = _by_key(curation.mint_incremental(lk, second, adj))
-    assert out[("24003", "CHARLOTTE HALL")].citycode == "L0001"
-    assert out[("24003", "CHARLOTTE HALL")].notes == "reused from adjacent county"
-    assert out[("24009", "NEWPLACE")].citycode == "L0002"
+    near = [("REED", "76001", "SEDGE", "76003"), ("REED", "76001", "REED", "76001"), ("BRIAR", "76009", "BRIAR", "76009")]
+    second = spark.createDataFrame([("QA", "PUFFIN COVE"), ("QA", "ANVIL GAP")], "stateabbr string, citynamenorm string")
+    out = _by_key(curation.mint_incremental(lk, second, spark.createDataFrame(near, ADJACENCY_SCHEMA)))
+    assert {k: r.citycode for k, r in out.items()} == {
+        ("76001", "PUFFIN COVE"): "L0040", ("76003", "PUFFIN COVE"): "L0040",
+        ("76009", "ANVIL GAP"): "L0041", ("76009", "PUFFIN COVE"): "L0042",
+    }
 
 
-def test_decisions_apply_latest_and_keep_row_count(spark):
-    import datetime as dt
+def test_reject_deletes_only_the_named_code(spark):
+    lk = lookup(spark, [
+        ("QB", "77011", "FERN", "DUSK HOLLOW", "6001"),
+        ("QB", "77011", "FERN", "DUSK HOLLOW", "6002"),
+        ("QB", "77013", "MOSS", "DUSK HOLLOW", "6001"),
+        ("QB", "77011", "FERN", "DUSK HOLLOW", None),
+    ])
+    ruling = {"kind": "reject", "stateabbr": "QB", "countyfipscode": "77011", "cityname": "DUSK HOLLOW", "citycode": "6001"}
+    left = curation.drop_duplicate_matches(lk, decisions(spark, [ruling, ruling])).collect()
+    assert {(r.countyfipscode, r.citycode) for r in left} == {("77011", "6002"), ("77013", "6001"), ("77011", None)}
+    assert len(left) == 3
+
+
+def test_township_ruling_overrides_any_code_and_the_latest_wins(spark):
+    lk = lookup(spark, [
+        ("QB", "77011", "FERN", "LARK TWP", "6100", None, "seen twice"),
+        ("QB", "77013", "MOSS", "LARK TWP", "6100"),
+        ("QB", "77011", "FERN", "LARK", "6100"),
+    ])
+    named = {"kind": "split_township", "stateabbr": "QB", "countyfipscode": "77011", "cityname": "LARK TWP", "citycode": "6100"}
+    d = decisions(spark, [{**named, "newcitycode": "T0001", "displayname": "FIRST"}, {**named, "newcitycode": "T6100", "displayname": "SECOND"}])
+    out = _by_key(curation.split_township(lk, d))
+    row = out[("77011", "LARK TWP")]
+    assert (row.citycode, row.citydisplayname, row.match_rule) == ("T6100", "SECOND", "split_township")
+    assert row.notes == "seen twice | minted: township split from 6100 per Census"
+    assert out[("77013", "LARK TWP")].citycode == out[("77011", "LARK")].citycode == "6100"
+
 
+def test_reassign_moves_only_minted_codes(spark):
     lk = lookup(spark, [
-        ("PA", "42071", "LANCASTER", "MT JOY TWP", "5550"),
-        ("PA", "42071", "LANCASTER", "MT JOY", "5550"),
-        ("NJ", "34005", "BURL", "BURLINGTON TWP", "0480"),
-        ("NJ", "34005", "BURL", "BURLINGTON TWP", "0481"),
-        ("MD", "24009", "C", "CURTIS BAY", "L0007"),
-        ("PA", "42045", "DEL", "MIDDLETOWN", "5120"),
-        ("PA", "42045", "DEL", "MIDDLETOWN TWP", "5120"),
-        ("PA", "42043", "DAU", "MIDDLETOWN", "5120"),
+        ("QA", "76001", "REED", "GULL SPIT", "L0005", None, "n"),
+        ("QA", "76003", "SEDGE", "GULL SPIT", "3400"),
+        ("QA", "76009", "BRIAR", "GULL SPIT", None),
     ])
-    d = decisions(spark, [
-        {"kind": "reject", "stateabbr": "NJ", "countyfipscode": "34005", "cityname": "BURLINGTON TWP", "citycode": "0480"},
-        {"kind": "reject", "stateabbr": "NJ", "countyfipscode": "34005", "cityname": "BURLINGTON TWP", "citycode": "0480"},
-        {"kind": "split_township", "stateabbr": "PA", "countyfipscode": "42071", "cityname": "MT JOY TWP",
-         "citycode": "5550", "newcitycode": "T9999", "displayname": "OLD", "decided_at": dt.datetime(2025, 1, 1)},
-        {"kind": "split_township", "stateabbr": "PA", "countyfipscode": "42071", "cityname": "MT JOY TWP",
-         "citycode": "5550", "newcitycode": "T5550", "displayname": "MOUNT JOY TOWNSHIP (LANCASTER, PA)"},
-        {"kind": "reassign", "stateabbr": "MD", "cityname": "CURTIS BAY", "newcitycode": "0412"},
-        {"kind": "split_collision", "stateabbr": "PA", "countyfipscode": "42045", "citycode": "5120",
-         "newcitycode": "L9001", "displayname": "MIDDLETOWN (DELAWARE, PA)"},
+    d = decisions(spark, [{"kind": "reassign", "stateabbr": "QA", "cityname": "GULL SPIT", "newcitycode": "3999"}])
+    out = {c: (r.citycode, r.notes) for (c, _), r in _by_key(curation.reassign_minted(lk, d)).items()}
+    assert out == {"76001": ("3999", "n"), "76003": ("3400", None), "76009": (None, None)}
+
+
+def test_collision_split_moves_every_spelling_of_the_county(spark):
+    lk = lookup(spark, [
+        ("QB", "77011", "FERN", "HERON BANK", "6200"),
+        ("QB", "77011", "FERN", "HERONBANK", "6200"),
+        ("QB", "77013", "MOSS", "HERON BANK", "6200"),
+        ("QB", "77011", "FERN", "OTTER RUN", "6201"),
     ])
-    dropped = curation.drop_duplicate_matches(lk, d)
-    assert dropped.count() == lk.count() - 1
-    t = _by_key(curation.split_township(lk, d))
-    assert t[("42071", "MT JOY TWP")].citycode == "T5550"
-    assert t[("42071", "MT JOY TWP")].notes == "minted: township split from 5550 per Census"
-    assert t[("42071", "MT JOY")].citycode == "5550"
-    r = _by_key(curation.reassign_minted(lk, d))
-    assert r[("24009", "CURTIS BAY")].citycode == "0412" and r[("24009", "CURTIS BAY")].notes is None
-    c = curation.split_collisions(lk, d)
-    assert c.count() == lk.count()
-    moved = {(x.countyfipscode, x.citynamenorm): x.citycode for x in c.collect()}
-    assert moved[("42045", "MIDDLETOWN")] == moved[("42045", "MIDDLETOWN TWP")] == "L9001"
-    assert moved[("42043", "MIDDLETOWN")] == "5120"
-
-
-def test_renumber_keeps_protected_groups(spark):
+    d = decisions(spark, [{"kind": "split_collision", "stateabbr": "QB", "countyfipscode": "77011", "citycode": "6200",
+                           "newcitycode": "L9004", "displayname": "HERON BANK (FERN, QB)"}])
+    out = _by_key(curation.split_collisions(lk, d))
+    assert {k: r.citycode for k, r in out.items()} == {
+        ("77011", "HERON BANK"): "L9004", ("77011", "HERONBANK"): "L9004", ("77013", "HERON BANK"): "6200", ("77011", "OTTER RUN"): "6201",
+    }
+    assert out[("77011", "HERONBANK")].notes == "split: distinct town sharing DOT 6200"
+
+
+def test_renumbering_is_dense_and_keeps_protected_groups(spark):
     lk = lookup(spark, [
-        ("PA", "42045", "DEL", "MIDDLETOWN", "L9001"),
-        ("PA", "42045", "DEL", "MIDDLETOWN TWP", "L9001"),
-        ("MD", "24001", "A", "ZED", "L0003"),
-        ("MD", "24003", "B", "ALPHA", "L0001"),
-        ("MD", "24005", "B", "ALPHA", "L0001"),
-        ("PA", "42001", "X", "PLAIN", "0100"),
+        ("QA", "76001", "REED", "YARROW", "L0300"),
+        ("QA", "76003", "SEDGE", "BASALT", "L0007"),
+        ("QA", "76009", "BRIAR", "BASALT", "L0008"),      # same name, another code: one group
+        ("QB", "77011", "FERN", "ONYX END", "L9002"),     # protected: two names, one code
+        ("QB", "77011", "FERN", "AGATE END", "L9002"),
+        ("QB", "77011", "FERN", "COBALT", "6300"),
     ])
-    d = decisions(spark, [{"kind": "keep_group", "stateabbr": "PA", "citycode": "L9001"}])
-    out, mapping = curation.renumber_minted(lk, d)
-    got = {(r.countyfipscode, r.citynamenorm): r.citycode for r in out.collect()}
-    assert got[("24003", "ALPHA")] == got[("24005", "ALPHA")] == "L0001"
-    assert got[("24001", "ZED")] == "L0002"
-    assert got[("42045", "MIDDLETOWN")] == got[("42045", "MIDDLETOWN TWP")] == "L0003"
-    assert got[("42001", "PLAIN")] == "0100"
+    out, mapping = curation.renumber_minted(lk, decisions(spark, [{"kind": "keep_group", "stateabbr": "QB", "citycode": "L9002"}]))
+    assert {k: r.citycode for k, r in _by_key(out).items()} == {
+        ("76003", "BASALT"): "L0001", ("76009", "BASALT"): "L0001", ("76001", "YARROW"): "L0002",
+        ("77011", "ONYX END"): "L0003", ("77011", "AGATE END"): "L0003", ("77011", "COBALT"): "6300",
+    }
     assert {(r.old_citycode, r.new_citycode) for r in mapping.collect()} == {
-        ("L0001", "L0001"), ("L0003", "L0002"), ("L9001", "L0003")}
-
-
-def test_census_split_and_twins(spark):
-    census = spark.createDataFrame([
-        ("4207100001", "PA", "42071", "Mount Joy borough", "2024"),
-        ("4207100002", "PA", "42071", "Mount Joy township", "2024"),
-        ("3402100003", "NJ", "34021", "Lawrence township", "2024"),
-        ("2401500004", "MD", "24015", "District 2, Chesapeake city", "2024"),
-    ], CENSUS_SCHEMA)
-    parsed = parse_municipalities(census, keep_name=True)
-    assert parsed.count() == 3
+        ("L0007", "L0001"), ("L0008", "L0001"), ("L0300", "L0002"), ("L9002", "L0003")}
+
+
+def test_census_confirms_township_splits_and_twins(spark):
+    parsed = parse_municipalities(spark.createDataFrame([
+        ("7701100001", "QB", "77011", "Saint Vesper borough", "2024"),
+        ("7701100002", "QB", "77011", "Saint Vesper township", "2024"),
+        ("7701300001", "QB", "77013", "Saint Vesper township", "2024"),
+    ], CENSUS_SCHEMA), keep_name=True)
     lk = lookup(spark, [
-        ("PA", "42071", "LANCASTER", "MT JOY TWP", "5550"),
-        ("PA", "42071", "LANCASTER", "MT JOY", "5550"),
-        ("NJ", "34021", "MERCER", "LAWRENCE", "L0010"),
-        ("NJ", "34021", "MERCER", "LAWRENCE TOWNSHIP", "L0011"),
+        ("QB", "77011", "FERN", "ST VESPER TWP", "6400"),
+        ("QB", "77011", "FERN", "ST VESPER", "6400"),
+        ("QB", "77013", "MOSS", "ST VESPER TWP", "6400"),       # only the township is there
+        ("QB", "77013", "MOSS", "PEBBLE TOWNSHIP", "L0021"),
+        ("QB", "77013", "MOSS", "PEBBLE", "L0020"),
     ])
-    split = _by_key(curation.split_townships_by_census(lk, parsed))
-    assert split[("42071", "MT JOY TWP")].citycode == "T5550"
-    assert split[("42071", "MT JOY TWP")].citydisplayname == "MOUNT JOY TOWNSHIP (LANCASTER, PA)"
-    assert split[("42071", "MT JOY")].citycode == "5550"
+    split = {k: r.citycode for k, r in _by_key(curation.split_townships_by_census(lk, parsed)).items()}
+    assert split[("77011", "ST VESPER TWP")] == "T6400"
+    assert split[("77011", "ST VESPER")] == split[("77013", "ST VESPER TWP")] == "6400"
     merged = _by_key(curation.merge_minted_twins(lk, parsed))
-    assert merged[("34021", "LAWRENCE TOWNSHIP")].citycode == "L0010"
-    assert merged[("34021", "LAWRENCE TOWNSHIP")].notes == "merged minted twin"
+    assert merged[("77013", "PEBBLE TOWNSHIP")].citycode == merged[("77013", "PEBBLE")].citycode == "L0020"
+    assert merged[("77013", "PEBBLE")].match_rule is None
 
 
 def test_undo_rule(spark):
     lk = lookup(spark, [
-        ("PA", "1", "A", "X", "0001", None, "n1", "add_from_official"),
-        ("PA", "1", "A", "Y", "0002", None, "n2", "add_from_official_loose"),
-        ("PA", "1", "A", "Z", "0003", None, "n3", "match_official"),
-        ("PA", "1", "A", "W", None, None, None, None),
+        ("QA", "1", "A", "X", "0001", None, "n1", "add_from_official"),
+        ("QA", "1", "A", "Y", "0002", None, "n2", "add_from_official_loose"),
+        ("QA", "1", "A", "Z", "0003", None, "n3", "match_official"),
+        ("QA", "1", "A", "W", None, None, None, None),
     ])
     assert {r.citynamenorm for r in curation.undo_rule(lk, "add_from_official").collect()} == {"Y", "Z", "W"}
     cleared = _by_key(curation.undo_rule(lk, "match_official"))

@@ -115,10 +115,19 @@ def test_snapshot_round_trip_keeps_text_exactly(spark, tmp_folder):
     assert {r.change for r in diff.collect()} == {"removed"}
 
 
+def test_publishing_goes_on_after_an_interrupted_write(spark, tmp_folder):
+    home = os.path.join(tmp_folder, "snap")
+    lk = spark.createDataFrame([("QA", "76001", "REED", "LODE", "LODE", "0010", None, None, None)], LOOKUP_SCHEMA)
+    assert snapshots.publish_snapshot(lk, home)[0] == 1
+    os.makedirs(os.path.join(home, "version=2"))  # begun, never finished
+    assert snapshots.publish_snapshot(lk, home)[0] == 3
+    assert snapshots.list_versions(spark, home) == [1, 3]
+
+
 def test_csv_export_round_trip(spark, tmp_folder):
     rows = [
-        ("MD", "PRINCE GEORGES", "24033", "DISTRICT HEIGHTS", "DISTRICT HTS", "0450", None),
-        ("VA", "FAIRFAX, CITY", "51600", " OAK  HILL", 'OAK "HILL"', "0040", ""),
+        ("QA", "REED", "76001", "KILN HEIGHTS", "KILN HTS", "0045", None),
+        ("QB", "MOSS, CITY", "77013", " BOG  END", 'BOG "END"', "0046", ""),
     ]
     df = spark.createDataFrame(rows, snapshots.MISSES_SCHEMA)
     folder = os.path.join(tmp_folder, "csv")

@@ -19,6 +19,7 @@ component is its least id (hubs sort after every key).
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
     checkpoint: Callable[[DataFrame, int], DataFrame],
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Least vertex id of each vertex's component.
 
@@ -40,7 +40,7 @@ def connected_components(
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpoint(both.where(F.col("src") != F.col("dst")).distinct(), -1)
     labels = checkpoint(vertices.select("id").distinct().withColumn("comp", F.col("id")), 0)
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         sent = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
         best = sent.groupBy("id").agg(F.min("comp").alias("cand"))
         hop = labels.join(best, on="id", how="left").select(
@@ -57,7 +57,6 @@ def connected_components(
         if nxt.where(F.col("moved")).limit(1).count() == 0:
             return nxt.select("id", F.col("comp").alias("component"))
         labels = nxt.select("id", "comp")
-    raise RuntimeError("connected components did not converge")
 
 
 def _node_id(*parts) -> "F.Column":
@@ -129,7 +128,7 @@ def place_merge_clusters(lookup: DataFrame, checkpoint: Callable[[DataFrame, int
     edges = code_edges.unionByName(loose_edges).distinct()
     hubs = edges.select(F.col("dst").alias("id")).distinct()
     comp = connected_components(keys.unionByName(hubs), edges, checkpoint)
-    comp = comp.withColumn("component", F.substring(F.substring_index("component", SEP, -1), 2, 1_000_000))
+    comp = comp.withColumn("component", F.expr(f"substring(substring_index(component, '{SEP}', -1), 2)"))
     members = rows.select("id", "stateabbr", "countyfipscode", "citynamenorm", "citycode").join(comp, on="id")
     stats = members.groupBy("stateabbr", F.col("component").alias("cluster")).agg(
         F.count_distinct("countyfipscode", "citynamenorm").alias("keys"),

@@ -127,8 +127,7 @@ def triage_unresolved_names(stamped_combos: DataFrame, lookup: DataFrame, offici
     train = labelled.where(F.col("label").isNotNull())
     classes = train.select("label").distinct().count()
     if classes < 2:
-        # Nothing to learn from: fall back to volume spread, a neutral prior.
-        scored = labelled.withColumn("score", F.lit(0.5))
+        scored = labelled.withColumn("score", F.lit(None))  # nothing to learn from
     else:
         scored = score(fit_triage(train), labelled)
     return scored.select(

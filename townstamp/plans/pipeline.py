@@ -19,6 +19,7 @@ listings are never shuffled for it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from townstamp.operators import audits, curation, listings, matching, reports
 from townstamp.operators.census import parse_municipalities
 from townstamp.sources import tables
 from townstamp.sources.snapshots import publish_snapshot
-from townstamp.sources.workspace import materialize, new_run_dir, sized_broadcast
+from townstamp.sources.workspace import bind_run, materialize, new_run_dir, sized_broadcast
 
 # The automated cascade, in its fixed order (each stage runs once).
 CASCADE = (
@@ -74,6 +75,8 @@ class Pipeline:
         # (observed combinations and stamping); otherwise stream it through.
         self.keep_current = keep_current
         self._stages: dict[str, DataFrame] = {}
+        if run_dir:
+            bind_run(spark, self.run_dir, {**asdict(inputs), "scope": repr(scope)})
 
     # -- storage -----------------------------------------------------------------
     def path(self, name: str) -> str:

@@ -22,23 +22,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def list_versions(spark: SparkSession, home: str) -> list[int]:
-    """Published snapshot numbers under ``home``, ascending."""
+def list_versions(spark: SparkSession, home: str, finished: bool = True) -> list[int]:
+    """Snapshot numbers under ``home``, ascending: those fully written, or all that were begun."""
     fs, hpath = _fs(spark, home)
     if not fs.exists(hpath):
         return []
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if name.startswith("version=") and (not finished or fs.exists(st.getPath().suffix("/_SUCCESS"))):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def publish_snapshot(lookup: DataFrame, home: str) -> tuple[int, DataFrame]:
-    """Write ``lookup`` as the next snapshot version and return it read back."""
+    """Write ``lookup`` as the next snapshot version and return it read back.
+
+    A version whose writing was interrupted keeps its number and is never read.
+    """
     spark = lookup.sparkSession
-    versions = list_versions(spark, home)
+    versions = list_versions(spark, home, finished=False)
     version = (versions[-1] + 1) if versions else 1
     path = f"{home.rstrip('/')}/version={version}"
     lookup.select(*LOOKUP_COLUMNS).write.mode("errorifexists").parquet(path)

@@ -55,6 +55,33 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path}/_SUCCESS")
 
 
+def bind_run(spark: SparkSession, run_dir: str, settings: dict[str, str]) -> None:
+    """Tie a run folder to what the run reads, so that its stages are never reused for anything else.
+
+    ``settings`` holds the run's inputs and parameters; of those that are paths
+    of files or folders, the size and the time of the last change count too.
+    Raises ValueError if the folder belongs to a run with other settings.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def state(value: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(value)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return value
+        files = fs.listStatus(path)
+        return f"{value} {fs.getContentSummary(path).getLength()} {max((f.getModificationTime() for f in files), default=0)}"
+
+    now = {k: state(v) if "/" in v else v for k, v in settings.items()}
+    record = f"{run_dir}/_settings"
+    if is_complete(spark, record):
+        then = {r["name"]: r["value"] for r in spark.read.parquet(record).collect()}
+        if then != now:
+            raise ValueError(f"{run_dir} holds stages of other inputs; take a new folder")
+    else:
+        spark.createDataFrame(list(now.items()), "name string, value string").write.mode("overwrite").parquet(record)
+
+
 def materialize(df: DataFrame, path: str, resume: bool = True) -> DataFrame:
     """Write ``df`` as a Parquet table and read it back, cutting the lineage.
 

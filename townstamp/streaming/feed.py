@@ -1,7 +1,6 @@
 """Streaming jobs over the listing feed.
 
-The feed is read with the declared schema as a file stream, oldest file
-first.  Every job keeps its progress in a checkpoint folder, so stopping and
+The feed is read with the declared schema as a file stream.  Every job keeps its progress in a checkpoint folder, so stopping and
 restarting it resumes after the last committed micro-batch, and its sink is
 exactly-once: either Spark's file sink (which commits files through its own
 log) or a ``foreachBatch`` writer that overwrites one folder per batch id, so
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +34,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def listing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The listing files under ``path`` (or the one file ``path``) as a stream."""
-    reader = spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def listing_stream(spark: SparkSession, path: str, bytes_per_trigger: str | None = None) -> DataFrame:
+    """The listing files under ``path`` (or the one file ``path``) as a stream.
+
+    A micro-batch takes all files that wait, or about ``bytes_per_trigger`` (such as "500g") of them.
+    """
+    reader = spark.readStream.schema(LISTINGS_SCHEMA)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if _is_file(spark, path):
         folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -169,13 +174,14 @@ def ingest_listings(spark: SparkSession, source: str, out: str) -> DataFrame:
     hands a finished file out again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_reason", _invalid_reason())
+        tagged = batch.withColumn("_reason", _invalid_reason()).persist(StorageLevel.DISK_ONLY)  # written to two places
         tagged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
             f"{out}/bronze/batch={batch_id}"
         )
         tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
             "overwrite"
         ).parquet(f"{out}/quarantine/batch={batch_id}")
+        tagged.unpersist()
 
     _run(listing_stream(spark, source).writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.schema(LISTINGS_SCHEMA).parquet(f"{out}/bronze").select(*LISTING_COLUMNS)
@@ -183,61 +189,3 @@ def ingest_listings(spark: SparkSession, source: str, out: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
-
-
-# -- reference SQL (DuckDB): what each stream must have produced once the feed is read --
-def _stream_sql():
-    from townstamp.functions.keys import K1_SQL, k_sql
-    from townstamp.operators.listings import CURRENT_LISTINGS_SQL, SCOPE_CONDITIONS_SQL
-    from townstamp.operators.curation import CURATE_PLACE_LOOKUP_SQL
-
-    cols = ", ".join(LISTING_COLUMNS)
-    keys = f"""
-SELECT stateabbr, countyfipscode, citynamenorm, min(citycode) AS citycode
-FROM ({CURATE_PLACE_LOOKUP_SQL}) lk WHERE citynamenorm <> ''
-GROUP BY 1, 2, 3 HAVING count(DISTINCT citycode) = 1
-"""
-    stamped = f"""
-SELECT f.*, k.citycode FROM (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM listings) f
-LEFT JOIN ({keys}) k
-  ON k.stateabbr = f.stateorprovince AND k.countyfipscode = f.countyfipscode AND k.citynamenorm = f.citynamenorm
-"""
-    stamp_rows = f"""
-SELECT listing_id, modified_at, ingested_at, stateorprovince, countyfipscode, postalcity, citynamenorm, citycode
-FROM ({stamped}) s
-"""
-    daily = f"""
-SELECT stateorprovince AS stateabbr, citycode, CAST(modified_at AS DATE) AS day,
-       count(*) AS changes, count(DISTINCT listing_id) AS listings
-FROM (SELECT DISTINCT {cols}, citycode FROM ({stamped}) s WHERE citycode IS NOT NULL) d
-GROUP BY 1, 2, 3
-"""
-    # the scope's row conditions, applied to every feed row rather than to current versions
-    in_scope = f"SELECT * FROM listings WHERE {SCOPE_CONDITIONS_SQL}"
-    lookup_keys = f"SELECT DISTINCT stateabbr, countyfipscode, citynamenorm FROM ({CURATE_PLACE_LOOKUP_SQL}) lk"
-    gaps = f"""
-SELECT stateorprovince AS stateabbr, countyfipscode, citynamenorm, min(ingested_at) AS first_seen, count(*) AS rows
-FROM (
-  SELECT DISTINCT r.* FROM (SELECT *, {k_sql(K1_SQL, "postalcity")} AS citynamenorm FROM ({in_scope}) x) r
-  WHERE NOT EXISTS (SELECT 1 FROM ({lookup_keys}) k WHERE k.stateabbr = r.stateorprovince
-                      AND k.countyfipscode = r.countyfipscode AND k.citynamenorm = r.citynamenorm)
-) g
-GROUP BY 1, 2, 3
-"""
-    ingest = f"""
-SELECT {cols} FROM listings
-WHERE listing_id IS NOT NULL AND modified_at IS NOT NULL AND ingested_at IS NOT NULL
-  AND ingested_at >= modified_at
-  AND (countyfipscode IS NULL OR regexp_full_match(countyfipscode, '[0-9]{{5}}'))
-  AND (stateorprovince IS NULL OR regexp_full_match(stateorprovince, '[A-Z]{{2}}'))
-"""
-    return CURRENT_LISTINGS_SQL, stamp_rows, daily, gaps, ingest
-
-
-(
-    STREAM_CURRENT_LISTINGS_SQL,
-    STREAM_STAMP_LISTINGS_SQL,
-    STREAM_PLACE_DAILY_CHANGES_SQL,
-    STREAM_NEW_GAPS_SQL,
-    INGEST_LISTINGS_SQL,
-) = _stream_sql()
