@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-WINDOW, OVERLAP, WIDTH = 24, 4, 24
+WINDOW, OVERLAP, WIDTH = 24, 4, 16
 CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 SCALE = np.float32(WIDTH**-0.5)
 WINDOWS_AT_ONCE = 64
