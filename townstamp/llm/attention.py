@@ -79,14 +79,14 @@ class Attention:
         s["look"] = look = s["q"] @ s["k"].transpose(0, 2, 1)
         np.exp(np.clip(look, -30, 30, out=look), out=look)
         look *= CAUSAL
-        look /= look.sum(2, keepdims=True)
+        look /= np.einsum("wij->wi", look)[:, :, None]
         s["seen"] = s["look"] @ s["v"]
         s["h"] = s["x"] + s["seen"] @ w["out"]
         s["up"] = np.maximum(s["h"] @ w["hidden"], 0)
         s["z"] = s["h"] + s["up"] @ w["back"]
         s["p"] = odds = s["z"] @ w["guess"]
         np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
-        odds /= odds.sum(2, keepdims=True)
+        odds /= np.einsum("wic->wi", odds)[:, :, None]
         return s
 
     def gradients(self, symbols: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:

@@ -95,7 +95,7 @@ def build_model(counts: pd.DataFrame, max_contexts: int) -> LanguageModel:
     languages = sorted(counts["lang"].unique())
     names = counts["lang"].to_numpy()
     bits = [_language_bits(grams[names == x], n[names == x], size, deep) for x in languages]
-    return LanguageModel(languages, symbol, node, np.stack(bits, axis=-1))
+    return LanguageModel(languages, symbol, node, np.stack(bits, axis=-1) if bits else np.zeros((len(node), size, 0), np.float32))
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
