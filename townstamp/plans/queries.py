@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key, fold_key, loose_key, variant_key
-from townstamp.operators import approx, audits, census, curation, graph, listings, matching, reports
+from townstamp.operators import approx, audits, census, curation, graph, listings, matching, published, reports
 from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline
 from townstamp.sources import snapshots, tables
 from townstamp.sources.workspace import materialize
@@ -509,3 +509,19 @@ def decision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_by_partner(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of in-scope listings per feed partner."""
     return reports.coverage_by_partner(pipeline(spark, folder, keep_current=True).stamped_in_scope)
+
+
+# -- published versions -----------------------------------------------------------
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/published_lookups.parquet")
+
+
+def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of in-scope listings per state under each published lookup version."""
+    return published.coverage_trend(pipeline(spark, folder).combos, _published(spark, folder))
+
+
+def compound_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved names that are two official places written as one."""
+    p = pipeline(spark, folder)
+    return published.compound_name_candidates(p.combos, published.latest_version(_published(spark, folder)), p.official)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and urlparse(warehouse).scheme in ("", "file"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = posixpath.join(warehouse, "_checkpoints")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:

@@ -132,10 +132,10 @@ def stream_new_gaps(spark: SparkSession, source: str, lookup_keys: DataFrame, ou
     of the lookup.  In-scope rows without a lookup key are committed by the
     stream; first-seen times and row counts are exact aggregates over them.
     """
-    keys = F.broadcast(lookup_keys.select(
+    keys = lookup_keys.select(
         F.col("stateabbr").alias("_s"), F.col("countyfipscode").alias("_c"), F.col("citynamenorm").alias("_n"),
         F.lit(True).alias("_present"),
-    ))
+    )
     rows = listing_stream(spark, source).where(in_scope(scope)).withColumn("citynamenorm", clean_key("postalcity"))
     cond = (
         (rows["stateorprovince"] == keys["_s"])
