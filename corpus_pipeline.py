@@ -19,7 +19,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more sources repeat."""
+    """Documents without the lines that three or more sources repeat."""
     return boilerplate.drop_widespread_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -16,6 +16,8 @@ from townstamp.llm.common import stored
 #: Relative standard deviation of the sketches, and how many of them a doubtful estimate may lie off.
 SKETCH_ERROR = 0.05
 DOUBT = 5
+#: How many sites a sketch of few may miss, because they fall together.
+MISSED = 2
 
 
 def _line_hash(line: Column) -> Column:
@@ -31,10 +33,11 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
 
 def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     """Lines on at least ``min_sites`` sites: line, first_id (the least doc_id that has it)."""
+    several = F.min("site") < F.max("site")  # exact, where a sketch may take two sites for one
     spread = stored(
         occurrences.groupBy("line")
-        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("first_id"))
-        .where(F.col("sites") >= min_sites * (1 - DOUBT * SKETCH_ERROR)),
+        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("first_id"), several.alias("several"))
+        .where((F.col("sites") >= min_sites * (1 - DOUBT * SKETCH_ERROR) - MISSED) & (F.col("several") | F.lit(min_sites < 2))),
         "line-spread",
     )
     sure = F.col("sites") > min_sites * (1 + DOUBT * SKETCH_ERROR)
@@ -44,10 +47,10 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
         .groupBy("line").agg(F.count(F.lit(1)).alias("sites"), F.min("first_id").alias("first_id"))
         .where(F.col("sites") >= min_sites)
     )
-    return spread.where(sure).unionByName(exact).select("line", "first_id")
+    return spread.where(sure).select("line", "first_id").unionByName(exact.select("line", "first_id"))
 
 
-def drop_widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def drop_widespread_lines(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     """``docs`` without lines that stand on ``min_sites`` or more sites.
 
     ``docs``: (doc_id, text, source, ...); the source is the site, null being a

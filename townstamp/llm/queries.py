@@ -26,7 +26,7 @@ def corpus_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources repeat."""
+    """Every document without the lines that three or more sources repeat."""
     docs = _table(spark, sf_dir, "documents")
     return boilerplate.drop_widespread_lines(docs).select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
 
