@@ -92,7 +92,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     part; a group of such rows alone has no component_id.
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
-    groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
+    members = _first_of_groups(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), max_distance)
+    return prints.join(members, "fp").select("doc_id", "fp", F.col("first_of_group").alias("component_id"))
+
+
+def _first_of_groups(groups: DataFrame, max_distance: int) -> DataFrame:
+    """``groups`` (fp, first_id), one row per fingerprint, as (fp, first_of_group): the least first_id reachable."""
+    groups = stored(groups, "fingerprint-groups")
     pairs = stored(near_pairs(groups.select("fp"), max_distance), "fingerprint-pairs")
     linked = pairs.select(F.explode(F.array("fp_a", "fp_b")).alias("id")).distinct()
     components = connected_components(
@@ -101,17 +107,20 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     labelled = groups.join(components.withColumnRenamed("id", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
-    first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = labelled.join(first, "component").select("fp", "component_id")
-    return prints.join(members, "fp").select("doc_id", "fp", "component_id")
+    first = labelled.groupBy("component").agg(F.min("first_id").alias("first_of_group"))
+    return labelled.join(first, "component").select("fp", "first_of_group")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-copies: the one with the least doc_id.
 
-    A doc_id that stands on several rows keeps one of them.  Rows without a
-    doc_id stay only where no other row of their group has one, as one row.
+    Rows are told apart by a number of their own, so unlike texts all stay,
+    also where they share a doc_id or have none.  A row without a doc_id stays
+    only where no other row of its group has one.
     """
-    kept = near_copies(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    prints = stored(rows.select("doc_id", "_row", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = _first_of_groups(prints.groupBy("fp").agg(F.min(order).alias("first_id")), max_distance)
+    kept = firsts.select(F.col("first_of_group._row").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
