@@ -23,13 +23,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"\w+")
+#: Letters of scripts that set no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff"
+)
+ANY_SPACELESS = re.compile(f"[{SPACELESS}]")
+WORDS, WORDS_AND_LETTERS = re.compile(r"\w+"), re.compile(rf"[^\W{SPACELESS}]+|[{SPACELESS}]")
 WALKS, SAMPLES = 48, 2
 WINDOWS_AT_ONCE = 8192
 MEMBER_BITS = 22
 LEAKS = "array<struct<item_id: long, start_word: int, words: int, edits: int>>"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased words of a text; in scripts without spaces each letter is one."""
+    text = (text or "").lower()
+    return (WORDS if text.isascii() or not ANY_SPACELESS.search(text) else WORDS_AND_LETTERS).findall(text)
+
+
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A pseudo-random 64-bit number for each pair."""
     x = a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ b.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -70,15 +83,14 @@ class ItemIndex:
     """One block of benchmark items, prepared for the search."""
 
     def __init__(self, items: Iterable[tuple[int, str]], similarity: float, min_words: int):
-        split = [(i, WORDS.findall((t or "").lower())) for i, t in items]
-        split = [(i, w) for i, w in split if len(w) >= min_words]
+        split = [(i, w) for i, t in items if (w := words_of(t))]
         self.ids = [i for i, _ in split]
         self.vocabulary: dict[str, int] = {}
         for _, words in split:
             for w in words:
                 self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
         self.lengths = np.array([len(w) for _, w in split], np.int64)
-        self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
+        self.edits = np.where(self.lengths < min_words, 0, np.floor((1 - similarity) * self.lengths + 1e-9)).astype(np.int64)
         self.words = np.zeros((len(split), int(self.lengths.max(initial=0))), np.int64)
         anchors, self.member = [], np.zeros(1 << MEMBER_BITS, bool)
         for n, (_, words) in enumerate(split):
@@ -123,13 +135,15 @@ class ItemIndex:
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item_id, start_word, words, edits) of each item found: its closest stretch, the first of equals."""
-        found = WORDS.findall((text or "").lower())
+        found = words_of(text)
         ids = np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int64, len(found))
         if not ids.any():
             return []
         windows, best = self._windows(ids), {}
         for at in range(0, len(windows), WINDOWS_AT_ONCE):
             for item, start in self._collide(ids, windows[at : at + WINDOWS_AT_ONCE]):
+                if item in best and best[item][0] == 0:  # windows come in order, so no later one is better
+                    continue
                 length, allowed = self.lengths[item], self.edits[item]
                 low = max(0, start - allowed)
                 stretch, words = ids[low : start + length + allowed], self.words[item, :length]
@@ -167,9 +181,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
     ``docs``: (doc_id, text, ...); ``benchmark``: (item_id, text, ...), read in
     blocks of ``items_per_pass``, each searched in one pass over the documents.
     Returns a row per document and item found: doc_id, item_id, start_word,
-    words, edits.  Words are runs of letters, digits and
-    underscores, in any case.  Items of fewer than ``min_words`` words and null
-    texts match nothing.
+    words, edits.  Words are runs of letters, digits and underscores, in any
+    case; in scripts that set no spaces each letter is a word.  Items of fewer
+    than ``min_words`` words are found where they stand unchanged.  Null texts
+    and items without words match nothing.
     """
     found = None
     for items in _blocks(benchmark, items_per_pass):
