@@ -79,11 +79,13 @@ def with_features(urls: DataFrame, suffix_rates: DataFrame) -> DataFrame:
 
 
 def suffix_rates(labelled: DataFrame, prior: float = 20.0) -> DataFrame:
-    """Share of unwanted URLs by host suffix, drawn to the overall share by ``prior`` URLs of it."""
-    overall = labelled.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-    by_suffix = labelled.groupBy(suffix(F.col("host")).alias("suffix")).agg(
-        ((F.sum("label") + prior * overall) / (F.count(F.lit(1)) + prior)).alias("suffix_rate")
-    )
+    """Share of unwanted URLs by host suffix, drawn to the overall share by ``prior`` URLs of it.
+
+    ``labelled``: (host, label), read once.
+    """
+    counts = stored(labelled.groupBy(suffix(F.col("host")).alias("suffix")).agg(F.sum("label").alias("unwanted"), F.count(F.lit(1)).alias("n")), "suffix-counts")
+    overall = counts.agg(F.coalesce(F.sum("unwanted") / F.sum("n"), F.lit(0.0))).first()[0]
+    by_suffix = counts.select("suffix", ((F.col("unwanted") + prior * overall) / (F.col("n") + prior)).alias("suffix_rate"))
     top = labelled.sparkSession.range(1).select(F.lit(None).cast("string").alias("suffix"), F.lit(float(overall)).alias("suffix_rate"))
     return stored(by_suffix.unionByName(top), "suffix-rates")
 
@@ -92,13 +94,13 @@ class UrlJudge:
     """Trees and suffix statistics learned from labelled URLs."""
 
     def __init__(self, labelled: DataFrame, max_urls: int = 20_000, rounds: int = 12, depth: int = 3):
-        """``labelled``: (url, label), 1 for unwanted.  Learns from about ``max_urls`` of them, dealt by hash."""
+        """``labelled``: (url, label), 1 for unwanted.  The trees learn from about ``max_urls`` of them, dealt by hash; suffixes are counted in all."""
         labelled = labelled.where(F.col("url").isNotNull() & F.col("label").isNotNull())
         rate = max_urls / max(1, labelled.count())
         place = F.shiftrightunsigned(F.xxhash64("url"), 33) / float(1 << 31)
         sample = labelled.where(place < rate).select("url", F.col("label").cast("double").alias("label"))
         sample = stored(sample.withColumns({"host": host(), "path": path()}).repartition(4), "labelled-urls")
-        self.rates = suffix_rates(sample)
+        self.rates = suffix_rates(labelled.select(host().alias("host"), F.col("label").cast("double").alias("label")))
         self.model: GBTClassificationModel | None = None
         self.only = sample.agg(F.max("label")).first()[0] or 0.0
         if sample.select("label").distinct().count() == 2:
