@@ -53,6 +53,13 @@ LABELLED_BLOCKS = [
     (6, 0.0, 3, 1.0, 5, 0.8, 0, 0, 0), (10, 0.7, 4, 1.0, 30, 0.0, 0, 0, 0), (5, 0.0, 8, 0.9, 0, 0.0, 0, 0, 0),
     (4, 0.0, 0, 0.0, 3, 1.0, 0, 0, 0), (30, 0.9, 12, 1.0, 25, 0.9, 0, 0, 0), (7, 0.0, 6, 0.0, 2, 0.0, 0, 0, 0),
 ]
+#: Blocks of links in articles: content where text follows, as a linked headline or a paragraph of links.
+LINKED_BLOCKS = [
+    (*own, *before, *after, 0, 1, int(after[1] < 0.6))
+    for own in ((2, 1.0), (6, 0.6), (12, 1.0), (40, 0.7))
+    for before in ((0, 0.0), (3, 1.0), (50, 0.0))
+    for after in ((8, 0.0), (50, 0.2), (12, 0.5), (7, 1.0), (15, 0.7))
+]
 
 
 @dataclass
@@ -69,7 +76,7 @@ def blocks(page: str | None) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in furniture, in an article
+    stack: list[tuple[str, bool, bool, bool]] = []  # open elements: name, in furniture by tag, or by name only, in an article
     in_link, at = False, 0
 
     def end_block() -> None:
@@ -77,8 +84,8 @@ def blocks(page: str | None) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             in_links = len(html.unescape(" ".join(linked)).split())
-            _, furniture, article = stack[-1] if stack else ("", False, False)
-            found.append(Block(text, words, min(1.0, in_links / words), furniture, article))
+            _, tagged, named, article = stack[-1] if stack else ("", False, False, False)
+            found.append(Block(text, words, min(1.0, in_links / words), tagged or named, article))
         parts.clear()
         linked.clear()
 
@@ -98,11 +105,14 @@ def blocks(page: str | None) -> list[Block]:
         if name in VOID:
             continue
         if not tag[2]:
-            _, furniture, article = stack[-1] if stack else ("", False, False)
+            _, tagged, named, article = stack[-1] if stack else ("", False, False, False)
             names = " ".join("".join(x) for x in NAMES.findall(tag[4])) if tag[4] else ""
-            furniture |= name in FURNITURE_TAGS or (name == "header" and not article)
-            furniture |= name not in ("html", "body", "main", "article") and bool(FURNITURE_NAMES.search(names))
-            stack.append((name, furniture, article or name in ("article", "main")))
+            tagged |= name in FURNITURE_TAGS or (name == "header" and not article)
+            if name == "main" or (name == "article" and not (named and FURNITURE_NAMES.search(names))):
+                named = False  # wrappers of the content are often named after the sidebar beside it; comments are articles named so
+            elif name not in ("html", "body", "article"):
+                named |= bool(FURNITURE_NAMES.search(names))
+            stack.append((name, tagged, named, article or name in ("article", "main")))
         elif any(x[0] == name for x in stack):
             while stack.pop()[0] != name:
                 pass
@@ -152,6 +162,21 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
     return node
 
 
+def refine(node: Node, rows: np.ndarray, labels: np.ndarray, depth: int = 3) -> Node:
+    """The tree with each leaf grown on by the rows that reach it."""
+    if node.feature < 0:
+        return grow(rows, labels, depth)
+    low = rows[:, node.feature] <= node.limit
+    return Node(node.content, node.feature, node.limit, refine(node.low, rows[low], labels[low]), refine(node.high, rows[~low], labels[~low]))
+
+
+def content_tree(labelled: list[tuple] = LABELLED_BLOCKS) -> Node:
+    """The tree of a labelled table, refined for links in articles."""
+    table, linked = np.array(labelled, float), np.array(LINKED_BLOCKS, float)
+    both = np.concatenate([table, linked])
+    return refine(grow(table[:, :-1], table[:, -1]), both[:, :-1], both[:, -1])
+
+
 def classify(node: Node, rows: np.ndarray) -> np.ndarray:
     """True for the rows that the tree takes for content."""
     if node.feature < 0:
@@ -175,8 +200,7 @@ def extract(pages: DataFrame, labelled: list[tuple] = LABELLED_BLOCKS) -> DataFr
     have an empty text.  White space within a block becomes one space, blocks
     are joined by a line feed, and character references are decoded.
     """
-    table = np.array(labelled, float)
-    tree = grow(table[:, :-1], table[:, -1])
+    tree = content_tree(labelled)
 
     @F.pandas_udf("string")
     def text_of(pages: pd.Series) -> pd.Series:
