@@ -1,9 +1,9 @@
 """Finding licence notices in documents by conditional compression.
 
-A block that starts at a line with a licence word is compressed alone and with
-each template as raw dictionary; the better a template explains the block, the
-more the size falls.  The templates that save most are then held against the
-block word by word, and the first that differs little enough is the finding.
+A block around each licence word is compressed alone and with each template as
+raw dictionary; the better a template explains the block, the more the size
+falls.  The templates are then held against the block word by word, those that
+save most first, and the first that differs little enough is the finding.
 """
 
 from __future__ import annotations
@@ -43,10 +43,9 @@ TEMPLATES = [
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("by-nc", "4.0")),
     Template("all-rights-reserved", "All rights reserved.", ("rights", "reserved")),
 ]
-#: Lines that may open a notice.
-OPENING = r"(?im)^.*(?:licen[cs]e|copyright|rights reserved|permission is|redistribution and use)"
+#: Licence words: each may stand in a notice.
+OPENING = r"(?i)licen[cs]e|copyright|rights\W+reserved|permission\W+is|redistribution\W+and\W+use"
 WORDS = re.compile(r"\w+(?:[.-]\w+)*")
-CONFIRMED_AT_MOST = 4
 NOTICES = "array<struct<line: int, license: string, reduction: double, missing: array<string>, added: array<string>, text: string>>"
 
 
@@ -61,39 +60,62 @@ class Scanner:
         for t in templates:
             known = zstandard.ZstdCompressionDict(t.text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             packer = zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False)
-            self.templates.append((t, WORDS.findall(t.text.lower()), packer))
+            leads = [m.start() for m in self.opening.finditer(t.text)] or [0, len(t.text)]
+            self.templates.append((t, WORDS.findall(t.text.lower()), leads, packer))
 
-    def _difference(self, words: list[str], block: str) -> tuple[list[str], list[str], int]:
-        """Template words that the block lacks, words that it puts between others, and where the notice ends."""
+    def _difference(self, template: Template, words: list[str], block: str, opening: int) -> tuple[list[str], list[str], int, int] | None:
+        """Template words that the block lacks, words that it puts between others, and where the notice begins and ends.
+
+        None if the notice is not around the licence word at ``opening``.
+        """
         found = list(WORDS.finditer(block.lower()))
         same = [m for m in SequenceMatcher(None, words, [w[0] for w in found], autojunk=False).get_matching_blocks() if m.size]
+        stray = lambda m, gap: gap > m.size and not set(template.marks) & set(words[m.a : m.a + m.size])
+        while len(same) > 1 and stray(same[0], same[1].b - same[0].b - same[0].size):
+            del same[0]
+        while len(same) > 1 and stray(same[-1], same[-1].b - same[-2].b - same[-2].size):
+            del same[-1]
         if not same:
-            return words, [], 0
+            return None
         missing, added, a, b = [], [], 0, same[0].b
         for m in same:
             missing += words[a : m.a]
             added += [w[0] for w in found[b : m.b]]
             a, b = m.a + m.size, m.b + m.size
-        return missing + words[a:], added, found[b - 1].end()
+        first, last = max(0, same[0].b - same[0].a), min(len(found), b + len(words) - a) - 1  # with words changed at its ends
+        if not found[first].start() <= opening < found[last].end():
+            return None
+        return missing + words[a:], added, found[same[0].b].start(), found[b - 1].end()
 
     def scan(self, text: str) -> Iterator[tuple]:
         """(line, license, reduction, missing, added, text) of each notice, in order."""
         done = 0
         for opening in self.opening.finditer(text):
-            if opening.start() < done:
+            at = opening.start()
+            if at < done:
                 continue
             ranked = []
-            for t, words, packer in self.templates:
-                block = text[opening.start() : opening.start() + len(t.text) * 3 // 2]
-                data = block.lower().encode("utf-8", "replace")[: len(t.text)]
-                before = len(self.alone.compress(data))
-                ranked.append(((before - len(packer.compress(data))) / before, t, words, block))
-            ranked.sort(key=lambda r: -r[0])
-            for reduction, t, words, block in ranked[:CONFIRMED_AT_MOST]:
-                missing, added, end = self._difference(words, block)
+            for n, (t, words, leads, packer) in enumerate(self.templates):
+                low = max(done, at - leads[-1] * 3 // 2)
+                block = text[low : at + (len(t.text) - leads[0]) * 3 // 2]
+                lowered = block.lower()
+                if not all(mark in lowered for mark in t.marks):
+                    continue  # no notice lacks one
+                saved = []
+                for lead in leads:  # the licence word may be any of the template's
+                    data = text[max(low, at - lead) : max(low, at - lead) + len(t.text)].lower().encode("utf-8", "replace")[: len(t.text)]
+                    before = len(self.alone.compress(data))
+                    saved.append((before - len(packer.compress(data))) / before)
+                ranked.append((-max(saved), n, low, block))
+            for reduction, n, low, block in sorted(ranked):
+                t, words, *_ = self.templates[n]
+                found = self._difference(t, words, block, at - low)
+                if found is None:
+                    continue
+                missing, added, begin, end = found
                 if len(missing) + len(added) <= self.max_difference * len(words) and not set(t.marks) & set(missing):
-                    done = opening.start() + end
-                    yield text.count("\n", 0, opening.start()) + 1, t.license, reduction, missing, added, block[:end]
+                    done = low + end
+                    yield text.count("\n", 0, low + begin) + 1, t.license, -reduction, missing, added, block[begin:end]
                     break
 
 
