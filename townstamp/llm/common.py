@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +38,34 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def held_out(doc_id: str | Column, folds: int, fold: int) -> Column:
     """True for the rows of one of ``folds`` parts, dealt by the CRC-32 of the id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds == fold, F.lit(False))
+
+
+def digests_in_order(rows: DataFrame, key: str, order: list[str], text: str = "text", between: str = "") -> DataFrame:
+    """The SHA-256 of all texts of each key, joined by ``between`` in ``order``, and its number of characters.
+
+    Texts stream past and are never gathered.  Returns key, sha256 (lower-case hex) and n_chars.
+    """
+
+    def digest(batches):
+        current, sha, size = None, None, 0
+        for batch in batches:
+            for name, value in zip(batch["name"], batch["text"]):
+                if sha is None or name != current:
+                    if sha is not None:
+                        yield pd.DataFrame({"name": [current], "sha256": [sha.hexdigest()], "n_chars": [size]})
+                    current, sha, size = name, hashlib.sha256(), 0
+                elif between:
+                    value = between + value
+                sha.update(value.encode("utf-8", "surrogatepass"))
+                size += len(value)
+        if sha is not None:
+            yield pd.DataFrame({"name": [current], "sha256": [sha.hexdigest()], "n_chars": [size]})
+
+    # an empty name stands for a null key
+    places = [f"order_{i}" for i in range(len(order))]
+    named = rows.select(
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("name"), F.coalesce(text, F.lit("")).alias("text"),
+        *[F.col(c).alias(p) for c, p in zip(order, places)],
+    )
+    found = named.repartition("name").sortWithinPartitions("name", *places).mapInPandas(digest, "name string, sha256 string, n_chars long")
+    return found.select(F.nullif("name", F.lit("")).cast(rows.schema[key].dataType).alias(key), "sha256", "n_chars")
