@@ -49,15 +49,17 @@ def digests_in_order(rows: DataFrame, key: str, order: list[str], text: str = "t
     def digest(batches):
         current, sha, size = None, None, 0
         for batch in batches:
+            done = []
             for name, value in zip(batch["name"], batch["text"]):
                 if sha is None or name != current:
                     if sha is not None:
-                        yield pd.DataFrame({"name": [current], "sha256": [sha.hexdigest()], "n_chars": [size]})
+                        done.append((current, sha.hexdigest(), size))
                     current, sha, size = name, hashlib.sha256(), 0
                 elif between:
                     value = between + value
                 sha.update(value.encode("utf-8", "surrogatepass"))
                 size += len(value)
+            yield pd.DataFrame(done, columns=["name", "sha256", "n_chars"])
         if sha is not None:
             yield pd.DataFrame({"name": [current], "sha256": [sha.hexdigest()], "n_chars": [size]})
 
