@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townstamp.sources.tables import DECISIONS_SCHEMA, LOOKUP_SCHEMA
+from townstamp.sources import tables as T
+from townstamp.sources.tables import DECISIONS_SCHEMA, LISTING_COLUMNS, LISTINGS_SCHEMA, LOOKUP_SCHEMA
 
 
 def lookup(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -39,3 +40,32 @@ def decisions(spark: SparkSession, rows: list[dict]) -> DataFrame:
             )
         )
     return spark.createDataFrame(out, DECISIONS_SCHEMA)
+
+
+def listings(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Listing versions; what a row leaves out is that of a live, in-scope listing in the county REED of QA."""
+    import datetime as dt
+
+    usual = {
+        "stateorprovince": "QA", "countyfipscode": "76001", "postalcity": "LODE", "propertytype": "Residential", "standardstatus": "Active",
+        "listingsourcebusinesspartner": "HUB", "serviceareayn": True, "modified_at": dt.datetime(2026, 1, 10),
+    }
+    full = []
+    for i, row in enumerate(rows):
+        row = {"listing_id": i, **usual, **row}
+        row.setdefault("ingested_at", row["modified_at"])
+        full.append(tuple(row.get(c) for c in LISTING_COLUMNS))
+    return spark.createDataFrame(full, LISTINGS_SCHEMA)
+
+
+def inputs(spark: SparkSession, folder: str, **given: DataFrame) -> T.Inputs:
+    """All input tables written under ``folder``: those given, and empty ones."""
+    schemas = {
+        "listings": LISTINGS_SCHEMA, "place_lookup": T.SEED_LOOKUP_SCHEMA, "official_places": T.OFFICIAL_SCHEMA,
+        "census_places": T.CENSUS_SCHEMA, "county_adjacency": T.ADJACENCY_SCHEMA, "curation_decisions": DECISIONS_SCHEMA,
+        "published_lookups": T.PUBLISHED_SCHEMA,
+    }
+    for name, schema in schemas.items():
+        table = given.get(name)
+        (spark.createDataFrame([], schema) if table is None else table).write.parquet(f"{folder}/{name}.parquet")
+    return T.Inputs.from_dir(folder)

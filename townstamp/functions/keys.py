@@ -96,10 +96,10 @@ def minted_number(code: Column | str) -> Column:
     return F.when(c.rlike("^L[0-9]{4}$"), F.substring(c, 2, 4).cast("int"))
 
 
-def minted_code(number: Column) -> Column:
-    """``L`` + number padded to four digits; fails the job past 9999."""
+def minted_code(number: Column, last: int = 9999) -> Column:
+    """``L`` + number padded to four digits; fails the job past ``last``."""
     return F.when(
-        number > 9999, F.raise_error(F.lit("minted code sequence exceeds L9999"))
+        number > last, F.raise_error(F.lit(f"minted code sequence exceeds L{last}"))
     ).otherwise(F.concat(F.lit("L"), F.lpad(number.cast("string"), 4, "0")))
 
 

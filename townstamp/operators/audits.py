@@ -42,9 +42,16 @@ def audit_wrong_merges(lookup: DataFrame) -> DataFrame:
     )
 
 
-def audit_minted_collisions(lookup: DataFrame, decisions: DataFrame) -> DataFrame:
-    """L codes over two or more (state, name) pairs, bar protected groups."""
+def audit_minted_collisions(lookup: DataFrame, decisions: DataFrame, renumbering: DataFrame | None = None) -> DataFrame:
+    """L codes over two or more (state, name) pairs, bar protected groups.
+
+    Decisions name a protected group by the code it had before renumbering.
+    ``renumbering`` (old_citycode, new_citycode) says which one it has now;
+    without it the lookup's codes are those of the decisions.
+    """
     protected = decisions_of(decisions, "keep_group").select("citycode").distinct()
+    if renumbering is not None:
+        protected = protected.join(renumbering, F.col("citycode") == F.col("old_citycode")).select(F.col("new_citycode").alias("citycode"))
     return (
         lookup.where(F.col("citycode").startswith("L"))
         .groupBy("citycode")

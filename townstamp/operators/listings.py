@@ -17,22 +17,34 @@ from townstamp.functions.keys import K1_SQL, K2_SQL, K3_SQL, K4_SQL, clean_key,
 from townstamp.sources.tables import LISTING_COLUMNS
 
 
-def current_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Latest version of each listing: greatest ``modified_at``, then ``ingested_at``.
-
-    A single aggregate keyed on ``listing_id`` keeps the maximum of a struct
-    led by the two timestamps, so the result does not depend on arrival order
-    or batch boundaries, late rows never replace newer ones, and exact repeats
-    collapse.  Rows tied on both timestamps are decided by the remaining
-    values, so every job picks the same version; ``columns`` should therefore
-    only be narrowed where that choice does not matter.
+VALUE_COLUMNS = [c for c in LISTING_COLUMNS if c not in ("listing_id", "modified_at", "ingested_at")]
+
+
+def version_order() -> list[Column]:
+    """What makes one version of a listing later than another, greatest last.
+
+    A hash of the other columns settles ties of both timestamps, so that every
+    job keeps the same version, whichever columns it carries.
     """
-    cols = columns or LISTING_COLUMNS
-    rest = [c for c in cols if c not in ("listing_id", "modified_at", "ingested_at")]
-    latest = F.max(F.struct("modified_at", "ingested_at", *rest)).alias("v")
-    out = listings.groupBy("listing_id").agg(latest)
-    keep = ["modified_at", "ingested_at", *rest]
-    return out.select("listing_id", *[F.col(f"v.{c}").alias(c) for c in keep])
+    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in VALUE_COLUMNS])
+    return [F.col("modified_at"), F.col("ingested_at"), F.md5(text).alias("tie")]
+
+
+def latest_versions(listings: DataFrame, by: list[Column | str], columns: list[str]) -> DataFrame:
+    """The latest version for each value of ``by``, with the ``columns`` asked for; exact repeats count once.
+
+    One aggregate keeps the greatest struct, led by the version order, so the
+    result depends neither on arrival order nor on batches, and tasks combine
+    the versions they hold before the shuffle.
+    """
+    keys = listings.select(*by).columns
+    latest = listings.groupBy(*by).agg(F.max(F.struct(*version_order(), *[F.col(c).alias(f"of_{c}") for c in columns])).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.of_{c}").alias(c) for c in columns])
+
+
+def current_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of each listing: greatest ``modified_at``, then ``ingested_at``; all or some of its columns."""
+    return latest_versions(listings, ["listing_id"], [c for c in columns or LISTING_COLUMNS if c != "listing_id"])
 
 
 @dataclass(frozen=True)
@@ -72,11 +84,27 @@ def in_scope(scope: Scope = DEFAULT_SCOPE) -> Column:
     )
 
 
+#: What the scope and the key of a listing are made of.
+COMBO_COLUMNS = ["stateorprovince", *SCOPE_COLUMNS]
+
+
 def scope_listings(current: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Current listings that count for place resolution, columns unchanged."""
     return current.where(in_scope(scope))
 
 
+def months_since(first: str, ts: Column | str) -> Column:
+    """Calendar months in UTC from the month of the date ``first`` (YYYY-MM-DD) to that of ``ts``."""
+    day = utc_date(ts)
+    return ((F.year(day) - int(first[:4])) * 12 + F.month(day) - int(first[5:7])).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def observed_combos(scoped: DataFrame) -> DataFrame:
     """In-scope listings per (state, county code, clean name)."""
     return scoped.groupBy(
@@ -108,11 +136,11 @@ def feed_quality_report(listings: DataFrame, late_after_hours: int = 24) -> Data
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------
-_ORDER_ALL = ", ".join(f"{c} DESC NULLS LAST" for c in LISTING_COLUMNS[1:])
+_TIE = "md5(concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '~')" for c in VALUE_COLUMNS) + "))"
 
 CURRENT_LISTINGS_SQL = f"""
 SELECT {", ".join(LISTING_COLUMNS)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY {_ORDER_ALL}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY modified_at DESC, ingested_at DESC, {_TIE} DESC) AS rn
   FROM listings
 ) WHERE rn = 1
 """

@@ -77,3 +77,39 @@ def compound_name_candidates(combos: DataFrame, lookup: DataFrame, official: Dat
     return pairs.join(combos.select(*KEY, "listings"), KEY, "left").select(
         *KEY, "first_cityname", "first_citycode", "second_cityname", "second_citycode", F.coalesce("listings", F.lit(0)).alias("listings")
     ).distinct()
+
+
+def name_codes(lookup: DataFrame, *by: str) -> DataFrame:
+    """The code of every name, null where its rows hold none or several, within each value of the columns ``by``."""
+    one = F.when(F.count_distinct("citycode") == 1, F.min("citycode"))
+    return lookup.groupBy(*by, *KEY).agg(one.alias("citycode"))
+
+
+def changed_codes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Names whose code differs between two lookups: KEY, old_citycode, new_citycode; null for no or no single code."""
+    before, after = name_codes(old), name_codes(new)
+    return (
+        before.withColumnRenamed("citycode", "old_citycode").join(after.withColumnRenamed("citycode", "new_citycode"), KEY, "full_outer")
+        .where(~F.col("old_citycode").eqNullSafe(F.col("new_citycode")))
+    )
+
+
+def translate_place_codes(published: DataFrame, combos: DataFrame) -> DataFrame:
+    """What the codes of earlier versions became in the latest, with the names and listings that went each way.
+
+    A name's code is the only one of its rows.  Where a code's names went to
+    several codes, ``successor`` marks the one with most listings, then most
+    names, then the least code.
+    """
+    codes = name_codes(published, "version").where(F.col("citycode").isNotNull())
+    newest = published.agg(F.max("version")).first()[0]
+    latest = codes.where(F.col("version") == F.lit(newest)).select(*KEY, F.col("citycode").alias("new_citycode"))
+    earlier = codes.where(F.col("version") < F.lit(newest)).withColumnRenamed("citycode", "old_citycode")
+    moves = (
+        earlier.join(latest, KEY, "left").join(combos.select(*KEY, "listings"), KEY, "left")
+        .groupBy("version", "stateabbr", "old_citycode", "new_citycode")
+        .agg(F.count(F.lit(1)).alias("names"), F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"))
+    )
+    known = F.col("new_citycode").isNotNull()
+    best = Window.partitionBy("version", "stateabbr", "old_citycode").orderBy(F.desc(known), F.desc("listings"), F.desc("names"), "new_citycode")
+    return moves.withColumn("successor", known & (F.row_number().over(best) == 1))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
 from townstamp.operators.curation import neighbour_pairs
+from townstamp.operators.listings import utc_date
 from townstamp.operators.sequence import top_k_per_group
 from townstamp.operators.matching import (
     FIND_GAPS_SQL,
@@ -31,12 +32,6 @@ def _share(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
-
-
 def stamp_combos(combos: DataFrame, keys: DataFrame) -> DataFrame:
     """Stamp observed combinations instead of listings.
 
@@ -278,6 +273,54 @@ def coverage_by_partner(stamped: DataFrame) -> DataFrame:
     ).withColumn("share", _share(F.col("resolved"), F.col("total")))
 
 
+def ambiguous_names(lookup: DataFrame, candidates: DataFrame, combos: DataFrame) -> DataFrame:
+    """Names without a code for which a rule found several, with each of these codes and the name's listings.
+
+    ``candidates``: (KEY, match_rule, citycode), distinct, of all rules.
+    """
+    uncoded = lookup.where(F.col("citycode").isNull()).select(*KEY).distinct()
+    torn = candidates.groupBy(*KEY, "match_rule").agg(F.collect_set("citycode").alias("codes")).where(F.size("codes") > 1)
+    return torn.join(uncoded, KEY, "left_semi").join(combos.select(*KEY, "listings"), KEY, "left").select(
+        *KEY, "match_rule", F.explode("codes").alias("citycode"), F.size("codes").cast("long").alias("candidates"),
+        F.coalesce("listings", F.lit(0)).alias("listings"),
+    )
+
+
+def county_states(adjacency: DataFrame) -> DataFrame:
+    """The state of each county that the adjacency table lists under one state only: (countyfipscode, stateabbr)."""
+    state = F.regexp_extract("countyname", "([A-Z]{2})$", 1)
+    return (
+        adjacency.groupBy("countyfipscode").agg(F.count_distinct(state).alias("n"), F.min(state).alias("stateabbr"))
+        .where("n = 1 AND stateabbr != ''").drop("n")
+    )
+
+
+def full_county_code(code: Column | str) -> Column:
+    """A county code with the leading zero that some feeds lose."""
+    code = F.col(code) if isinstance(code, str) else code
+    return F.when(code.rlike(r"^[0-9]{4}\z"), F.concat(F.lit("0"), code)).otherwise(code)
+
+
+def misplaced_listings(unresolved: DataFrame, keys: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Listings that get a code once their state or the leading zero of their county code is put right.
+
+    ``unresolved``: in-scope listings without a code; ``keys``: the stamping
+    table.  The state is that of the county.
+    """
+    true_county = full_county_code("countyfipscode").alias("true_countyfipscode")
+    given = F.struct("stateorprovince", "countyfipscode").alias("given")
+    states = county_states(adjacency).select(F.col("countyfipscode").alias("true_countyfipscode"), F.col("stateabbr").alias("true_stateabbr"))
+    rows = unresolved.select("listing_id", "listingsourcebusinesspartner", "postalcity", given, true_county).join(states, "true_countyfipscode")
+    put_right = F.struct("true_stateabbr", "true_countyfipscode")
+    rows = rows.where(~put_right.eqNullSafe(F.col("given"))).withColumns(
+        {"stateorprovince": F.col("true_stateabbr"), "countyfipscode": F.col("true_countyfipscode")}
+    )
+    return stamp(rows, keys).where(F.col("citycode").isNotNull()).select(
+        "listing_id", "listingsourcebusinesspartner", "given.stateorprovince", "given.countyfipscode", "postalcity",
+        "true_stateabbr", "true_countyfipscode", "citycode",
+    )
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------
 
 GAP_WORKLIST_SQL = f"""

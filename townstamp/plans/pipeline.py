@@ -101,6 +101,10 @@ class Pipeline:
     def adjacency(self) -> DataFrame:
         return tables.read_adjacency(self.spark, self.inputs)
 
+    @cached_property
+    def published(self) -> DataFrame:
+        return tables.read_published(self.spark, self.inputs)
+
     @cached_property
     def census(self) -> DataFrame:
         return self.stage("census", lambda: tables.read_census(self.spark, self.inputs))
@@ -134,7 +138,11 @@ class Pipeline:
     @cached_property
     def combos(self) -> DataFrame:
         """In-scope listings per observed combination (the one listing-sized aggregate)."""
-        return self.stage("observed_combos", lambda: listings.observed_combos(self.scoped))
+        def build() -> DataFrame:
+            narrow = self.current if self.keep_current else listings.current_listings(self.raw_listings, listings.COMBO_COLUMNS)
+            return listings.observed_combos(listings.scope_listings(narrow, self.scope))
+
+        return self.stage("observed_combos", build)
 
     # -- rebuild -----------------------------------------------------------------
     def _cascade_step(self, name: str, lookup: DataFrame) -> DataFrame:
@@ -160,10 +168,13 @@ class Pipeline:
         Each stage is written once under the run folder; ``stop_after`` ends the
         run after that many stages (a later run on the same folder resumes there).
         """
-        out = [("load_place_lookup", self.seed_lookup)]
-        lookup = self.seed_lookup
+        return [("load_place_lookup", self.seed_lookup), *self.resolve(self.seed_lookup, "cascade", stop_after)]
+
+    def resolve(self, lookup: DataFrame, job: str, stop_after: int | None = None) -> list[tuple[str, DataFrame]]:
+        """(stage, lookup after it) for the cascade stages run on ``lookup``, written under names that begin with ``job``."""
+        out = []
         for i, name in enumerate(CASCADE[:stop_after], start=1):
-            lookup = self.stage(f"cascade_{i:02d}_{name}", lambda n=name, lk=lookup: self._cascade_step(n, lk))
+            lookup = self.stage(f"{job}_{i:02d}_{name}", lambda n=name, lk=lookup: self._cascade_step(n, lk))
             out.append((name, lookup))
         return out
 
@@ -207,18 +218,22 @@ class Pipeline:
         renumbered, _ = curation.renumber_minted(self.pre_renumber, self.decisions)
         return self.stage("curate_place_lookup", lambda: curation.uppercase_labels(renumbered))
 
+    @cached_property
+    def renumbering(self) -> DataFrame:
+        """Old and new L code of every place that the curated lookup renumbers."""
+        return self.stage("curate_renumbering", lambda: curation.renumber_minted(self.pre_renumber, self.decisions)[1])
+
     def curate(self) -> tuple[int, DataFrame]:
-        """The curation job: curated lookup, its four audits saved, published as a new snapshot."""
-        lk = self.curated
-        self.stage("curate_audits", lambda: self.audit_report(lk))
-        return self.publish(lk)
+        """The curation job: curated lookup, published as a new snapshot with its four audits and the old codes."""
+        audits_of = self.stage("curate_audits", lambda: self.audit_report(self.curated, self.renumbering))
+        return publish_snapshot(self.curated, self.path("lookup_snapshots"), {"audits": audits_of, "renumbering": self.renumbering})
 
-    def audit_report(self, lookup: DataFrame) -> DataFrame:
+    def audit_report(self, lookup: DataFrame, renumbering: DataFrame | None = None) -> DataFrame:
         """The four publishing audits as one table: (audit, offending row as JSON)."""
         found = [
             ("audit_duplicate_keys", audits.audit_duplicate_keys(lookup)),
             ("audit_wrong_merges", audits.audit_wrong_merges(lookup)),
-            ("audit_minted_collisions", audits.audit_minted_collisions(lookup, self.decisions)),
+            ("audit_minted_collisions", audits.audit_minted_collisions(lookup, self.decisions, renumbering)),
             ("audit_township_splits", audits.audit_township_splits(lookup, self.parsed_census)),
         ]
         parts = [df.select(F.lit(name).alias("audit"), F.to_json(F.struct(*df.columns)).alias("row")) for name, df in found]
@@ -227,10 +242,6 @@ class Pipeline:
             out = out.unionByName(part)
         return out
 
-    def publish(self, lookup: DataFrame | None = None) -> tuple[int, DataFrame]:
-        """Publish the curated lookup as the next snapshot under this run."""
-        return publish_snapshot(self.curated if lookup is None else lookup, self.path("lookup_snapshots"))
-
     # -- stamping ----------------------------------------------------------------
     def keys(self, lookup: DataFrame, name: str) -> DataFrame:
         """Size-checked stamping table of a lookup.
@@ -265,6 +276,18 @@ class Pipeline:
         out.write.mode("overwrite").partitionBy("stateorprovince").parquet(target)
         return self.spark.read.parquet(target).select(*STAMP_COLUMNS)
 
+    def candidate_codes(self) -> DataFrame:
+        """What each fill stage of the cascade found for the uncoded names it received: (KEY, match_rule, citycode)."""
+        received = zip(CASCADE, [lookup for _, lookup in self.cascade_stages])
+        parts = [
+            matching.candidate_codes(lookup, self.official, rule).withColumn("match_rule", F.lit(rule))
+            for rule, lookup in received if not rule.startswith("add_")
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def coverage_by_rule(self) -> DataFrame:
         """Cumulative coverage after each stage of the rebuild (seed, cascade, minting)."""
         stages = [*self.cascade_stages, ("mint_codes", self.rebuilt)]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key, fold_key, loose_key, variant_key
-from townstamp.operators import approx, audits, census, curation, graph, listings, matching, published, reports
+from townstamp.operators import approx, audits, census, curation, graph, history, listings, matching, published, reports
+from townstamp.plans import next_version
 from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline
 from townstamp.sources import snapshots, tables
 from townstamp.sources.workspace import materialize
@@ -258,7 +259,7 @@ def audit_wrong_merges(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_minted_collisions(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
-    return audits.audit_minted_collisions(p.rebuilt, p.decisions)
+    return audits.audit_minted_collisions(p.curated, p.decisions, p.renumbering)
 
 
 def audit_township_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,16 +513,44 @@ def coverage_by_partner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- published versions -----------------------------------------------------------
-def _published(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/published_lookups.parquet")
-
-
 def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of in-scope listings per state under each published lookup version."""
-    return published.coverage_trend(pipeline(spark, folder).combos, _published(spark, folder))
+    p = pipeline(spark, folder)
+    return published.coverage_trend(p.combos, p.published)
 
 
 def compound_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Unresolved names that are two official places written as one."""
     p = pipeline(spark, folder)
-    return published.compound_name_candidates(p.combos, published.latest_version(_published(spark, folder)), p.official)
+    return published.compound_name_candidates(p.combos, published.latest_version(p.published), p.official)
+
+
+def publish_next_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The next lookup version, built on the latest published one."""
+    p = pipeline(spark, folder)
+    return next_version.publish_next_version(p, p.path("published_versions"))[1]
+
+
+def translate_place_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every place code of earlier published versions."""
+    p = pipeline(spark, folder)
+    return published.translate_place_codes(p.published, p.combos)
+
+
+def ambiguous_uncoded_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that stayed uncoded because a rule found several codes for them."""
+    p = pipeline(spark, folder)
+    return reports.ambiguous_names(p.rebuilt, p.candidate_codes(), p.combos)
+
+
+def misplaced_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved listings that get a code once their state or county code is put right."""
+    p = pipeline(spark, folder, keep_current=True)
+    unresolved = p.stamped_in_scope.where(F.col("citycode").isNull()).drop("citynamenorm", "citycode")
+    return reports.misplaced_listings(unresolved, p.curated_keys, p.adjacency)
+
+
+def place_inventory_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Active listings per place at the end of every month."""
+    p = pipeline(spark, folder)
+    return history.place_inventory_history(p.raw_listings, p.curated_keys, p.scope)

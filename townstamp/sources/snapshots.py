@@ -35,19 +35,31 @@ def list_versions(spark: SparkSession, home: str, finished: bool = True) -> list
     return sorted(out)
 
 
-def publish_snapshot(lookup: DataFrame, home: str) -> tuple[int, DataFrame]:
+def publish_snapshot(
+    lookup: DataFrame, home: str, beside: dict[str, DataFrame] | None = None, above: int = 0
+) -> tuple[int, DataFrame]:
     """Write ``lookup`` as the next snapshot version and return it read back.
 
-    A version whose writing was interrupted keeps its number and is never read.
+    The version gets a number greater than ``above`` and all begun before.  One
+    whose writing was interrupted keeps its number and is never read.  Tables
+    ``beside`` the lookup, by name, are written first, so a readable version has
+    them all (see :func:`read_beside`).
     """
     spark = lookup.sparkSession
-    versions = list_versions(spark, home, finished=False)
-    version = (versions[-1] + 1) if versions else 1
-    path = f"{home.rstrip('/')}/version={version}"
-    lookup.select(*LOOKUP_COLUMNS).write.mode("errorifexists").parquet(path)
+    home, beside = home.rstrip("/"), beside or {}
+    folders = [home, *[f"{home}/{name}" for name in beside]]
+    version = 1 + max(above, *[n for folder in folders for n in [0, *list_versions(spark, folder, finished=False)]])
+    for name, table in beside.items():
+        table.write.mode("errorifexists").parquet(f"{home}/{name}/version={version}")
+    lookup.select(*LOOKUP_COLUMNS).write.mode("errorifexists").parquet(f"{home}/version={version}")
     return version, read_snapshot(spark, home, version)
 
 
+def read_beside(spark: SparkSession, home: str, name: str, version: int) -> DataFrame:
+    """The table ``name`` that was published with a snapshot version."""
+    return spark.read.parquet(f"{home.rstrip('/')}/{name}/version={version}")
+
+
 def read_snapshot(spark: SparkSession, home: str, version: int | None = None) -> DataFrame:
     """Restore one snapshot (the latest by default) without replaying any stage."""
     if version is None:

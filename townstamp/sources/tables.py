@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the six input tables.
+"""Declared schemas and readers for the seven input tables.
 
 Identifiers (county codes, place codes, zip codes) are text so leading zeros
 survive; nothing is ever type-inferred.  Parquet is the default format; a path
@@ -91,6 +91,11 @@ LOOKUP_SCHEMA = T.StructType(
 )
 LOOKUP_COLUMNS = [f.name for f in LOOKUP_SCHEMA.fields]
 
+# Every version published so far, one row per lookup row and version.
+PUBLISHED_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType()), T.StructField("published_at", T.TimestampType()), *LOOKUP_SCHEMA.fields]
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one table with a declared schema (Parquet, or CSV by extension)."""
@@ -108,7 +113,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 @dataclass(frozen=True)
 class Inputs:
-    """Locations of the six input tables."""
+    """Locations of the seven input tables."""
 
     listings: str
     place_lookup: str
@@ -116,6 +121,7 @@ class Inputs:
     census_places: str
     county_adjacency: str
     curation_decisions: str
+    published_lookups: str
 
     @classmethod
     def from_dir(cls, folder: str, suffix: str = ".parquet") -> "Inputs":
@@ -127,6 +133,7 @@ class Inputs:
             "census_places",
             "county_adjacency",
             "curation_decisions",
+            "published_lookups",
         )
         return cls(*(f"{folder}/{n}{suffix}" for n in names))
 
@@ -153,3 +160,7 @@ def read_adjacency(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def read_decisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return read_table(spark, inputs.curation_decisions, DECISIONS_SCHEMA)
+
+
+def read_published(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_table(spark, inputs.published_lookups, PUBLISHED_SCHEMA)

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key
-from townstamp.operators.listings import DEFAULT_SCOPE, Scope, current_listings, in_scope
+from townstamp.operators.listings import DEFAULT_SCOPE, Scope, current_listings, in_scope, utc_date
 from townstamp.operators.matching import stamp
-from townstamp.operators.reports import utc_date
 from townstamp.sources.tables import LISTING_COLUMNS, LISTINGS_SCHEMA
 
 
