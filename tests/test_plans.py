@@ -41,7 +41,10 @@ def test_scope_filter_reaches_the_scan(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_place_filter_prunes_to_one_state(spark, sf0001):
-    plan = _plan(q.filter_by_place(spark, sf0001))
+def test_place_filter_prunes_to_one_state(spark, sf0001, tmp_folder):
+    q.pipeline(spark, sf0001, keep_current=True).write_serving(f"{tmp_folder}/serving")
+    served = q.filter_by_place(spark, sf0001, serving=f"{tmp_folder}/serving")
+    assert sorted(served.collect()) == sorted(q.filter_by_place(spark, sf0001).collect()) != []
+    plan = _plan(served)
     assert "PartitionFilters: [isnotnull(stateorprovince" in plan
     assert "PushedFilters: [IsNotNull(citycode), EqualTo(citycode," in plan

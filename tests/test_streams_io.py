@@ -97,6 +97,20 @@ def test_current_table_merge_is_order_free_and_idempotent(spark, sf0001, tmp_fol
     assert Counter(rows_of(t1.read())) == want
 
 
+def test_a_small_batch_rewrites_only_its_parts(spark, sf0001, tmp_folder):
+    raw = spark.read.schema(LISTINGS_SCHEMA).parquet(f"{sf0001}/listings.parquet")
+    table = CurrentTable(spark, os.path.join(tmp_folder, "table"), parts=8)
+    table.merge(raw, 1)
+    before, rows = table.files(), Counter(rows_of(table.read()))
+    some = raw.where(F.col("listing_id") == raw.first()["listing_id"]).withColumn("modified_at", F.lit(dt.datetime(2030, 1, 1)))
+    table.merge(some, 2)
+    after = table.files()
+    assert len(before) == 8 and sum(before[part] != after[part] for part in before) == 1
+    assert sum((Counter(rows_of(table.read())) - rows).values()) == 1
+    table.merge(raw.limit(0), 2)  # a replayed batch is not merged again
+    assert table.files() == after
+
+
 def test_snapshot_round_trip_keeps_text_exactly(spark, tmp_folder):
     # made-up lookup rows with awkward text
     rows = [
@@ -163,13 +177,13 @@ def test_snapshot_diff_compares_multisets_with_nulls(spark):
 def test_restamp_merge_equals_fresh_stamping(spark, sf0001, tmp_folder):
     from townstamp.operators import matching, reports
     from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline
-    from townstamp.sources.serving import merge_restamped
+    from townstamp.sources.serving import merge_restamped, write_serving
     from townstamp.sources.tables import Inputs
 
     p = Pipeline(spark, Inputs.from_dir(sf0001), run_dir=os.path.join(tmp_folder, "run"))
     serving = os.path.join(tmp_folder, "serving")
     old_keys = p.keys(p.seed_lookup, "seed")
-    matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS).write.partitionBy("stateorprovince").parquet(serving)
+    write_serving(matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS), serving)
     before = _parquet_files(serving)
     changed = reports.restamp_changes(p.current, old_keys, p.curated_keys)
     changed = p.stage("changes", lambda: changed)
@@ -185,4 +199,7 @@ def test_restamp_merge_equals_fresh_stamping(spark, sf0001, tmp_folder):
 
     now = _parquet_files(serving)
     assert {f for f in before if not touched(f)} == {f for f in now if not touched(f)}
-    assert {f for f in before if touched(f)}.isdisjoint(now)
+    one = changed.limit(1).withColumn("new_citycode", F.lit("0000"))
+    merge_restamped(spark, serving, one)  # one changed key touches one part of its state
+    assert len({os.path.dirname(f) for f in now - _parquet_files(serving)}) == 1
+    assert spark.read.parquet(serving).where("citycode = '0000'").count() == 1

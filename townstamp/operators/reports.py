@@ -67,6 +67,32 @@ def coverage(stamped: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_step(combos: DataFrame, steps: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Coverage under each of several lookups, given in order with their names, and how many rows each codes.
+
+    The keys of all lookups are one table with a step column, so the
+    combinations are joined once.
+    """
+    each = [
+        lookup.select(F.lit(i).alias("step"), *KEY, "citycode") for i, (_, lookup) in enumerate(steps, start=1)
+    ]
+    rows = each[0]
+    for part in each[1:]:
+        rows = rows.unionByName(part)
+    keys = rows.groupBy("step", *KEY).agg(F.count_distinct("citycode").alias("codes"), F.count("citycode").alias("coded"))
+    one_code = (F.col("codes") == 1) & (F.col("citynamenorm") != "")
+    counts = keys.join(combos.select(*KEY, "listings"), KEY, "left").groupBy("step").agg(
+        _sum(F.when(one_code, F.col("listings"))).alias("resolved"), F.sum("coded").alias("rows_coded")
+    )
+    names = combos.sparkSession.createDataFrame([(i, rule) for i, (rule, _) in enumerate(steps, start=1)], "step int, rule string")
+    total = combos.agg(_sum(F.col("listings")).alias("total")).first()["total"]
+    resolved = F.coalesce("resolved", F.lit(0)).cast("long")
+    return names.join(counts, "step", "left").select(
+        "step", "rule", F.lit(total).cast("long").alias("total"), resolved.alias("resolved"),
+        _share(resolved, F.lit(total)).alias("share"), F.coalesce("rows_coded", F.lit(0)).cast("long").alias("rows_coded"),
+    )
+
+
 def coverage_by_state(stamped: DataFrame) -> DataFrame:
     """Coverage per state value (a null state is its own row)."""
     resolved = F.when(F.col("citycode").isNotNull(), F.col("listings"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from townstamp.operators import audits, curation, listings, matching, reports
 from townstamp.operators.census import parse_municipalities
 from townstamp.sources import tables
+from townstamp.sources.serving import write_serving
 from townstamp.sources.snapshots import publish_snapshot
 from townstamp.sources.workspace import bind_run, materialize, new_run_dir, sized_broadcast
 
@@ -56,6 +57,10 @@ STAMP_COLUMNS = [
 ]
 
 
+def read_serving(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*STAMP_COLUMNS)
+
+
 class Pipeline:
     """One run of the place-resolution flows over one set of inputs."""
 
@@ -270,11 +275,10 @@ class Pipeline:
         return reports.stamp_combos(self.combos, self.curated_keys)
 
     def write_serving(self, path: str | None = None) -> DataFrame:
-        """Write the serving table laid out by state and return it read back."""
+        """Write the serving table, laid out by state and place name, and return it read back."""
         target = path or self.path("serving")
-        out = self.stamped.select(*STAMP_COLUMNS)
-        out.write.mode("overwrite").partitionBy("stateorprovince").parquet(target)
-        return self.spark.read.parquet(target).select(*STAMP_COLUMNS)
+        write_serving(self.stamped.select(*STAMP_COLUMNS), target)
+        return read_serving(self.spark, target)
 
     def candidate_codes(self) -> DataFrame:
         """What each fill stage of the cascade found for the uncoded names it received: (KEY, match_rule, citycode)."""
@@ -291,18 +295,4 @@ class Pipeline:
     def coverage_by_rule(self) -> DataFrame:
         """Cumulative coverage after each stage of the rebuild (seed, cascade, minting)."""
         stages = [*self.cascade_stages, ("mint_codes", self.rebuilt)]
-        rows = []
-        for step, (rule, lookup) in enumerate(stages, start=1):
-            keys = self.keys(lookup, f"step_{step:02d}")
-            cov = reports.coverage(reports.stamp_combos(self.combos, keys))
-            coded = lookup.agg(F.count("citycode")).first()[0]
-            rows.append(
-                cov.select(
-                    F.lit(step).cast("int").alias("step"), F.lit(rule).alias("rule"),
-                    "total", "resolved", "share", F.lit(coded).cast("long").alias("rows_coded"),
-                )
-            )
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+        return reports.coverage_by_step(self.combos, [(rule, lookup) for rule, lookup in stages])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from townstamp.functions.keys import clean_key, fold_key, loose_key, variant_key
 from townstamp.operators import approx, audits, census, curation, graph, history, listings, matching, published, reports
 from townstamp.plans import next_version
-from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline
+from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline, read_serving
 from townstamp.sources import snapshots, tables
 from townstamp.sources.workspace import materialize
 
@@ -324,17 +324,24 @@ def place_monthly_listings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.place_monthly_listings(pipeline(spark, folder, keep_current=True).stamped_in_scope)
 
 
-def filter_by_place(spark: SparkSession, folder: str, state: str | None = None, code: str | None = None) -> DataFrame:
-    """Listings behind one place, read from the serving table; by default the place with the most listings.
+def filter_by_place(
+    spark: SparkSession, folder: str, state: str | None = None, code: str | None = None, serving: str | None = None
+) -> DataFrame:
+    """Listings behind one place; by default the place with the most listings.
 
-    The serving table is partitioned by state, so the filter reads one state's files only.
+    With the path of a serving table only the files of the place's state are
+    read.  Without one the listings are joined to the place's own keys.
     """
-    p = pipeline(spark, folder, keep_current=True)
+    p = pipeline(spark, folder)
     if state is None or code is None:
         best = reports.busiest_place(reports.listings_per_place(p.stamped_combos))
         state, code = best if best else ("", "")
-    serving = p.write_serving()
-    return reports.filter_by_place(serving, state, code).select(
+    if serving:
+        rows = read_serving(spark, serving)
+    else:
+        keys = p.curated_keys.where((F.col("stateabbr") == state) & (F.col("citycode") == code))
+        rows = matching.stamp(listings.current_listings(p.raw_listings, ["stateorprovince", "countyfipscode", "postalcity"]), keys)
+    return reports.filter_by_place(rows, state, code).select(
         "listing_id", "stateorprovince", "countyfipscode", "postalcity", "citynamenorm", "citycode"
     )
 
@@ -392,14 +399,12 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def restamp_changed_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listings whose code changes from the seed to the curated lookup, merged into serving."""
-    from townstamp.sources.serving import merge_restamped
+    from townstamp.sources.serving import merge_restamped, write_serving
 
     p = pipeline(spark, folder, keep_current=True)
     old_keys = p.keys(p.seed_lookup, "seed")
     serving = p.path("serving")
-    matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS).write.mode("overwrite").partitionBy(
-        "stateorprovince"
-    ).parquet(serving)
+    write_serving(matching.stamp(p.current, old_keys).select(*STAMP_COLUMNS), serving)
     changed = p.stage("restamp_changes", lambda: reports.restamp_changes(p.current, old_keys, p.curated_keys))
     merge_restamped(spark, serving, changed)
     return changed

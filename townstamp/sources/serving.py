@@ -1,37 +1,50 @@
-"""The serving table: stamped current listings laid out by state.
+"""The serving table: stamped current listings laid out by state, then by place name.
 
-Dashboards filter it by (state, code), so partitioning by state lets a
-query read one state's files only.  A restamp after a lookup change rewrites
-only the state partitions that hold changed listings; every other file is
-left as it was.
+Dashboards filter it by (state, code), so they read the files of one state
+only, and within a file the sorted codes let the reader skip most row groups.
+Each state is dealt to parts by a hash of county and clean name.  A lookup
+change concerns such keys, so a restamp rewrites the parts that hold a changed
+key and leaves every other file as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.sources.workspace import materialize, new_run_dir
 
+LAYOUT = ["stateorprovince", "part"]
 
-def merge_restamped(spark: SparkSession, serving: str, changed: DataFrame) -> None:
-    """Apply ``changed`` (listing_id, stateorprovince, new_citycode) to the serving table.
 
-    Only the partitions of states with changed listings are read, staged (they
-    are read and rewritten) and replaced by dynamic partition overwrite.
+def key_part(parts: int) -> Column:
+    """The part of its state that a listing's county and clean name belong to."""
+    return F.pmod(F.xxhash64("countyfipscode", "citynamenorm"), F.lit(parts)).cast("int").alias("part")
+
+
+def write_serving(stamped: DataFrame, serving: str, parts: int = 16) -> None:
+    """Write the serving table; a part of much data gets several files, small parts share tasks."""
+    _laid_out(stamped.withColumn("part", key_part(parts))).parquet(serving)
+
+
+def _laid_out(rows: DataFrame):
+    spread = rows.hint("rebalance", *LAYOUT).sortWithinPartitions(*LAYOUT, "citycode")
+    return spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LAYOUT)
+
+
+def merge_restamped(spark: SparkSession, serving: str, changed: DataFrame, parts: int = 16) -> None:
+    """Apply ``changed`` (listing_id, state, county, clean name, new_citycode) to the serving table.
+
+    Only the parts with changed listings are read, staged (they are read and
+    rewritten) and replaced by dynamic partition overwrite.  ``parts`` is as
+    the table was written with.
     """
     current = spark.read.parquet(serving)
-    cols = current.columns
-    states = changed.select(F.col("stateorprovince").alias("_st")).distinct()
-    affected = current.join(states, current["stateorprovince"].eqNullSafe(states["_st"]), "left_semi")
-    staged = materialize(_apply(affected, changed, cols), new_run_dir(spark, "serving_stage"), resume=False)
-    (
-        staged.select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stateorprovince")
-        .parquet(serving)
-    )
+    touched = changed.select(F.col("stateorprovince").alias("_state"), key_part(parts).alias("_part")).distinct()
+    here = current["stateorprovince"].eqNullSafe(touched["_state"]) & (current["part"] == touched["_part"])
+    affected = current.join(touched, here, "left_semi")
+    staged = materialize(_apply(affected, changed, current.columns), new_run_dir(spark, "serving_stage"), resume=False)
+    _laid_out(staged).parquet(serving)
 
 
 def _apply(rows: DataFrame, changed: DataFrame, cols: list[str]) -> DataFrame:

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key
-from townstamp.operators.listings import DEFAULT_SCOPE, Scope, current_listings, in_scope, utc_date
+from townstamp.operators.listings import DEFAULT_SCOPE, Scope, in_scope, utc_date
 from townstamp.operators.matching import stamp
+from townstamp.sources.current import CurrentTable
 from townstamp.sources.tables import LISTING_COLUMNS, LISTINGS_SCHEMA
 
 
@@ -53,33 +53,16 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _per_batch_folder(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-
-    return write
-
-
-def stream_current_listings(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Keep the latest version of each listing from the stream; returns the current table.
+def stream_current_listings(spark: SparkSession, source: str, out: str, bytes_per_trigger: str | None = None) -> DataFrame:
+    """Merge each micro-batch into the current-listings table; returns the table.
 
-    The state store holds each listing's latest (modified_at, ingested_at)
-    version; every micro-batch emits the listings whose latest version
-    changed, written to one folder per batch.  The current table is the
-    latest emitted version per listing.
+    The table itself is the only state that is kept.  A batch carries its
+    number, so one that is replayed after a stop changes nothing.
     """
-    src = listing_stream(spark, source)
-    rest = [c for c in LISTING_COLUMNS if c not in ("listing_id", "modified_at", "ingested_at")]
-    latest = src.groupBy("listing_id").agg(F.max(F.struct("modified_at", "ingested_at", *rest)).alias("v"))
-    changes = latest.select("listing_id", *[F.col(f"v.{c}").alias(c) for c in ["modified_at", "ingested_at", *rest]])
-    _run(changes.writeStream.outputMode("update").foreachBatch(_per_batch_folder(f"{out}/changes")), f"{out}/_checkpoint")
-    return read_current(spark, out)
-
-
-def read_current(spark: SparkSession, out: str) -> DataFrame:
-    """The current table from the committed change batches."""
-    changes = spark.read.schema(LISTINGS_SCHEMA).parquet(f"{out}/changes")
-    return current_listings(changes)
+    table = CurrentTable(spark, f"{out}/table")
+    stream = listing_stream(spark, source, bytes_per_trigger).writeStream
+    _run(stream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id + 1)), f"{out}/_checkpoint")
+    return table.read()
 
 
 STAMPED_STREAM_COLUMNS = [
@@ -95,19 +78,20 @@ STAMPED_STREAM_COLUMNS = [
 
 
 def stream_stamp_listings(spark: SparkSession, source: str, keys: DataFrame, out: str,
-                          columns: list[str] | None = None) -> DataFrame:
+                          columns: list[str] | None = None, bytes_per_trigger: str | None = None) -> DataFrame:
     """Stamp every arriving row against a fixed key table; returns the committed rows.
 
     A stream-static join against the (broadcast) key table, written by the
     exactly-once file sink.
     """
     cols = columns or STAMPED_STREAM_COLUMNS
-    rows = stamp(listing_stream(spark, source), keys).select(*cols)
+    rows = stamp(listing_stream(spark, source, bytes_per_trigger), keys).select(*cols)
     _run(rows.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/rows").select(*cols)
 
 
-def stream_place_daily_changes(spark: SparkSession, source: str, keys: DataFrame, out: str) -> DataFrame:
+def stream_place_daily_changes(spark: SparkSession, source: str, keys: DataFrame, out: str,
+                               bytes_per_trigger: str | None = None) -> DataFrame:
     """Listing changes per place and UTC day of modification, late rows included.
 
     Stamped rows are committed by the stream; the counts are then an exact
@@ -115,7 +99,7 @@ def stream_place_daily_changes(spark: SparkSession, source: str, keys: DataFrame
     per (state, code, day).
     """
     stamped = stream_stamp_listings(
-        spark, source, keys, out, columns=[*LISTING_COLUMNS, "citynamenorm", "citycode"]
+        spark, source, keys, out, columns=[*LISTING_COLUMNS, "citynamenorm", "citycode"], bytes_per_trigger=bytes_per_trigger
     ).where(F.col("citycode").isNotNull())
     distinct_rows = stamped.groupBy(*LISTING_COLUMNS, "citycode").agg(F.count(F.lit(1)).alias("_n"))
     return distinct_rows.groupBy(
@@ -124,7 +108,7 @@ def stream_place_daily_changes(spark: SparkSession, source: str, keys: DataFrame
 
 
 def stream_new_gaps(spark: SparkSession, source: str, lookup_keys: DataFrame, out: str,
-                    scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+                    scope: Scope = DEFAULT_SCOPE, bytes_per_trigger: str | None = None) -> DataFrame:
     """Combinations the lookup lacks, as they stream in, with when each was first seen.
 
     ``lookup_keys`` is the distinct (stateabbr, countyfipscode, citynamenorm)
@@ -135,7 +119,7 @@ def stream_new_gaps(spark: SparkSession, source: str, lookup_keys: DataFrame, ou
         F.col("stateabbr").alias("_s"), F.col("countyfipscode").alias("_c"), F.col("citynamenorm").alias("_n"),
         F.lit(True).alias("_present"),
     )
-    rows = listing_stream(spark, source).where(in_scope(scope)).withColumn("citynamenorm", clean_key("postalcity"))
+    rows = listing_stream(spark, source, bytes_per_trigger).where(in_scope(scope)).withColumn("citynamenorm", clean_key("postalcity"))
     cond = (
         (rows["stateorprovince"] == keys["_s"])
         & (rows["countyfipscode"] == keys["_c"])
@@ -164,27 +148,26 @@ def _invalid_reason():
     )
 
 
-def ingest_listings(spark: SparkSession, source: str, out: str) -> DataFrame:
+def ingest_listings(spark: SparkSession, source: str, out: str, bytes_per_trigger: str | None = None) -> DataFrame:
     """Validate raw listing files into a bronze table and a quarantine; returns bronze.
 
-    Each micro-batch writes its valid rows to ``bronze/batch=N`` and its
-    invalid rows, with the reason, to ``quarantine/batch=N``; a replayed
-    batch overwrites its own folders, and the stream's checkpoint never
-    hands a finished file out again.
+    Each micro-batch is written once, to ``checked/batch=N``, with its valid
+    rows under ``valid=true`` and the others, with the reason, under
+    ``valid=false``.  A replayed batch overwrites its own folder, and the
+    stream's checkpoint never hands a finished file out again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_reason", _invalid_reason()).persist(StorageLevel.DISK_ONLY)  # written to two places
-        tagged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-            f"{out}/bronze/batch={batch_id}"
-        )
-        tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/quarantine/batch={batch_id}")
-        tagged.unpersist()
+        checked = batch.withColumn("reason", _invalid_reason()).withColumn("valid", F.col("reason").isNull())
+        checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/checked/batch={batch_id}")
+
+    _run(listing_stream(spark, source, bytes_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _checked(spark, out).where("valid").select(*LISTING_COLUMNS)
+
 
-    _run(listing_stream(spark, source).writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(f"{out}/bronze").select(*LISTING_COLUMNS)
+def _checked(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(f"{LISTINGS_SCHEMA.toDDL()}, reason string, batch long, valid boolean").parquet(f"{out}/checked")
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine")
+    """Rows that failed validation, with the reason."""
+    return _checked(spark, out).where("NOT valid").drop("valid")
