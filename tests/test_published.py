@@ -46,3 +46,18 @@ def test_compound_names_are_two_places_of_the_county(spark):
     combos = spark.createDataFrame([("QA", "76001", "VEINLODES", 7), ("QA", "76001", "VEIN LODE", 2)], COMBOS)
     got = {tuple(r)[2:] for r in published.compound_name_candidates(combos, lk, official).collect()}
     assert got == {("LODE VEIN", "LODE", "3200", "VEIN", "3201", 0), ("VEINLODES", "VEIN", "3201", "LODES", "3200", 7)}
+
+
+def test_aliases_are_a_letter_away_or_abbreviated(spark):
+    places = [("LOWER OAKFIELD", "01"), ("ELM", "02"), ("ELMS TOWNSHIP", "03"), ("PINE HEIGHTS", "04"), ("A", "05")]
+    official = matching.load_official_places(spark.createDataFrame([("QA", "76001", "REED", n, c) for n, c in places] * 2, OFFICIAL_SCHEMA))
+    names = ["L OAKFIELD", "LOWER OAKFELD", "ELN", "PINE HTS", "PIN HTS", "OAKFIELD", "LOW OAK", "EL", "LMOWER OAKFIELD", "ELM", ""]
+    lk = lookup(spark, [("QA", "76001", "REED", n, None) for n in names] + [("QA", "76001", "REED", "LOWR OAKFIELD", "01")])
+    combos = spark.createDataFrame([("QA", "76001", "ELN", 3), ("QA", "76001", "B", 2), ("QA", "76001", "LOWR OAKFIELD", 9)], COMBOS)
+    got = {tuple(r)[2:] for r in published.alias_candidates(combos, lk, official).collect()}
+    assert got == {
+        ("L OAKFIELD", "LOWER OAKFIELD", "01", False, True, 0), ("LOW OAK", "LOWER OAKFIELD", "01", False, True, 0),
+        ("LOWER OAKFELD", "LOWER OAKFIELD", "01", True, False, 0), ("LMOWER OAKFIELD", "LOWER OAKFIELD", "01", True, False, 0),
+        ("ELN", "ELM", "02", True, False, 3), ("EL", "ELM", "02", True, True, 0), ("EL", "ELMS TOWNSHIP", "03", False, True, 0),
+        ("PIN HTS", "PINE HEIGHTS", "04", True, False, 0), ("B", "A", "05", True, False, 2),
+    }

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,3 +141,79 @@ def place_merge_clusters(lookup: DataFrame, checkpoint: Callable[[DataFrame, int
         .join(stats, on=["stateabbr", "cluster"])
         .select("stateabbr", "countyfipscode", "citynamenorm", "cluster", "keys", "codes")
     )
+
+
+def _splitting_links(links: pd.DataFrame) -> pd.DataFrame:
+    """Links of one cluster whose removal leaves two parts with names but no name key in common.
+
+    One depth-first walk finds the links that lie on no ring.  On the way back
+    each part's name keys are counted, the smaller count added to the larger.
+    """
+    names, codes = "n" + links["countyfipscode"] + SEP + links["name_key"], "c" + links["citycode"]
+    near: dict[str, list[int]] = {}
+    for i, (a, b) in enumerate(zip(names, codes)):
+        near.setdefault(a, []).append(i)
+        near.setdefault(b, []).append(i)
+    ends = list(zip(names, codes))
+    key_of = dict(zip(names, links["name_key"]))
+    total = pd.Series(key_of).value_counts().to_dict()
+
+    start = ends[0][0]
+    seen, lowest, whole = {start: 0}, {start: 0}, {}
+    held = {start: {key_of[start]: 1}}  # name keys below a vertex, with their counts
+    found, stack = [], [(start, -1, iter(near[start]))]
+    while stack:
+        here, via, rest = stack[-1]
+        link = next(rest, None)
+        if link is not None:
+            there = ends[link][0] if ends[link][1] == here else ends[link][1]
+            if link == via:
+                continue
+            if there in seen:
+                lowest[here] = min(lowest[here], seen[there])
+            else:
+                seen[there] = lowest[there] = len(seen)
+                held[there] = {key_of[there]: 1} if there in key_of else {}
+                stack.append((there, link, iter(near[there])))
+            continue
+        stack.pop()
+        below = held.pop(here)
+        whole[here] = whole.get(here, 0) + (here in key_of)
+        if stack:
+            above = stack[-1][0]
+            lowest[above] = min(lowest[above], lowest[here])
+            if lowest[here] > seen[above] and 0 < whole[here] < len(key_of) and all(n == total[k] for k, n in below.items()):
+                here_is_name = here in key_of
+                sides = (whole[here], len(key_of) - whole[here])
+                found.append((via, *(sides if here_is_name else sides[::-1])))
+            whole[above] = whole.get(above, 0) + whole[here]
+            small, large = sorted((below, held[above]), key=len)
+            for k, n in small.items():
+                large[k] = large.get(k, 0) + n
+            held[above] = large
+    at, name_side, code_side = zip(*found) if found else ((), (), ())
+    out = links.iloc[list(at)][["stateabbr", "countyfipscode", "name_key", "citycode"]]
+    return out.assign(name_side=list(name_side), code_side=list(code_side))
+
+
+def wrong_merge_links(lookup: DataFrame, checkpoint: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Single assignments of a code to a name that alone tie differently named places together.
+
+    Names are (state, county, loose key).  A cluster of names and codes is
+    searched by one task; it never leaves its state, so it is no larger than
+    the state's part of the lookup.  Returns the link, and how many names lie on
+    its name's and on its code's side.
+    """
+    from townstamp.functions.keys import loose_key
+
+    links = lookup.where(F.col("citycode").isNotNull()).select(
+        "stateabbr", "countyfipscode", loose_key("citynamenorm").alias("name_key"), "citycode"
+    ).where("name_key != ''").distinct()
+    name, code = _node_id("stateabbr", F.lit("n"), "countyfipscode", "name_key"), _node_id("stateabbr", F.lit("c"), "citycode")
+    links = checkpoint(links.withColumns({"src": name, "dst": code}), -2)
+    vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    found = links.join(connected_components(vertices, links.select("src", "dst"), checkpoint), F.col("src") == F.col("id"))
+    several = found.groupBy("component").agg(F.count_distinct("name_key").alias("n")).where("n > 1").select("component")
+    return found.join(several, "component").groupBy("component").applyInPandas(
+        _splitting_links, "stateabbr string, countyfipscode string, name_key string, citycode string, name_side long, code_side long"
+    )

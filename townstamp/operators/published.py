@@ -6,10 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townstamp.functions.keys import loose_key
+from townstamp.functions.keys import fold_key, loose_key
 from townstamp.operators.matching import KEY
 
 
@@ -45,6 +45,46 @@ def coverage_trend(combos: DataFrame, published: DataFrame) -> DataFrame:
     return joined.select("*", (F.col("resolved") / F.col("total")).alias("share"), (F.col("resolved") - before).alias("gained"))
 
 
+def unresolved_names(combos: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Names that the lookup holds without a code, and observed ones that it lacks: distinct KEY."""
+    coded = lookup.groupBy(*KEY).agg(F.count("citycode").alias("codes"))
+    return coded.where("codes = 0").select(*KEY).unionByName(combos.select(*KEY).join(coded, KEY, "left_anti")).distinct()
+
+
+def alias_candidates(combos: DataFrame, lookup: DataFrame, official: DataFrame) -> DataFrame:
+    """Official places of the county that an unresolved name looks like a one-letter typo or an abbreviation of.
+
+    ``official``: with its fold key as ``citynamenorm``.  A typo is one letter
+    inserted, deleted or replaced between the loose keys; an abbreviation has
+    as many words, each beginning the official one.  Two names meet where one
+    of these can hold: keys a letter apart agree once the right letter is taken
+    out of each, and abbreviations agree in their words' first letters.
+    """
+    county = ["stateabbr", "countyfipscode"]
+    places = official.select(
+        *county, F.col("cityname").alias("official_cityname"), "citycode", F.col("citynamenorm").alias("o_fold"), loose_key("citynamenorm").alias("o_key")
+    ).where("o_key != ''").distinct()
+    names = unresolved_names(combos, lookup).select(*KEY, fold_key("citynamenorm").alias("fold"), loose_key("citynamenorm").alias("key"))
+    names = names.where("key != ''").join(places.select(*county, F.col("o_key").alias("key")), [*county, "key"], "left_anti")
+
+    def words_of(fold: str) -> Column:
+        return F.array_remove(F.split(fold, " "), "")
+
+    def points(key: str, fold: str) -> Column:
+        shorter = F.expr(f"transform(sequence(1, length({key})), i -> concat('typo ', substring({key}, 1, i - 1), substring({key}, i + 1)))")
+        initials = F.array_join(F.transform(words_of(fold), lambda word: F.substring(word, 1, 1)), " ")
+        return F.explode(F.array_distinct(F.concat(shorter, F.array(F.concat(F.lit("typo "), key), F.concat(F.lit("words "), initials))))).alias("at")
+
+    pairs = names.select("*", points("key", "fold")).join(places.select("*", points("o_key", "o_fold")), [*county, "at"]).drop("at").distinct()
+    begins = F.forall(F.zip_with(words_of("fold"), words_of("o_fold"), lambda a, b: F.coalesce(b.startswith(a), F.lit(False))), lambda x: x)
+    judged = pairs.withColumns({
+        "typo": F.levenshtein("key", "o_key") == 1,
+        "abbreviation": (F.size(words_of("fold")) == F.size(words_of("o_fold"))) & begins & (words_of("fold") != words_of("o_fold")),
+    }).where("typo OR abbreviation")
+    found = judged.groupBy(*KEY, "official_cityname", "citycode").agg(F.max("typo").alias("typo"), F.max("abbreviation").alias("abbreviation"))
+    return found.join(combos.select(*KEY, "listings"), KEY, "left").fillna(0, ["listings"])
+
+
 def compound_name_candidates(combos: DataFrame, lookup: DataFrame, official: DataFrame) -> DataFrame:
     """Uncoded names that read as two official places of their county written as one.
 
@@ -52,10 +92,7 @@ def compound_name_candidates(combos: DataFrame, lookup: DataFrame, official: Dat
     as ``citynamenorm``.  Every cut of a name's loose key in two is looked up,
     so the places may be joined by a space, a hyphen or nothing.
     """
-    coded = lookup.groupBy(*KEY).agg(F.count("citycode").alias("codes"))
-    uncoded = coded.where("codes = 0").select(*KEY)
-    unknown = combos.select(*KEY).join(coded, KEY, "left_anti")
-    names = uncoded.unionByName(unknown).distinct().withColumn("whole", loose_key("citynamenorm"))
+    names = unresolved_names(combos, lookup).withColumn("whole", loose_key("citynamenorm"))
 
     places = official.select("stateabbr", "countyfipscode", loose_key("citynamenorm").alias("part"), "cityname", "citycode").distinct()
     places = places.where(F.col("part") != "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from townstamp.functions.keys import K4_SQL, census_key, k_sql, loose_key
 from townstamp.operators.curation import neighbour_pairs
-from townstamp.operators.listings import utc_date
+from townstamp.operators.listings import DEFAULT_SCOPE, Scope, in_scope, utc_date
 from townstamp.operators.sequence import top_k_per_group
 from townstamp.operators.matching import (
     FIND_GAPS_SQL,
@@ -347,6 +347,42 @@ def misplaced_listings(unresolved: DataFrame, keys: DataFrame, adjacency: DataFr
     )
 
 
+def missing_county_listings(current: DataFrame, keys: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Listings out of scope only for want of a county code, where all others of their zip code lie in one county.
+
+    ``current``: the current listings; ``keys``: the stamping table.  Returns
+    the listings with that county and the code it leads to, null if none.
+    """
+    county = full_county_code("countyfipscode")
+    known = current.where(county.rlike(r"^[0-9]{5}\z") & (F.trim("postalcode") != ""))
+    # min and max tell whether there is one county, and tasks combine them before the shuffle
+    zips = known.groupBy("postalcode").agg(F.min(county).alias("true_countyfipscode"), F.max(county).alias("other")).where("true_countyfipscode = other")
+    filled = current.where(F.col("countyfipscode").isNull()).join(zips.drop("other"), "postalcode")
+    found = stamp(filled.withColumn("countyfipscode", F.col("true_countyfipscode")).where(in_scope(scope)), keys)
+    return found.select(
+        "listing_id", "listingsourcebusinesspartner", "stateorprovince", "postalcity", "postalcode", "true_countyfipscode", "citycode"
+    )
+
+
+def dropdown_suggestions(lookup: DataFrame, directory: DataFrame, per_place: DataFrame, places: int = 10) -> DataFrame:
+    """For every beginning of a place's spellings, the ``places`` with most listings that have such a spelling.
+
+    ``directory``: labels; ``per_place``: listings of each place.
+    """
+    name = F.trim("citynamenorm")
+    spellings = lookup.where(F.col("citycode").isNotNull() & (name != "")).select("stateabbr", "citycode", name.alias("name")).distinct()
+    starts = F.transform(F.sequence(F.lit(1), F.length("name")), lambda n: F.substring("name", F.lit(1), n))
+    prefixes = spellings.select("stateabbr", "citycode", F.explode(starts).alias("prefix")).where(~F.col("prefix").endswith(" ")).distinct()
+    place = ["stateabbr", "citycode"]
+    sized = prefixes.join(per_place.select(*place, "listings"), place, "left").fillna(0, ["listings"])
+    top = top_k_per_group(
+        sized, ["prefix"], [F.desc("listings"), F.col("stateabbr"), F.col("citycode")], places, F.xxhash64(*place), rank_col="position"
+    )
+    return top.join(directory.select(*place, "label"), place, "left").select(
+        "prefix", F.col("position").cast("long").alias("position"), *place, "label", "listings"
+    )
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------
 
 GAP_WORKLIST_SQL = f"""

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townstamp.functions.keys import clean_key, fold_key, loose_key, variant_key
-from townstamp.operators import approx, audits, census, curation, graph, history, listings, matching, published, reports
+from townstamp.operators import approx, audits, census, curation, graph, history, lineage, listings, matching, published, reports
+from townstamp.operators.matching import KEY
 from townstamp.plans import next_version
 from townstamp.plans.pipeline import STAMP_COLUMNS, Pipeline, read_serving
 from townstamp.sources import snapshots, tables
-from townstamp.sources.workspace import materialize
+from townstamp.sources.workspace import materialize, sized_broadcast
 
 LOOKUP = tables.LOOKUP_COLUMNS
 
@@ -559,3 +560,48 @@ def place_inventory_history(spark: SparkSession, folder: str) -> DataFrame:
     """Active listings per place at the end of every month."""
     p = pipeline(spark, folder)
     return history.place_inventory_history(p.raw_listings, p.curated_keys, p.scope)
+
+
+def undo_rule_and_copies(spark: SparkSession, folder: str, rule: str = "match_official") -> DataFrame:
+    """Codes that go with a rule of the latest published lookup; the lookup without them is written beside the run."""
+    p = pipeline(spark, folder)
+    latest = p.stage("latest_version", lambda: published.latest_version(p.published).select(*LOOKUP))
+    fallen = p.stage(
+        "undo_fallen", lambda: lineage.fallen_codes(latest, rule, p.decisions, p.adjacency, _round_checkpoint(p, "undo"))
+    )
+    p.stage("undo_lookup", lambda: lineage.without_fallen(latest, fallen))
+    named = fallen.groupBy(*KEY, "citycode", "match_rule").agg(F.min("copies").cast("long").alias("copies"))
+    return named.join(p.combos.select(*KEY, "listings"), KEY, "left").fillna(0, ["listings"])
+
+
+def missing_county_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings without a county code, with the county and place that their zip code points to."""
+    p = pipeline(spark, folder, keep_current=True)
+    return reports.missing_county_listings(p.current, p.curated_keys, p.scope)
+
+
+def alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Official places that unresolved names look like a typo or an abbreviation of."""
+    p = pipeline(spark, folder)
+    return published.alias_candidates(p.combos, published.latest_version(p.published), p.official)
+
+
+def dropdown_suggestions(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """The places with most listings for every beginning of a name that a user may type."""
+    p = pipeline(spark, folder)
+    return reports.dropdown_suggestions(
+        p.curated, reports.place_directory(p.curated), reports.listings_per_place(p.stamped_combos), places
+    )
+
+
+def place_code_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The place code of every listing over time, under the lookup version then in force."""
+    p = pipeline(spark, folder)
+    periods = p.stage("code_periods", lambda: history.code_periods(p.published))
+    return history.place_code_history(p.raw_listings, sized_broadcast(periods))
+
+
+def wrong_merge_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Assignments that alone tie differently named places of the latest published lookup together."""
+    p = pipeline(spark, folder)
+    return graph.wrong_merge_links(published.latest_version(p.published), _round_checkpoint(p, "merge_links"))
