@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,23 +17,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, elements whose content is no text, and tags; quoted attribute values may hold a >.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|select|textarea|svg|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.S | re.I,
-)
+#: A tag whose quoted values hold no < or >; matching it stops at the next of either.
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"<>]*\"|'[^'<>]*')*)>")
+QUOTE_OR_END = re.compile("[>\"']")
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+#: Elements whose content is no text, with the pattern that ends them.
+SILENT = {
+    name: re.compile(rf"</{name}\s*>", re.I)
+    for name in "script style noscript template title select textarea svg iframe object".split()
+}
+ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: A class or id names furniture if it ends in one of these words, or in one and what such a part is made of.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|ads?|advert\w*|sponsor\w*|promo\w*"
-    r"|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|comments?|respond|related)(?:$|[\s_-])",
+    r"|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|comments?|respond|related)"
+    r"(?:[_-]+(?:\d+|area|articles?|bar|block|body|bottom|box|button|buttons|column|container|content|form|group|icons?|inner|items?|left|links?|list|overlay"
+    r"|panel|posts?|right|row|section|slot|stories|text|thread|top|unit|wrap|wrapper))*(?=\s|$)",
     re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -71,13 +78,56 @@ class Block:
     article: bool
 
 
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of everything that is no text, in one pass.
+
+    The name is empty for comments, declarations and elements without text.  A <
+    that no > follows is text.  Quoted values may hold a >; where a quote is
+    never closed, quotes mean nothing in the rest of the page.
+    """
+    at, last, quotes = page.find("<"), page.rfind(">"), True
+    while at >= 0:
+        end, closes, name, attributes = -1, False, "", ""
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = end if end > 2 else len(page)
+        elif at < last and page.startswith(("<!", "<?"), at):
+            end = page.find(">", at) + 1
+        elif at < last and (tag := PLAIN_TAG.match(page, at) or TAG_NAME.match(page, at)):
+            closes, name, end = bool(tag[1]), tag[2].lower(), tag.end()
+            if tag.re is TAG_NAME:
+                close = _tag_end(page, end) if quotes else -1
+                if close < 0:
+                    quotes, close = False, page.find(">", end)
+                attributes, end = page[end:close], close + 1
+            else:
+                attributes = tag[3]
+            if name in SILENT and not closes:
+                close = SILENT[name].search(page, end)
+                name, attributes, end = "", "", close.end() if close else len(page)
+        if end > 0:
+            yield at, end, closes, name, attributes
+        at = page.find("<", max(end, at + 1))
+
+
+def _tag_end(page: str, at: int) -> int:
+    """Where the > stands that ends a tag, outside of quoted values; -1 if nowhere."""
+    while found := QUOTE_OR_END.search(page, at):
+        if found[0] == ">":
+            return found.start()
+        at = page.find(found[0], found.end()) + 1
+        if not at:
+            break
+    return -1
+
+
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order; blank ones are left out."""
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, bool, bool, bool]] = []  # open elements: name, in furniture by tag, or by name only, in an article
-    in_link, at = False, 0
+    in_link, at, element = False, 0, ""
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -85,28 +135,30 @@ def blocks(page: str | None) -> list[Block]:
             words = text.count(" ") + 1
             in_links = len(html.unescape(" ".join(linked)).split())
             _, tagged, named, article = stack[-1] if stack else ("", False, False, False)
-            found.append(Block(text, words, min(1.0, in_links / words), tagged or named, article))
+            found.append(Block(text, words, min(1.0, in_links / words), tagged or named, article or (unmarked and element in PARAGRAPHS)))
         parts.clear()
         linked.clear()
 
     page = page or ""
-    for tag in MARKUP.finditer(page):
-        parts.append(page[at : tag.start()])
+    unmarked = not ARTICLE.search(page)  # then paragraphs and headings are what is written, however short
+    for start, end, closes, name, attributes in tags(page):
+        parts.append(page[at:start])
         if in_link:
             linked.append(parts[-1])
-        at, name = tag.end(), (tag[3] or "").lower()
+        at = end
         if name == "a":
-            in_link = not tag[2]
+            in_link = not closes
         if name == "br":
             parts.append(" ")
         if not name or name in INLINE:
             continue
         end_block()
+        element = "" if closes else name
         if name in VOID:
             continue
-        if not tag[2]:
+        if not closes:
             _, tagged, named, article = stack[-1] if stack else ("", False, False, False)
-            names = " ".join("".join(x) for x in NAMES.findall(tag[4])) if tag[4] else ""
+            names = " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes else ""
             tagged |= name in FURNITURE_TAGS or (name == "header" and not article)
             if name == "main" or (name == "article" and not (named and FURNITURE_NAMES.search(names))):
                 named = False  # wrappers of the content are often named after the sidebar beside it; comments are articles named so
