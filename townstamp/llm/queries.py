@@ -83,5 +83,5 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely a language model finds every document; a seventh of the documents is held out of training."""
     docs = _table(spark, sf_dir, "documents")
     away = held_out("doc_id", 7, 2)
-    scores = scoring.score_texts(docs, docs.where(~away), scoring.read_ranks())
+    scores = scoring.score_texts(docs, ~away, scoring.read_ranks())
     return scores.withColumn("held_out", away)
