@@ -51,16 +51,10 @@ URL_RULES = [
     ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
 ]
 
-#: Words in host names that label a URL as unwanted: gambling, medicine, adult content, spam, tracking.
-UNWANTED_WORDS = ["casino", "bets", "pills", "adult", "spam", "ads"]
-
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block for every page's URL, by rule or by a model learned from URLs labelled by their host's words."""
-    pages = _table(spark, sf_dir, "pages")
-    named = urls.host().rlike(rf"(^|[.-])({'|'.join(UNWANTED_WORDS)})([.-]|$)")
-    judge = urls.UrlJudge(pages.select("url", named.cast("int").alias("label")))
-    return urls.judge_urls(pages, URL_RULES, judge).drop("url")
+    """Allow or block for every page's URL, by rule or by a model learned from URLs that were ruled on."""
+    return urls.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES, urls.UrlJudge(urls.labelled_urls(spark))).drop("url")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
