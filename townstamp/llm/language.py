@@ -10,7 +10,7 @@ code.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,91 +22,83 @@ from townstamp.llm.common import stored
 
 UNKNOWN = "und"
 BYTES_AT_ONCE = 1 << 20
-PAD = b"\n\n\n"
+DEPTH = 3  # bytes of the longest context
+PAD = b"\n" * DEPTH
 
 
 @dataclass
 class LanguageModel:
-    """Frozen code lengths of all languages.
+    """Frozen statistics of all languages, as far as training has seen them.
 
-    ``symbol`` maps bytes to symbols; ``node`` maps the last three symbols to
-    the deepest context kept for them; ``bits`` has the code length of each
-    symbol in each context, by language.
+    ``strings`` are all strings of up to four bytes in the trees, ascending;
+    ``first`` says where the entries of each begin.  An entry is a ``language``
+    and the ``bits`` that the string adds to the code length of a text.
     """
 
     languages: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
+    strings: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
     bits: np.ndarray
 
     def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        data = np.frombuffer(PAD + text.lower().encode("utf-8", "replace"), np.uint8)
+        """Bits that each language needs for the whole text and its end."""
+        data = _framed([text])
         total = np.zeros(len(self.languages))
-        size = int(self.symbol.max()) + 1
-        for at in range(3, len(data), BYTES_AT_ONCE):
-            s = self.symbol[data[at - 3 : at + BYTES_AT_ONCE]]
-            context = self.node[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            total += self.bits[context, s[3:]].sum(axis=0, dtype=np.float64)
+        for at in range(0, len(data) - DEPTH, BYTES_AT_ONCE):
+            strings, n = np.unique(_endings(_grams(data[at : at + BYTES_AT_ONCE + DEPTH])), return_counts=True)
+            place = np.searchsorted(self.strings, strings)
+            known = self.strings[np.minimum(place, len(self.strings) - 1)] == strings
+            place, n = place[known], n[known]
+            entries = self.first[place + 1] - self.first[place]
+            chosen = np.repeat(self.first[place] - np.cumsum(entries) + entries, entries) + np.arange(entries.sum())
+            total += np.bincount(self.language[chosen], self.bits[chosen] * np.repeat(n, entries), len(total))
         return total
 
 
-def _language_bits(grams: np.ndarray, counts: np.ndarray, size: int, deep: np.ndarray) -> np.ndarray:
-    """Code lengths of one language: a row per context of two symbols, then one per row of ``deep``."""
-    last = grams.T
-    levels = [
-        np.zeros((1, size)), np.zeros((size, size)), np.zeros((size * size, size)), np.zeros((len(deep), size))
-    ]
-    np.add.at(levels[0], (0, last[3]), counts)
-    np.add.at(levels[1], (last[2], last[3]), counts)
-    np.add.at(levels[2], (last[1] * size + last[2], last[3]), counts)
-    code = (last[0] * size + last[1]) * size + last[2]
-    at = np.searchsorted(deep, code)
-    known = (at < len(deep)) & (deep[np.minimum(at, len(deep) - 1)] == code) if len(deep) else np.zeros(len(code), bool)
-    np.add.at(levels[3], (at[known], last[3][known]), counts[known])
-    parents = [np.zeros(1, int), np.zeros(size, int), np.arange(size * size) % size, deep % (size * size)]
-    p = np.full((1, size), 1 / 256)
-    for n, parent in zip(levels, parents):
-        lower, seen = p[parent], n > 0
-        total, kinds = n.sum(1, keepdims=True), seen.sum(1, keepdims=True)
-        left = np.maximum(1 - (lower * seen).sum(1, keepdims=True), 1e-9)
-        escaped = kinds / np.maximum(total + kinds, 1) * lower / left
-        p = np.where(total > 0, np.where(seen, n / np.maximum(total + kinds, 1), escaped), lower)
-        if len(n) == size * size:
-            pairs = p
-    return -np.log2(np.concatenate([pairs, p])).astype(np.float32)
-
-
-def build_model(counts: pd.DataFrame, max_contexts: int) -> LanguageModel:
-    """``counts``: lang, gram (four bytes as an integer), n.  Three-byte contexts beyond the
-    ``max_contexts`` most frequent fall back to their last two bytes."""
-    raw = counts["gram"].to_numpy(np.int64)
-    split = np.stack([(raw >> shift) & 255 for shift in (24, 16, 8, 0)], axis=1)
-    seen = np.union1d(split, np.frombuffer(PAD, np.uint8))
-    symbol = np.full(256, len(seen), np.int64)
-    symbol[seen] = np.arange(len(seen))
-    size = len(seen) + 1  # the last symbol stands for bytes that training has not seen
-    grams, n = symbol[split], counts["n"].to_numpy(np.float64)
-    contexts, at = np.unique((grams[:, 0] * size + grams[:, 1]) * size + grams[:, 2], return_inverse=True)
-    often = np.argsort(-np.bincount(at, n), kind="stable")[:max_contexts]
-    deep = np.sort(contexts[often])
-    node = np.tile(np.arange(size * size, dtype=np.int32), size)
-    node[deep] = size * size + np.arange(len(deep))
-    languages = sorted(counts["lang"].unique())
-    names = counts["lang"].to_numpy()
-    bits = [_language_bits(grams[names == x], n[names == x], size, deep) for x in languages]
-    return LanguageModel(languages, symbol, node, np.stack(bits, axis=-1) if bits else np.zeros((len(node), size, 0), np.float32))
-
-
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            data = np.frombuffer(b"".join(PAD + t.lower().encode("utf-8", "replace") for t in texts), np.uint8).astype(np.int64)
-            grams, n = np.unique((data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:], return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
-
-
-def train(labelled: DataFrame, texts_per_language: int = 1500, max_contexts: int = 20_000) -> LanguageModel:
+def _framed(texts: Iterable[str]) -> np.ndarray:
+    """The lower-cased bytes of all texts, with line ends before, between and after them."""
+    return np.frombuffer(PAD + b"".join(t.lower().encode("utf-8", "replace") + PAD for t in texts), np.uint8)
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Every four bytes in a row, as an integer."""
+    data = data.astype(np.int64)
+    return (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
+
+
+def _endings(grams: np.ndarray) -> np.ndarray:
+    """The last 0 to 4 bytes of each gram, with their number above them."""
+    return np.concatenate([(size << 32) | (grams & ((1 << 8 * size) - 1)) for size in range(DEPTH + 2)])
+
+
+def tree_bits(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One language's tree: its strings, and the bits that each adds to a code length.
+
+    The code length of a byte is that in its longest context that has seen it,
+    and the escapes from the longer ones.  It is written as a sum over all
+    strings that end with the byte, so only strings that occur need an entry:
+    each puts right what the shorter ones say of its last byte, and adds the
+    escape from itself as a context.  In framed texts every string is both.
+    """
+    strings, codes, added = np.zeros(1, np.int64), np.full(1, 8.0), np.full(1, 8.0)
+    found = []
+    for size in range(1, DEPTH + 2):
+        longer, at = np.unique(grams & ((1 << 8 * size) - 1), return_inverse=True)
+        n = np.bincount(at, counts)
+        context = np.searchsorted(strings, longer >> 8)
+        shorter = codes[np.searchsorted(strings, longer & ((1 << 8 * (size - 1)) - 1))]
+        total = np.bincount(context, n) + np.bincount(context)
+        unseen = np.maximum(1 - np.bincount(context, np.exp2(-shorter)), 1e-9)
+        escape = np.log2(total * unseen / np.bincount(context))
+        found.append((((size - 1) << 32) | strings, added + escape))
+        strings, codes = longer, np.log2(total[context] / n)
+        added = codes - escape[context] - shorter
+    found.append((((DEPTH + 1) << 32) | strings, added))
+    return np.concatenate([s for s, _ in found]), np.concatenate([b for _, b in found])
+
+
+def train(labelled: DataFrame, texts_per_language: int = 1500) -> LanguageModel:
     """Learns from a sample of about ``texts_per_language`` texts of each language.
 
     ``labelled``: (doc_id, text, lang, ...).  Rows with a null text or lang are
@@ -114,14 +106,26 @@ def train(labelled: DataFrame, texts_per_language: int = 1500, max_contexts: int
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     rates = stored(labelled.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("rate")), "language-rates")
+    languages = sorted(r.lang for r in rates.select("lang").collect())
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33) / float(1 << 31)
     sample = labelled.join(rates, "lang").where(place < F.col("rate")).select("lang", "text")
-    counts = (
-        sample.mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    ).toPandas()
-    if counts.empty:
-        counts = pd.DataFrame({"lang": pd.Series(dtype=str), "gram": pd.Series(dtype="int64"), "n": pd.Series(dtype="int64")})
-    return build_model(counts.sort_values(["lang", "gram"]), max_contexts)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                grams, n = np.unique(_grams(_framed(texts)), return_counts=True)
+                yield pd.DataFrame({"language": languages.index(lang), "gram": grams, "n": n})
+
+    def tree(counts: pd.DataFrame) -> pd.DataFrame:
+        strings, bits = tree_bits(counts["gram"].to_numpy(), counts["n"].to_numpy())
+        return pd.DataFrame({"language": counts["language"].iloc[0], "string": strings, "bits": bits})
+
+    counts = sample.mapInPandas(count, "language short, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    trees = counts.groupBy("language").applyInPandas(tree, "language short, string long, bits float").toArrow()
+    language, string, bits = (trees[c].to_numpy() for c in ("language", "string", "bits"))
+    order = np.lexsort((language, string))
+    strings, first = np.unique(string[order], return_index=True)
+    return LanguageModel(languages, strings, np.append(first, len(order)), language[order], bits[order])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> Column:
@@ -137,7 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> Column:
     def of(texts: pd.Series) -> pd.DataFrame:
         model, rows = LanguageModel(**shared.value), []
         for text in texts:
-            if text is None or not model.languages:
+            if text is None or not len(model.strings):
                 rows.append((UNKNOWN, 0.0, None))
                 continue
             bits = model.code_lengths(text)
@@ -155,5 +159,5 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, max_bits_per_byt
     codes in fewer than ``max_bits_per_byte`` bits a byte: at 8 its statistics
     say nothing about the text.
     """
-    found = docs.withColumn("_found", identify(docs, model))
-    return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.bits_per_byte") < max_bits_per_byte)).drop("_found")
+    found = docs.select(F.struct("*").alias("doc"), identify(docs, model).alias("found"))
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.bits_per_byte") < max_bits_per_byte)).select("doc.*")
