@@ -20,31 +20,57 @@ from pyspark.sql import functions as F
 
 
 class Template(NamedTuple):
-    """A licence notice; ``marks`` are the words that tell it from others of like wording."""
+    """A licence notice; ``marks`` are the words that tell it from others of like wording, ``foreign`` those that only others have."""
 
     license: str
     text: str
     marks: tuple[str, ...]
-
-
-#: Customary notices, by SPDX identifier where there is one.
+    foreign: tuple[str, ...] = ()
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+GNU_FILE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+    "Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Identifiers that files name in an SPDX line.
+IDENTIFIERS = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+]
+#: Customary notices, by SPDX identifier where there is one.  "BSD" is the sentence that all its versions begin with.
 TEMPLATES = [
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("apache", "2.0")),
     Template("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', ("apache", "2.0")),
     Template("MIT", "Released under the MIT License.", ("mit",)),
     Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ("granted", "charge")),
-    Template("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", ("redistribution", "permitted")),
-    Template("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", ("gnu", "general", "2")),
-    Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("gnu", "general", "3")),
+    Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ("granted", "fee")),
+    Template("BSD", BSD.splitlines()[0], ("redistribution", "permitted")),
+    Template("BSD-2-Clause", BSD, ("retain", "reproduce"), ("endorse",)),
+    Template("BSD-3-Clause", BSD + ENDORSEMENT, ("retain", "reproduce", "endorse")),
+    Template("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", ("gnu", "general", "2"), ("affero", "lesser", "library")),
+    Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("gnu", "general", "3"), ("affero", "lesser", "library")),
+    Template("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", ("gnu", "affero", "3")),
     Template("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", ("gnu", "lesser", "3")),
+    Template("GPL-2.0-or-later", "This program " + GNU_FILE.format("General Public License", 2), ("gnu", "general", "2", "later"), ("affero", "lesser", "library")),
+    Template("GPL-3.0-or-later", "This program " + GNU_FILE.format("General Public License", 3), ("gnu", "general", "3", "later"), ("affero", "lesser", "library")),
+    Template("AGPL-3.0-or-later", "This program " + GNU_FILE.format("Affero General Public License", 3), ("gnu", "affero", "3", "later")),
+    Template("LGPL-2.1-or-later", "This library " + GNU_FILE.format("Lesser General Public License", 2.1), ("gnu", "lesser", "2.1", "later")),
+    Template("LGPL-3.0-or-later", "This library " + GNU_FILE.format("Lesser General Public License", 3), ("gnu", "lesser", "3", "later")),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ("mozilla", "2.0")),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0.", ("by", "4.0")),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ("by-sa", "4.0")),
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("by-nc", "4.0")),
     Template("all-rights-reserved", "All rights reserved.", ("rights", "reserved")),
+    *[Template(name, f"SPDX-License-Identifier: {name}", ("spdx-license-identifier", name.lower())) for name in IDENTIFIERS],
 ]
 #: Licence words: each may stand in a notice.
-OPENING = r"(?i)licen[cs]e|copyright|rights\W+reserved|permission\W+is|redistribution\W+and\W+use"
+OPENING = r"(?i)licen[cs]e|copyright|rights\W+reserved|permission\W+(?:is|to\W+use)|redistribution\W+and\W+use"
 WORDS = re.compile(r"\w+(?:[.-]\w+)*")
 NOTICES = "array<struct<line: int, license: string, reduction: double, missing: array<string>, added: array<string>, text: string>>"
 
@@ -101,21 +127,23 @@ class Scanner:
                 lowered = block.lower()
                 if not all(mark in lowered for mark in t.marks):
                     continue  # no notice lacks one
-                saved = []
+                saved = []  # bytes, so that a whole notice goes before its first sentence
                 for lead in leads:  # the licence word may be any of the template's
                     data = text[max(low, at - lead) : max(low, at - lead) + len(t.text)].lower().encode("utf-8", "replace")[: len(t.text)]
                     before = len(self.alone.compress(data))
-                    saved.append((before - len(packer.compress(data))) / before)
-                ranked.append((-max(saved), n, low, block))
-            for reduction, n, low, block in sorted(ranked):
+                    less = before - len(packer.compress(data))
+                    saved.append((less, less / before))
+                less, share = max(saved)
+                ranked.append((-less, n, share, low, block))
+            for _, n, share, low, block in sorted(ranked):
                 t, words, *_ = self.templates[n]
                 found = self._difference(t, words, block, at - low)
                 if found is None:
                     continue
                 missing, added, begin, end = found
-                if len(missing) + len(added) <= self.max_difference * len(words) and not set(t.marks) & set(missing):
+                if len(missing) + len(added) <= self.max_difference * len(words) and not set(t.marks) & set(missing) and not set(t.foreign) & set(added):
                     done = low + end
-                    yield text.count("\n", 0, low + begin) + 1, t.license, -reduction, missing, added, block[begin:end]
+                    yield text.count("\n", 0, low + begin) + 1, t.license, share, missing, added, block[begin:end]
                     break
 
 
