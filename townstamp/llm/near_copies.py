@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townstamp.llm.common import stored
-from townstamp.operators.graph import connected_components
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 HALF_BITS = 32
 SHINGLES_AT_ONCE = 1 << 16
+PARTS = 256
 
 
 def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -83,6 +83,35 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return pairs.select(F.least("fp_a", "fp_b").alias("fp_a"), F.greatest("fp_a", "fp_b").alias("fp_b")).distinct()
 
 
+def _look_up(rows: DataFrame, values: DataFrame, key: str, unique: str) -> DataFrame:
+    """``rows`` with what ``values`` has for their ``key``, where one key may hold most rows.
+
+    The rows of a key are dealt over ``PARTS`` parts by ``unique``, and its
+    values are repeated only for the parts that have rows.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(unique), F.lit(PARTS)))
+    return rows.join(rows.select(key, "part").distinct().join(values, key), [key, "part"]).drop("part")
+
+
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """The least fingerprint that each one in ``pairs`` (fp_a, fp_b) reaches: fp, component.
+
+    In each round a fingerprint takes the least label around it, then the label
+    of the one that its label names, so long chains take few rounds.
+    """
+    links = pairs.select(F.col("fp_a").alias("fp"), F.col("fp_b").alias("near"))
+    links = stored(links.unionByName(pairs.select(F.col("fp_b").alias("fp"), F.col("fp_a").alias("near"))), "fingerprint-links")
+    labels = stored(links.groupBy("fp").agg(F.least("fp", F.min("near")).alias("component")), "components")
+    while True:
+        around = links.join(labels.withColumnRenamed("fp", "near"), "near").groupBy("fp").agg(F.min("component").alias("least"))
+        nearer = labels.withColumnRenamed("component", "old").join(around, "fp").select("fp", "old", F.least("old", "least").alias("component"))
+        named = nearer.select(F.col("fp").alias("component"), F.col("component").alias("further"))
+        moved = stored(_look_up(nearer, named, "component", "fp").select("fp", "old", F.col("further").alias("component")), "components")
+        labels = moved.select("fp", "component")
+        if moved.where("component < old").isEmpty():
+            return labels
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints link, directly or through others.
 
@@ -91,24 +120,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     null, empty or blank share the fingerprint 0.  Rows without a doc_id take
     part; a group of such rows alone has no component_id.
     """
-    prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), fingerprint("text", shingle_words).alias("fp"))
+    prints = stored(numbered, "fingerprints")
     members = _first_of_groups(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), max_distance)
-    return prints.join(members, "fp").select("doc_id", "fp", F.col("first_of_group").alias("component_id"))
+    return _look_up(prints, members, "fp", "row").select("doc_id", "fp", F.col("first_of_group").alias("component_id"))
 
 
 def _first_of_groups(groups: DataFrame, max_distance: int) -> DataFrame:
     """``groups`` (fp, first_id), one row per fingerprint, as (fp, first_of_group): the least first_id reachable."""
     groups = stored(groups, "fingerprint-groups")
     pairs = stored(near_pairs(groups.select("fp"), max_distance), "fingerprint-pairs")
-    linked = pairs.select(F.explode(F.array("fp_a", "fp_b")).alias("id")).distinct()
-    components = connected_components(
-        linked, pairs.select(F.col("fp_a").alias("src"), F.col("fp_b").alias("dst")), lambda df, _: stored(df, "components")
-    )
-    labelled = groups.join(components.withColumnRenamed("id", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
+    labelled = groups.join(linked_groups(pairs), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     first = labelled.groupBy("component").agg(F.min("first_id").alias("first_of_group"))
-    return labelled.join(first, "component").select("fp", "first_of_group")
+    return _look_up(labelled, first, "component", "fp").select("fp", "first_of_group")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -118,9 +142,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     also where they share a doc_id or have none.  A row without a doc_id stays
     only where no other row of its group has one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    prints = stored(rows.select("doc_id", "_row", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    prints = stored(rows.select("doc.doc_id", "row", fingerprint("doc.text", shingle_words).alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     firsts = _first_of_groups(prints.groupBy("fp").agg(F.min(order).alias("first_id")), max_distance)
-    kept = firsts.select(F.col("first_of_group._row").alias("_row")).distinct()
-    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = firsts.select(F.col("first_of_group.row").alias("row")).distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")
