@@ -34,6 +34,7 @@ WORDS, WORDS_AND_LETTERS = re.compile(r"\w+"), re.compile(rf"[^\W{SPACELESS}]+|[
 WALKS, SAMPLES = 48, 2
 WINDOWS_AT_ONCE = 8192
 MEMBER_BITS = 22
+FEW = 10  # documents that may share a short item without its being ordinary wording
 LEAKS = "array<struct<item_id: long, start_word: int, words: int, edits: int>>"
 
 
@@ -195,8 +196,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
     return found.select("doc_id", "leak.*")
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 5, items_per_pass: int = 5000) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+def _without_ordinary(docs: DataFrame, items: list[tuple[int, str]], similarity: float, min_words: int, ordinary: float) -> list[tuple[int, str]]:
+    """``items`` without the short ones that are ordinary wording in ``docs``."""
+    short = [(n, text) for n, (_, text) in enumerate(items) if 0 < len(words_of(text)) < min_words]
+    if not short:
+        return items
+    found = docs.select(F.explode(_leaks_in(docs, short, similarity, min_words)).alias("leak")).groupBy("leak.item_id").count()
+    common = {r.item_id for r in found.where(F.col("count") > max(FEW, ordinary * docs.count())).collect()}
+    return [item for n, item in enumerate(items) if n not in common]
+
+
+def drop_leaked(
+    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 5, items_per_pass: int = 5000, ordinary: float = 0.001
+) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    An item of fewer than ``min_words`` words that stands in more than ten
+    documents and more than the share ``ordinary`` of them is ordinary wording,
+    such as a single common word: it says nothing about a leak and drops none.
+    """
+    given = docs
     for items in _blocks(benchmark, items_per_pass):
+        items = _without_ordinary(given, items, similarity, min_words, ordinary)
         docs = docs.where(F.size(_leaks_in(docs, items, similarity, min_words)) == 0)
     return docs
