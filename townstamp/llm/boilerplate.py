@@ -64,9 +64,9 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     drops = (
         occurrences.join(widespread, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+        .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
     )
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", _line_hash(x)))
-    cleaned = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_id"]), "left")
-    return joined.withColumn("text", cleaned).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("drop.lines", _line_hash(x)))
+    cleaned = F.when(F.col("drop.lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    joined = docs.alias("doc").join(drops.alias("drop"), F.col("doc.doc_id").eqNullSafe(F.col("drop.id")), "left")
+    return joined.select(*[cleaned.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

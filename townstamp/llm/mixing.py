@@ -123,4 +123,4 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     copies = F.col("_plan.epochs") + (_random_key("_doc.doc_id", "_doc.text") <= F.col("_plan.last_key")).cast("long")
     joined = docs.alias("_doc").join(plan.alias("_plan"), _source_key("_doc.source") == F.col("_plan._source_key"))
     times = F.array_repeat(F.lit(True), copies.cast("int"))
-    return joined.select("_doc.*", F.explode(times).alias("_copy")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(F.struct("_doc.*").alias("doc"), F.explode(times)).select("doc.*")
