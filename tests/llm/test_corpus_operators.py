@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from townstamp.llm import boilerplate, contamination, extraction, language, licenses, mixing, near_copies, nearest, scoring, urls
 from townstamp.llm.attention import OVERLAP, WINDOW, Attention, windows
-from townstamp.llm.common import held_out, word_count
+from townstamp.llm.common import held_out, stored, word_count
 
 DOCS = "doc_id long, text string, lang string, source string, component_id long, size string"
 
@@ -58,6 +58,12 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    prints = stored(spark.range(1000).select(F.xxhash64("id").alias("fp")), "fingerprints")  # a small file makes many variants
+    plan = near_copies.near_pairs(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_unlike_texts_stay_whatever_their_ids(spark):
     texts = [words(n, 100) for n in range(9)]
     rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (9, texts[7]), (None, texts[7]), (None, texts[8]), (None, texts[8])]

@@ -66,7 +66,9 @@ def _half(fp: Column, half: int) -> Column:
 def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links between distinct fingerprints: (fp_a, fp_b) at most ``max_distance`` bits apart.
 
-    ``fingerprints``: one row per distinct value of ``fp``.
+    ``fingerprints``: one row per distinct value of ``fp``.  Both sides are
+    shuffled: variants take many times the room of the table that they are
+    made from, by whose size Spark would judge whether to broadcast them.
     """
     flips = [sum(1 << b for b in bits) for n in range(1, max_distance // 2 + 1) for bits in combinations(range(HALF_BITS), n)]
     halves = fingerprints.select("fp", F.explode(F.array(_half(F.col("fp"), 0), _half(F.col("fp"), 1))).alias("half"))
@@ -77,7 +79,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         "fp_a", F.col("half").bitwiseXOR(F.col("flip")).alias("half")
     )
     apart = F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b")))
-    pairs = probes.join(halves.withColumnRenamed("fp", "fp_b"), "half").where(
+    pairs = probes.join(halves.withColumnRenamed("fp", "fp_b").hint("merge"), "half").where(
         (F.col("fp_a") != F.col("fp_b")) & (apart <= max_distance)
     )
     return pairs.select(F.least("fp_a", "fp_b").alias("fp_a"), F.greatest("fp_a", "fp_b").alias("fp_b")).distinct()
@@ -104,7 +106,7 @@ def _first_of_groups(groups: DataFrame, max_distance: int) -> DataFrame:
     components = connected_components(
         linked, pairs.select(F.col("fp_a").alias("src"), F.col("fp_b").alias("dst")), lambda df, _: stored(df, "components")
     )
-    labelled = groups.join(components.withColumnRenamed("id", "fp"), "fp", "left").withColumn(
+    labelled = groups.join(components.withColumnRenamed("id", "fp").hint("merge"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
     first = labelled.groupBy("component").agg(F.min("first_id").alias("first_of_group"))
