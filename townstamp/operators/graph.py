@@ -7,7 +7,8 @@ and always name a vertex of the same component, so at the fixed point each
 vertex holds the least id of its component; the jumps make the number of
 rounds grow roughly with the logarithm of the longest path instead of with
 the path itself.  A round is materialized before the next, so the lineage
-stays one round deep.
+stays one round deep.  Labels are shuffled, never broadcast: every round would
+leave copies of them on the driver.
 
 Links that would pair every member of a group (all keys sharing a code, all
 keys sharing a loose name) are expressed as edges to one hub vertex per
@@ -42,16 +43,16 @@ def connected_components(
     both = checkpoint(both.where(F.col("src") != F.col("dst")).distinct(), -1)
     labels = checkpoint(vertices.select("id").distinct().withColumn("comp", F.col("id")), 0)
     for rnd in count(1):
-        sent = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
+        sent = both.join(labels.hint("merge"), both["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
         best = sent.groupBy("id").agg(F.min("comp").alias("cand"))
-        hop = labels.join(best, on="id", how="left").select(
+        hop = labels.join(best.hint("merge"), on="id", how="left").select(
             "id", F.least(F.col("comp"), F.coalesce(F.col("cand"), F.col("comp"))).alias("comp")
         )
         target = hop.select(F.col("id").alias("_t"), F.col("comp").alias("_tc"))
-        jumped = hop.join(target, hop["comp"] == target["_t"], "left").select(
+        jumped = hop.join(target.hint("merge"), hop["comp"] == target["_t"], "left").select(
             "id", F.least(F.col("comp"), F.coalesce(F.col("_tc"), F.col("comp"))).alias("comp")
         )
-        nxt = jumped.join(labels.select("id", F.col("comp").alias("_old")), on="id").select(
+        nxt = jumped.join(labels.select("id", F.col("comp").alias("_old")).hint("merge"), on="id").select(
             "id", "comp", (F.col("comp") < F.col("_old")).alias("moved")
         )
         nxt = checkpoint(nxt, rnd)
