@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -85,6 +86,41 @@ def test_ingest_quarantines_bad_rows_once(spark, tmp_folder):
     assert feed.ingest_listings(spark, src, out).count() == 3
 
 
+class Plans:
+    """Keeps the physical plan of each query that ends."""
+
+    def __init__(self):
+        self.seen = []
+
+    def onSuccess(self, name, execution, duration):
+        self.seen.append(execution.executedPlan().toString())
+
+    def onFailure(self, name, execution, error):
+        pass
+
+    class Java:
+        implements = ["org.apache.spark.sql.util.QueryExecutionListener"]
+
+
+def plans_of(spark, run):
+    """Physical plans of all queries that ``run`` starts."""
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    plans, manager = Plans(), spark._jsparkSession.listenerManager()
+    manager.register(plans)
+    try:
+        run()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        manager.unregister(plans)
+    return plans.seen
+
+
+def test_ingest_does_not_sort_its_rows(spark, sf0001, tmp_folder):
+    plans = plans_of(spark, lambda: feed.ingest_listings(spark, f"{sf0001}/listings.parquet", f"{tmp_folder}/out"))
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+    assert writes and not any("Sort" in p for p in writes)
+
+
 def test_current_table_merge_is_order_free_and_idempotent(spark, sf0001, tmp_folder):
     raw = spark.read.schema(LISTINGS_SCHEMA).parquet(f"{sf0001}/listings.parquet")
     a = raw.where(F.col("ingested_at") < F.lit("2023-01-01"))

@@ -154,9 +154,11 @@ def ingest_listings(spark: SparkSession, source: str, out: str, bytes_per_trigge
     Each micro-batch is written once, to ``checked/batch=N``, with its valid
     rows under ``valid=true`` and the others, with the reason, under
     ``valid=false``.  A replayed batch overwrites its own folder, and the
-    stream's checkpoint never hands a finished file out again.
+    stream's checkpoint never hands a finished file out again.  A task keeps
+    the files of both kinds open, so that it need not sort its rows by kind.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")  # the stream has a session of its own
         checked = batch.withColumn("reason", _invalid_reason()).withColumn("valid", F.col("reason").isNull())
         checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/checked/batch={batch_id}")
 
