@@ -224,7 +224,8 @@ def test_restamp_merge_equals_fresh_stamping(spark, sf0001, tmp_folder):
     changed = reports.restamp_changes(p.current, old_keys, p.curated_keys)
     changed = p.stage("changes", lambda: changed)
     assert changed.count() > 0
-    merge_restamped(spark, serving, changed)
+    plans = plans_of(spark, lambda: merge_restamped(spark, serving, changed))
+    assert sum("InsertIntoHadoopFsRelationCommand" in p for p in plans) == 1  # rows are written once
     after = spark.read.parquet(serving).select(*STAMP_COLUMNS)
     fresh = matching.stamp(p.current, p.curated_keys).select(*STAMP_COLUMNS)
     assert Counter(rows_of(after)) == Counter(rows_of(fresh))

@@ -27,7 +27,7 @@ def version_order() -> list[Column]:
     job keeps the same version, whichever columns it carries.
     """
     text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in VALUE_COLUMNS])
-    return [F.col("modified_at"), F.col("ingested_at"), F.md5(text).alias("tie")]
+    return [F.col("modified_at"), F.col("ingested_at"), F.unhex(F.md5(text)).alias("tie")]  # sorts like the text, in half the room
 
 
 def latest_versions(listings: DataFrame, by: list[Column | str], columns: list[str]) -> DataFrame:
@@ -38,8 +38,10 @@ def latest_versions(listings: DataFrame, by: list[Column | str], columns: list[s
     the versions they hold before the shuffle.
     """
     keys = listings.select(*by).columns
-    latest = listings.groupBy(*by).agg(F.max(F.struct(*version_order(), *[F.col(c).alias(f"of_{c}") for c in columns])).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.of_{c}").alias(c) for c in columns])
+    held = {c: c if c in ("modified_at", "ingested_at") else f"of_{c}" for c in columns}  # the order has the timestamps
+    others = [F.col(c).alias(of) for c, of in held.items() if of != c]
+    latest = listings.groupBy(*by).agg(F.max(F.struct(*version_order(), *others)).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{of}").alias(c) for c, of in held.items()])
 
 
 def current_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -9,12 +9,16 @@ key and leaves every other file as it was.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townstamp.sources.workspace import materialize, new_run_dir
+from townstamp.sources.workspace import sized_broadcast
 
 LAYOUT = ["stateorprovince", "part"]
+KEY = ["stateorprovince", "countyfipscode", "citynamenorm"]
 
 
 def key_part(parts: int) -> Column:
@@ -35,16 +39,19 @@ def _laid_out(rows: DataFrame):
 def merge_restamped(spark: SparkSession, serving: str, changed: DataFrame, parts: int = 16) -> None:
     """Apply ``changed`` (listing_id, state, county, clean name, new_citycode) to the serving table.
 
-    Only the parts with changed listings are read, staged (they are read and
-    rewritten) and replaced by dynamic partition overwrite.  ``parts`` is as
-    the table was written with.
+    Only the parts with changed listings are read and replaced, by dynamic
+    partition overwrite: it puts new files in place after all old ones were
+    read.  Of these parts only listings whose key has a change are shuffled to
+    find their new code.  ``parts`` is as the table was written with.
     """
     current = spark.read.parquet(serving)
     touched = changed.select(F.col("stateorprovince").alias("_state"), key_part(parts).alias("_part")).distinct()
     here = current["stateorprovince"].eqNullSafe(touched["_state"]) & (current["part"] == touched["_part"])
-    affected = current.join(touched, here, "left_semi")
-    staged = materialize(_apply(affected, changed, current.columns), new_run_dir(spark, "serving_stage"), resume=False)
-    _laid_out(staged).parquet(serving)
+    keys = sized_broadcast(changed.select(*[F.col(c).alias(f"_{c}") for c in KEY]).distinct())
+    same_key = reduce(and_, [current[c].eqNullSafe(keys[f"_{c}"]) for c in KEY])
+    others = current.join(touched, here, "left_semi").join(keys, same_key, "left_anti")
+    restamped = _apply(current.join(keys, same_key, "left_semi"), changed, current.columns)
+    _laid_out(restamped.unionByName(others)).parquet(serving)
 
 
 def _apply(rows: DataFrame, changed: DataFrame, cols: list[str]) -> DataFrame:
