@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -469,6 +470,39 @@ def test_context_counts_in_all_texts(spark, monkeypatch):
     assert with_pairs[52] > with_pairs[51] + 1
 
 
+def test_blocks_of_texts_share_their_counts_and_move_few_bytes(spark):
+    """Each different word or pair of a block is asked for once, in a few bytes, however often it stands there."""
+    texts = [[words(i, 300) for i in range(40)], [words(i, 300) for i in range(20, 60)], ["x y", None, ""]]
+    blocks = [pa.table({"text": pa.array(t, pa.string()), "teaches": [True] * len(t), "block": [b] * len(t)}) for b, t in enumerate(texts)]
+    asked = [scoring._ask(block, 3) for block in blocks]
+    for block, own in zip(blocks, asked):
+        again = scoring._ask(pa.concat_tables([block] * 5), 3)
+        assert again["keys"].to_pylist() == own["keys"].to_pylist()
+    everything = scoring._ask(pa.concat_tables(blocks), 3)
+    whole = {b: dict(zip(np.cumsum(scoring._unpack(k)), scoring._unpack(n))) for b, k, n in zip(*(everything[c].to_pylist() for c in ("bucket", "keys", "n")))}
+    held = {(r["block"], r["bucket"]): r for t in asked for r in t.to_pylist()}
+    for bucket in range(3):
+        rows = pa.Table.from_pylist([r for (_, b), r in held.items() if b == bucket], scoring.ASKED)
+        for answer in scoring._answer(rows).to_pylist():
+            own = held[answer["block"], bucket]
+            keys, n = np.cumsum(scoring._unpack(own["keys"])), scoring._unpack(own["n"])
+            n[np.cumsum(scoring._unpack(answer["keys"]))] = scoring._unpack(answer["n"])
+            assert dict(zip(keys, n)) == {k: whole[bucket][k] for k in keys}
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    rows = [(i, words(i % 25, 60)) for i in range(60)] + [(70, None), (70, "x y"), (None, "bolira"), (None, None)]
+    docs, ranks = docs_of(spark, rows), scoring.read_ranks()
+    found = []
+    for size in (scoring.BLOCK_BYTES, 500):
+        monkeypatch.setattr(scoring, "BLOCK_BYTES", size)
+        got = scoring.score_texts(docs, F.col("doc_id") < 50, ranks, sample_texts=0).collect()
+        found.append(sorted([(r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 2)) for r in got]))
+    assert len(found[0]) == len(rows)
+    for one, many in zip(*found):
+        assert one[:4] == many[:4] and one[4] == pytest.approx(many[4], abs=0.02)
+
+
 # -- empty and odd tables ------------------------------------------------------------
 def test_empty_and_odd_tables(spark):
     bench = spark.createDataFrame([(1, None)], "item_id long, text string")

@@ -11,6 +11,7 @@ import numpy as np
 
 WINDOW, OVERLAP, WIDTH = 24, 4, 24
 CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+ONES = np.ones(WINDOW, np.float32)
 SCALE = np.float32(WIDTH**-0.5)
 WINDOWS_AT_ONCE = 64
 
@@ -136,11 +137,27 @@ class Attention:
 
     def score(self, symbols: np.ndarray, following: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probability of each class in ``following``, in a stream of texts of these lengths."""
-        out = np.zeros(len(symbols), np.float32)
+        w, out = self.w, np.zeros(len(symbols), np.float32)
         places, scored = windows(lengths)
-        tables = self.tables()
+        token, place = self.tables()
+        for table in (token, place):
+            table[:, 3 * WIDTH :] = table[:, 3 * WIDTH :] @ w["out"]  # what is seen is only ever used so
         for at in range(0, len(places), WINDOWS_AT_ONCE):
             here, own = places[at : at + WINDOWS_AT_ONCE], scored[at : at + WINDOWS_AT_ONCE]
-            p = np.take_along_axis(self.forward(symbols[here], tables)["p"], following[here][:, :, None], 2)[:, :, 0]
-            out[here[own]] = p[own]
+            both = token[symbols[here]]
+            both += place
+            x, q, k, v = (both[..., i : i + WIDTH] for i in range(0, 4 * WIDTH, WIDTH))
+            look = q @ k.transpose(0, 2, 1)
+            np.exp(np.clip(look, -30, 30, out=look), out=look)
+            look *= CAUSAL
+            h = look @ v
+            h /= (look.reshape(-1, WINDOW) @ ONES).reshape(-1, WINDOW, 1)
+            h += x
+            h = h[own]
+            up = h @ w["hidden"]
+            h += np.maximum(up, 0, out=up) @ w["back"]
+            odds = h @ w["guess"]
+            np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
+            here = here[own]
+            out[here] = odds[np.arange(len(here)), following[here]] / odds.sum(1)
         return out

@@ -22,10 +22,12 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from townstamp.llm.attention import Attention, classes_of
 from townstamp.llm.common import lower_ascii, stored
@@ -34,10 +36,14 @@ from townstamp.llm.common import lower_ascii, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = b""  # no word is empty
 WORDS_KEPT = 400_000
-SYMBOLS_AT_ONCE = 1 << 18
 FREQUENT_SHARE = 1_000_000  # a word is frequent if it is at least so rare a part of all, so there are no more than that
 FREQUENT_AT_LEAST = 5  # times; in small corpora too, rare words teach how words are spelled
 FOLLOWING = 0.1  # the part of a prediction that comes from the word before
+BLOCK_BYTES, BLOCKS_A_BUCKET = 3_000_000, 4  # of texts that are scored together, and of blocks whose counts fill one task
+KEY_BITS = 48  # of the hash of a word or pair
+KEYS = 1 << KEY_BITS
+ASKED_TYPES = "bucket long, block long, keys binary, n binary"
+ASKED = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -182,12 +188,12 @@ class LanguageModel:
         self.state, self.attention = state, Attention(state["weights"])
         self.words = Vocabulary(state["ranks"], state["frequent"])
 
-    def score(self, texts: list[str | None]) -> pd.DataFrame:
-        """A row per text: its tokens; for frequent words their number and the sum of log10(count + 1); and for
-        each token the hash of its word, its log10 probability, and, where the word is not frequent, the log10 of
-        how many times such a word is expected by its spelling, to weigh against its count."""
-        stream, sizes = _stream(texts)
-        numbers = self.words.look_up(stream)
+    def likely(self, numbers: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word, before what it follows counts.
+
+        ``numbers`` are the words of texts of these ``sizes``, ``times`` how often training has each.  A word that is not
+        frequent is weighed by its count against how many times such a word is expected by its spelling.
+        """
         raw, lengths = self.words.spell(numbers)
         first, begins = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
         before = self.state["symbol"][np.concatenate([raw[:1], raw[:-1]])]
@@ -198,15 +204,11 @@ class LanguageModel:
         frequent = counts > 0
         logs, start = np.log(np.maximum(likely, 1e-30)), raw[begins]
         score, new = np.add.reduceat(logs, begins), self.state["new"][start]
-        expected = (score - logs[begins] + np.log(new)) / np.log(10)
+        expected = score - logs[begins] + np.log(new)
         score += np.log(np.where(frequent, np.maximum(counts, 1) / np.maximum(self.state["whole"][start], 1), new / (self.state["often"][start] + new)))
-        expected[frequent] = np.nan
-        parts = (self.words.hashes[numbers], (score / np.log(10)).astype(np.float32), expected.astype(np.float32))
-        return pd.DataFrame({
-            "n_tokens": sizes, "n_frequent": np.add.reduceat(frequent.astype(np.int64), first),
-            "frequent_sum": np.add.reduceat(np.log10(counts + 1.0) * frequent, first),
-            **{name: np.split(part, first[1:]) for name, part in zip(("words", "likely", "expected"), parts)},
-        })
+        met = ~frequent & (times > 0)
+        score[met] += np.logaddexp(np.log(times[met]) - expected[met], 0)
+        return score / np.log(10)
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -215,46 +217,94 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
 
 
-def _parts(texts: pd.Series) -> Iterator[list[str | None]]:
-    """Texts in lists of bounded length; a very long text has its own."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text or "") > SYMBOLS_AT_ONCE:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text or "")
-    yield part
-
-
-SCORES = "n_tokens long, n_frequent long, frequent_sum double, words array<long>, likely array<float>, expected array<float>"
-
-
-def _log_sum(a: Column, b: Column) -> Column:
-    """log10 of the sum of two numbers given by their log10, for very small ones too."""
-    return F.greatest(a, b) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(a - b)))
-
-
-def _followers(tokens: DataFrame, known: DataFrame) -> DataFrame:
-    """Words that came after the same word more than once: (pair, share, n).
-
-    ``tokens``: (before, word) of all training texts; ``known``: (word, n).  One
-    time is taken off each count, as a pair met once says little about other
-    texts, and ``share`` is what is left of it among all that follows the word
-    before.  ``n`` is the count of the word itself.
-    """
-    pairs = tokens.groupBy("before", "word").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    before = known.select(F.col("word").alias("before"), F.col("n").alias("all"))
-    return pairs.join(before, "before").join(known, "word").select(
-        F.xxhash64("before", "word").alias("pair"), ((F.col("times") - 1) / F.col("all")).alias("share"), "n"
-    )
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers by bytes of equal weight; small numbers then compress well in a shuffle."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel().astype(np.int64)
+
+
+def _pairs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before; a text follows an end."""
+    before = np.concatenate([words[-1:], words[:-1]])
+    before[np.cumsum(sizes) - sizes] = words[-1]
+    return before * np.int64(0x1E3779B97F4A7C15) + words
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (64 - KEY_BITS) & KEYS - 1
+
+
+def _counted(words: np.ndarray, pairs: np.ndarray, teaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words and pairs, sorted, and how often each stands where ``teaches`` holds."""
+    found, n = np.unique(np.concatenate([_key(words) << 1 | teaches, _key(pairs) << 1 | teaches]), return_counts=True)
+    first = np.flatnonzero(np.diff(found >> 1, prepend=-1))
+    return found[first] >> 1, np.add.reduceat(n * (found & 1), first)
+
+
+def _ask(texts: pa.Table, buckets: int) -> pa.Table:
+    """What a block of texts holds, by the range of keys in which the counts of all blocks meet."""
+    stream, sizes = _stream(texts["text"].to_pylist())
+    place, different = pd.factorize(np.array(stream, object))
+    words = _hashes(different)[place]
+    keys, n = _counted(words, _pairs(words, sizes), np.repeat(texts["teaches"].to_numpy(), sizes))
+    cuts = np.searchsorted(keys, np.arange(buckets + 1) * -(-KEYS // buckets))
+    rows = [(b, _pack(np.diff(keys[i:j], prepend=0)), _pack(n[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+    block = texts["block"][0].as_py()
+    return pa.Table.from_pylist([{"bucket": b, "block": block, "keys": k, "n": n} for b, k, n in rows], ASKED)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each block, which of its keys others count too, by their places in what it asked, and the sums."""
+    keys = [np.cumsum(_unpack(k)) for k in asked["keys"].to_pylist()]
+    own = np.concatenate([_unpack(n) for n in asked["n"].to_pylist()])
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    total = np.bincount(place, own)[place].astype(np.int64)
+    rows, end = [], 0
+    for block, size in zip(asked["block"].to_pylist(), map(len, keys)):
+        here, end = slice(end, end + size), end + size
+        more = np.flatnonzero(total[here] != own[here])
+        rows.append({"bucket": asked["bucket"][0].as_py(), "block": block, "keys": _pack(np.diff(more, prepend=0)), "n": _pack(total[here][more])})
+    return pa.Table.from_pylist(rows, ASKED)
+
+
+def _score(model: LanguageModel, texts: pa.Table, answers: pa.Table, buckets: int) -> dict[str, np.ndarray]:
+    """Sizes and scores of a block of texts, given what other blocks count of its words and pairs."""
+    stream, sizes = _stream(texts["text"].to_pylist())
+    numbers = model.words.look_up(stream)
+    del stream
+    words = model.words.hashes[numbers]
+    pairs, first = _pairs(words, sizes), np.cumsum(sizes) - sizes
+    keys, n = _counted(words, pairs, np.repeat(texts["teaches"].to_numpy(), sizes))
+    for bucket, places, totals in zip(*(answers[c].to_pylist() for c in ("bucket", "keys", "n"))):
+        n[np.searchsorted(keys, bucket * -(-KEYS // buckets)) + np.cumsum(_unpack(places))] = _unpack(totals)
+
+    met = np.flatnonzero(np.bincount(numbers))
+    by_number = np.zeros(met[-1] + 1, np.int64)
+    by_number[met] = n[np.searchsorted(keys, _key(model.words.hashes[met]))]
+    times, together = by_number[numbers], n[np.searchsorted(keys, _key(pairs))]
+    before = np.concatenate([times[-1:], times[:-1]])
+    before[first] = times[-1]  # a text follows an end
+
+    # one time is taken off each pair's count, as a pair met once says little about other texts
+    score, follows = model.likely(numbers, sizes, times) + np.log10(1 - FOLLOWING), np.flatnonzero(together > 1)
+    share = (together[follows] - 1) / before[follows]
+    score[follows] = np.logaddexp(score[follows] * np.log(10), np.log(share * FOLLOWING)) / np.log(10)
+    return {
+        "n_tokens": sizes, "n_known": np.add.reduceat((times > 0).astype(np.int64), first),
+        "base_score": np.add.reduceat(np.log10(times + 1.0), first), "score": np.add.reduceat(score, first),
+    }
 
 
 def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int], sample_texts: int = 4000) -> DataFrame:
     """Scores every text of ``docs`` (doc_id, text, ...) with what those for which ``training`` holds teach.
 
     The attention model learns from about ``sample_texts`` texts, dealt by hash;
-    words, their spellings and what they follow are counted in all.  Returns
+    words, their spellings and what they follow are counted in all.  Texts are
+    read in blocks: each asks once for every different word and pair in it, and
+    gets back the counts that other blocks add to its own.  Returns
     doc_id, n_tokens, n_known (tokens that training has), train_tokens,
     base_score (the log10 probability by word counts alone, one added to each)
     and score (the model's).  Null texts are scored like empty ones.
@@ -263,48 +313,32 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int], samp
     taught = marked.where("teaches")
     counts = stored(word_counts(taught.select("text")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    size, n_taught = marked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(F.col("teaches") & F.col("text").isNotNull())).first()
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33) / float(1 << 31)
     texts = taught.where(F.col("text").isNotNull()).select("doc_id", "text")
-    sample = texts.where(place < sample_texts / max(1, texts.count())).orderBy("doc_id", "text").select("text").toPandas()
+    sample = texts.where(place < sample_texts / max(1, n_taught)).orderBy("doc_id", "text").select("text").toPandas()
     is_frequent = (F.col("word") == "") | ((F.col("n") * FREQUENT_SHARE >= total) & (F.col("n") >= FREQUENT_AT_LEAST))
     spelled = symbol_counts(counts.where(~is_frequent), ranks).toPandas()
     frequent = counts.where(is_frequent).toPandas()
     state = train(list(sample["text"]), ranks, {w.encode(): int(n) for w, n in zip(frequent["word"], frequent["n"])}, spelled)
     shared, ready = docs.sparkSession.sparkContext.broadcast(state), []
 
-    @F.pandas_udf(SCORES)
-    def score(texts: pd.Series) -> pd.DataFrame:
+    blocks = 1 + size // BLOCK_BYTES
+    buckets = 1 + blocks // BLOCKS_A_BUCKET
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not ready:
             ready.append(LanguageModel(shared.value))
-        return pd.concat([ready[0].score(part) for part in _parts(texts)], ignore_index=True)
-
-    scored = marked.select("doc_id", "teaches", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
-    scored = stored(scored.select("doc_id", "teaches", "row", "s.*"), "text-scores")
-    known = counts.select(F.xxhash64("word").alias("word"), "n")
-
-    # what rare words gain by their count
-    each = scored.select("row", F.inline(F.arrays_zip("words", "expected"))).where(~F.isnan("expected"))
-    gain = _log_sum(F.log10("n") - F.col("expected"), F.lit(0.0))
-    rare = each.join(known, F.col("words") == F.col("word")).groupBy("row").agg(
-        F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.sum(gain).alias("gain")
-    )
-
-    # what words gain by the word before; a text follows an end
-    before = F.concat(F.array(F.xxhash64(F.lit(""))), F.slice("words", F.lit(1), F.size("words") - 1)).alias("before")
-    lined_up = scored.select("row", "teaches", before, F.col("words").alias("word"), "likely", "expected")
-    followers = _followers(lined_up.where("teaches").select(F.inline(F.arrays_zip("before", "word"))), known)
-    each = lined_up.select("row", F.inline(F.arrays_zip("before", "word", "likely", "expected"))).select(
-        "row", F.xxhash64("before", "word").alias("pair"), "likely", "expected"
+        found = _score(ready[0], texts, answers, buckets)
+        return pa.table([texts["doc_id"], *found.values()], ["doc_id", *found])
+
+    dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    asked = dealt.groupBy("block").applyInArrow(lambda texts: _ask(texts, buckets), ASKED_TYPES)
+    answers = asked.groupBy("bucket").applyInArrow(_answer, ASKED_TYPES)
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, StructType([docs.schema["doc_id"], *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
     )
-    likely = F.col("likely") + F.when(F.isnan("expected"), 0.0).otherwise(gain)
-    more = _log_sum(F.log10(F.col("share") * FOLLOWING / (1 - FOLLOWING)) - likely, F.lit(0.0))
-    following = each.join(followers, "pair").groupBy("row").agg(F.sum(more).alias("more"))
-
-    none = F.lit(0.0)
-    base = F.col("frequent_sum") + F.coalesce("rare_sum", none) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))
-    alone = F.aggregate("likely", none, lambda sum_, x: sum_ + x) + F.coalesce("gain", none)
-    return scored.join(rare, "row", "left").join(following, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (alone + F.coalesce("more", none) + F.col("n_tokens") * F.log10(F.lit(1 - FOLLOWING))).alias("score"),
+    return scored.select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"), "score",
     )
