@@ -470,6 +470,20 @@ def test_context_counts_in_all_texts(spark, monkeypatch):
     assert with_pairs[52] > with_pairs[51] + 1
 
 
+def test_all_texts_teach_the_attention_model(spark, monkeypatch):
+    """Tasks learn from every stream of symbols, and what each has learned enters the weights."""
+    monkeypatch.setattr(scoring, "RATE", 0.05)  # as there is little to learn from
+    cycles = [np.tile(np.array(c, np.uint16), 300_000) for c in ([0, 1, 2], [3, 5, 4])]
+    streams = spark.createDataFrame([(bytearray(c.tobytes()),) for c in cycles], "symbols binary").repartition(2)
+    beside = scoring.neighbours_in_all(streams, 6).reshape(6, 12)
+    assert beside[1, 0] == beside[4, 5] == 300_000 and beside[1, 6 + 2] == 300_000 and beside[1, 3] == 0
+    start = Attention.untrained(6, 6).w
+    learned = scoring.learn_from_all(streams, start, np.arange(6))
+    for c in cycles:
+        before, after = (Attention(w).score(c[:200], c[1:201], np.array([200])).mean() for w in (start, learned))
+        assert after > 1.5 * before  # one task has seen each cycle, and the weights are the mean of two
+
+
 def test_blocks_of_texts_share_their_counts_and_move_few_bytes(spark):
     """Each different word or pair of a block is asked for once, in a few bytes, however often it stands there."""
     texts = [[words(i, 300) for i in range(40)], [words(i, 300) for i in range(20, 60)], ["x y", None, ""]]

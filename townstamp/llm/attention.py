@@ -16,17 +16,21 @@ SCALE = np.float32(WIDTH**-0.5)
 WINDOWS_AT_ONCE = 64
 
 
-def classes_of(symbols: np.ndarray, kinds: int, classes: int, rounds: int = 12) -> np.ndarray:
-    """Groups symbols that stand beside the same neighbours; ``symbols``: a stream of ids below ``kinds``."""
+def neighbours(symbols: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each symbol of a stream follows, and comes before, each of the most frequent ones: a row per symbol, laid end to end."""
     common = min(kinds, 256)  # ids are by frequency
-    beside = np.zeros((kinds, 2 * common), np.float32)
-    for own, other, at in ((symbols[1:], symbols[:-1], 0), (symbols[:-1], symbols[1:], common)):
-        near = other < common
-        np.add.at(beside, (own[near], other[near] + at), 1)
+    before, after = symbols[:-1].astype(np.int64), symbols[1:].astype(np.int64)
+    found = [own[other < common] * 2 * common + other[other < common] + at for own, other, at in ((after, before, 0), (before, after, common))]
+    return np.bincount(np.concatenate(found), minlength=2 * common * kinds)
+
+
+def classes_of(beside: np.ndarray, count: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
+    """Groups symbols that stand beside the same neighbours; ``count``: how often each stands."""
+    beside = beside.reshape(len(count), -1).astype(np.float32)
     beside = np.sqrt(beside / np.maximum(beside.sum(1, keepdims=True), 1))
     _, vectors = np.linalg.eigh(beside.T @ beside)
-    points = beside @ vectors[:, -min(24, 2 * common) :]
-    weight = np.bincount(symbols, minlength=kinds).astype(np.float32) ** 0.5
+    points = beside @ vectors[:, -min(24, beside.shape[1]) :]
+    weight = count.astype(np.float32) ** 0.5
     centres = points[:classes].copy()
     for _ in range(rounds):
         group = ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
@@ -66,82 +70,72 @@ class Attention:
         }
         return cls({n: (random.standard_normal(s) * (0.3 if n == "token" else WIDTH**-0.5 / 2)).astype(np.float32) for n, s in shapes.items()})
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """The vector, query, key and value of each symbol, and of each place, side by side."""
-        turn = np.hstack([np.eye(WIDTH, dtype=np.float32), self.w["query"] * SCALE, self.w["key"], self.w["value"]])
-        return self.w["token"] @ turn, self.w["place"] @ turn
-
-    def forward(self, symbols: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
-        """``symbols``: a row per window.  The last result is the probability of each next class."""
-        w, s = self.w, {}
-        both = tables[0][symbols]
-        both += tables[1]
-        s["x"], s["q"], s["k"], s["v"] = (both[..., at : at + WIDTH] for at in range(0, 4 * WIDTH, WIDTH))
-        s["look"] = look = s["q"] @ s["k"].transpose(0, 2, 1)
-        np.exp(np.clip(look, -30, 30, out=look), out=look)
-        look *= CAUSAL
-        look /= np.einsum("wij->wi", look)[:, :, None]
-        s["seen"] = s["look"] @ s["v"]
-        s["h"] = s["x"] + s["seen"] @ w["out"]
-        s["up"] = np.maximum(s["h"] @ w["hidden"], 0)
-        s["z"] = s["h"] + s["up"] @ w["back"]
-        s["p"] = odds = s["z"] @ w["guess"]
-        np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
-        odds /= np.einsum("wic->wi", odds)[:, :, None]
-        return s
+    def turn(self) -> np.ndarray:
+        """What makes a vector into itself, its query, its key and what it adds where it is seen, side by side."""
+        return np.hstack([np.eye(WIDTH, dtype=np.float32), self.w["query"] * SCALE, self.w["key"], self.w["value"] @ self.w["out"]])
 
     def gradients(self, symbols: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss of predicting the classes ``following``, and its gradient by weight."""
-        w, s, g = self.w, self.forward(symbols, self.tables()), {}
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        rows = np.arange(symbols.size)
-        loss = -np.log(np.maximum(flat(s["p"])[rows, following.ravel()], 1e-30)).mean()
-        d = flat(s["p"]).copy()
-        d[rows, following.ravel()] -= 1
-        d = (d / symbols.size).reshape(s["p"].shape)
-        g["guess"] = flat(s["z"]).T @ flat(d)
-        dz = d @ w["guess"].T
-        g["back"] = flat(s["up"]).T @ flat(dz)
-        up = (dz @ w["back"].T) * (s["up"] > 0)
-        g["hidden"] = flat(s["h"]).T @ flat(up)
-        dh = dz + up @ w["hidden"].T
-        g["out"] = flat(s["seen"]).T @ flat(dh)
-        seen = dh @ w["out"].T
-        look = seen @ s["v"].transpose(0, 2, 1)
-        look = s["look"] * (look - (look * s["look"]).sum(2, keepdims=True))
-        parts = {"query": look @ s["k"] * SCALE, "key": look.transpose(0, 2, 1) @ s["q"], "value": s["look"].transpose(0, 2, 1) @ seen}
-        dx = dh
-        for name, part in parts.items():
-            g[name] = flat(s["x"]).T @ flat(part)
-            dx = dx + part @ w[name].T
-        g["place"] = dx.sum(0)
+        """Mean loss of predicting the classes ``following``, and its gradient by weight; ``symbols``: a row per window."""
+        w, g, turn, n = self.w, {}, self.turn(), symbols.size
+        both = (w["token"] @ turn)[symbols]
+        both += w["place"] @ turn
+        x, q, k, v = (both[..., at : at + WIDTH] for at in range(0, 4 * WIDTH, WIDTH))
+        look = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(look, -30, 30, out=look), out=look)
+        look *= CAUSAL
+        look /= (look.reshape(-1, WINDOW) @ ONES).reshape(-1, WINDOW, 1)
+        h = (look @ v + x).reshape(n, WIDTH)
+        up = np.maximum(h @ w["hidden"], 0)
+        z = up @ w["back"] + h
+        d = z @ w["guess"]
+        np.exp(np.clip(d, -60, 60, out=d), out=d)
+        d /= d.sum(1, keepdims=True)
+        each, right = np.arange(n), following.ravel()
+        loss = -np.log(np.maximum(d[each, right], 1e-30)).mean()
+        d[each, right] -= 1
+        d /= n
+
+        g["guess"] = z.T @ d
+        dh = d @ w["guess"].T
+        g["back"] = up.T @ dh
+        dup = dh @ w["back"].T
+        dup *= up > 0
+        g["hidden"] = h.T @ dup
+        dh += dup @ w["hidden"].T
+        seen = dh.reshape(x.shape)
+        dlook = seen @ v.transpose(0, 2, 1)
+        dlook *= look
+        dlook -= look * (dlook.reshape(-1, WINDOW) @ ONES).reshape(-1, WINDOW, 1)
+        parts = np.empty((*symbols.shape, 3 * WIDTH), both.dtype)
+        parts[..., :WIDTH], parts[..., WIDTH : 2 * WIDTH], parts[..., 2 * WIDTH :] = dlook @ k, dlook.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ seen
+        parts = parts.reshape(n, 3 * WIDTH)
+        query, g["key"], added = np.split(x.reshape(n, WIDTH).T @ parts, 3, axis=1)
+        g["query"], g["value"], g["out"] = query * SCALE, added @ w["out"].T, w["value"].T @ added
+        dh += parts @ turn[:, WIDTH:].T
+        g["place"] = dh.reshape(x.shape).sum(0)
+        order = np.argsort(symbols, axis=None, kind="stable")
+        sorted_symbols = symbols.ravel()[order]
+        first = np.flatnonzero(np.concatenate([[True], sorted_symbols[1:] != sorted_symbols[:-1]]))
         g["token"] = np.zeros_like(w["token"])
-        np.add.at(g["token"], symbols.ravel(), flat(dx))
+        g["token"][sorted_symbols[first]] = np.add.reduceat(dh[order], first)
         return float(loss), g
 
     def train(self, symbols: np.ndarray, following: np.ndarray, steps: int, batch: int = 64, rate: float = 0.01, seed: int = 7) -> list[float]:
-        """Adam over random windows of a stream; returns the loss of each step."""
-        random, losses = np.random.default_rng(seed), []
-        first, second = ({n: np.zeros_like(v) for n, v in self.w.items()} for _ in range(2))
+        """Learns from random windows of a stream; returns the loss of each step."""
+        random, adam, losses = np.random.default_rng(seed), Adam(self.w), []
         for step in range(1, steps + 1):
             at = random.integers(0, max(1, len(symbols) - WINDOW), batch)[:, None] + np.arange(WINDOW)
             at = np.minimum(at, len(symbols) - 1)
             loss, g = self.gradients(symbols[at], following[at])
             losses.append(loss)
-            now = rate * min(1, step / 30) * (1 - step / (steps + 1))
-            for n in self.w:
-                first[n] += 0.1 * (g[n] - first[n])
-                second[n] += 0.01 * (g[n] ** 2 - second[n])
-                self.w[n] -= (now * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            adam.step(g, rate * (1 - step / (steps + 1)))
         return losses
 
     def score(self, symbols: np.ndarray, following: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probability of each class in ``following``, in a stream of texts of these lengths."""
         w, out = self.w, np.zeros(len(symbols), np.float32)
         places, scored = windows(lengths)
-        token, place = self.tables()
-        for table in (token, place):
-            table[:, 3 * WIDTH :] = table[:, 3 * WIDTH :] @ w["out"]  # what is seen is only ever used so
+        token, place = w["token"] @ self.turn(), w["place"] @ self.turn()
         for at in range(0, len(places), WINDOWS_AT_ONCE):
             here, own = places[at : at + WINDOWS_AT_ONCE], scored[at : at + WINDOWS_AT_ONCE]
             both = token[symbols[here]]
@@ -161,3 +155,20 @@ class Attention:
             here = here[own]
             out[here] = odds[np.arange(len(here)), following[here]] / odds.sum(1)
         return out
+
+
+
+class Adam:
+    """Changes weights in place by their gradients, gently in the first steps."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.w, self.steps = weights, 0
+        self.first, self.second = ({n: np.zeros_like(v) for n, v in weights.items()} for _ in range(2))
+
+    def step(self, g: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        now = rate * min(1, self.steps / 30) / (1 - 0.9**self.steps)
+        for n, w in self.w.items():
+            self.first[n] += 0.1 * (g[n] - self.first[n])
+            self.second[n] += 0.01 * (g[n] ** 2 - self.second[n])
+            w -= (now * self.first[n] / (np.sqrt(self.second[n] / (1 - 0.99**self.steps)) + 1e-8)).astype(w.dtype)

@@ -1,8 +1,8 @@
 """Scoring texts with a language model learned from the corpus.
 
-A causal self-attention model of subwords, trained on a bounded sample, tells
-from the context which kind of subword comes next; all else is counted in all
-training texts.  Words that are frequent there stand as one symbol and share its
+A causal self-attention model of subwords tells from the context which kind of
+subword comes next.  All training texts teach it, task by task, and all else is
+counted in them.  Words that are frequent there stand as one symbol and share its
 probability by their counts.  Of other words the context tells the first
 subword; the rest is told by the word's count among those that begin alike, and,
 as far as new words are to be expected there, by spelling on.  A small part of
@@ -15,6 +15,7 @@ end token, which is counted like a word.
 from __future__ import annotations
 
 import base64
+import operator
 import os
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -23,14 +24,15 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from townstamp.llm.attention import Attention, classes_of
-from townstamp.llm.common import lower_ascii, stored
+from townstamp.llm.attention import WINDOW, Adam, Attention, classes_of, neighbours
+from townstamp.llm.common import stored
 
 #: How a .tiktoken vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,18 +42,42 @@ FREQUENT_SHARE = 1_000_000  # a word is frequent if it is at least so rare a par
 FREQUENT_AT_LEAST = 5  # times; in small corpora too, rare words teach how words are spelled
 FOLLOWING = 0.1  # the part of a prediction that comes from the word before
 BLOCK_BYTES, BLOCKS_A_BUCKET = 3_000_000, 4  # of texts that are scored together, and of blocks whose counts fill one task
+PORTION_BYTES = 3_000_000  # of texts that are split into words at once
+ROUNDS, WINDOWS_A_STEP, RATE = 4, 256, 0.001  # of learning from all texts: how often what tasks have learned is averaged
 KEY_BITS = 48  # of the hash of a word or pair
 KEYS = 1 << KEY_BITS
 ASKED_TYPES = "bucket long, block long, keys binary, n binary"
 ASKED = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
 
 
+def _stream(texts: pa.Array | pa.ChunkedArray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of the texts with their ends, which of them each token is, and how many tokens each text has."""
+    lowered = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    ended = pc.if_else(pc.equal(lowered, ""), "", pc.binary_join_element_wise(lowered, "", " "))  # so that an empty word comes last
+    split = pc.ascii_split_whitespace(ended)
+    if isinstance(split, pa.ChunkedArray):
+        split = split.combine_chunks()
+    words = split.flatten().dictionary_encode()
+    return words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The first column by some texts at a time, also where texts are long."""
+    for batch in batches:
+        texts = batch.column(0)
+        size = max(1, len(texts) * PORTION_BYTES // max(PORTION_BYTES, texts.nbytes))
+        yield from (texts.slice(at, size) for at in range(0, len(texts), size))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) of ``texts`` (text): how often each word stands, and the end of a text, as the empty word."""
-    words = texts.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where(F.col("word") != "")
-    lowered = F.when(F.lower("word") == F.col("word"), F.col("word")).otherwise(lower_ascii("word"))  # few words need it
-    ends = texts.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(F.lit("").alias("word"), "n")
-    return words.groupBy(lowered.alias("word")).agg(F.count(F.lit(1)).alias("n")).unionByName(ends)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _portions(batches):
+            words, place, _ = _stream(some)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(np.bincount(place))], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Vocabulary:
@@ -144,23 +170,14 @@ def symbol_counts(counts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return found.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in ("n", "often", "kinds")])
 
 
-def _stream(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
-    """All words of the texts with their ends, and how many each text has."""
-    split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    return list(chain.from_iterable([*w, END] for w in split)), np.array([len(w) + 1 for w in split])
+def describe(ranks: dict[bytes, int], frequent: dict[bytes, int], spelled: pd.DataFrame, kinds: int = 5000) -> dict[str, Any]:
+    """What the counts of all training texts tell of symbols; ``spelled``: the symbol counts of all words that are not frequent.
 
-
-def train(texts: list[str], ranks: dict[bytes, int], frequent: dict[bytes, int], spelled: pd.DataFrame, kinds: int = 5000, classes: int = 40, steps: int = 1000) -> dict[str, Any]:
-    """Learns the classes of symbols, their shares within a class, and the attention model.
-
-    ``texts`` is a sample; ``frequent`` and ``spelled``, the symbol counts of
-    all other words, are of all training texts.  The result holds plain values
-    only, as they are sent to the executors.  ``often`` and ``new`` count words
-    and different words by their first symbol.  The ``kinds`` most frequent
-    symbols are known; others share three symbols.
+    The ``kinds`` most frequent symbols are known; others share three symbols.  ``symbol`` maps to these, ``known`` counts
+    them.  ``often`` and ``new`` count words and different words by their first symbol.  The result holds plain values
+    only, as it is sent to the executors.
     """
     words = Vocabulary(ranks, frequent)
-    raw = words.spell(words.look_up(_stream(texts or [""])[0]))[0]
     numbers = words.look_up(list(frequent))
     whole = np.bincount(words.symbols[words.begins[numbers]], words.counts[numbers], words.end + 1)
     n, often, new = (np.bincount(spelled["symbol"].astype(np.int64), spelled[c].astype(float), words.end + 1) for c in ("n", "often", "kinds"))
@@ -169,18 +186,85 @@ def train(texts: list[str], ranks: dict[bytes, int], frequent: dict[bytes, int],
     known = np.argsort(-count, kind="stable")[: min(kinds, int((count > 0).sum()))]
     symbol = np.arange(words.end + 1) % 3 + len(known)
     symbol[known] = np.arange(len(known))
-    group = np.concatenate([classes_of(symbol[raw], len(known) + 3, classes - 3)[:-3], classes - 3 + np.arange(3)])[symbol]
-
-    weight = count + 0.1
-    share = weight / np.bincount(group, weight, classes)[group]
-    model = Attention.untrained(len(known) + 3, classes)
-    model.train(symbol[np.concatenate([[words.end], raw[:-1]])], group[raw], steps)
     return {
-        "ranks": ranks, "frequent": frequent, "weights": model.w, "symbol": symbol, "group": group, "share": share, "whole": whole,
-        "often": often, "new": np.maximum(1, new),
+        "ranks": ranks, "frequent": frequent, "symbol": symbol.astype(np.uint16), "count": count, "known": np.bincount(symbol, count, len(known) + 3),
+        "whole": whole, "often": often, "new": np.maximum(1, new),
     }
 
 
+def classify(state: dict[str, Any], beside: np.ndarray, classes: int = 40) -> dict[str, Any]:
+    """The class of each symbol by its neighbours, and its share of the class."""
+    own = np.concatenate([classes_of(beside, state["known"], classes - 3)[:-3], classes - 3 + np.arange(3)])
+    group, weight = own[state["symbol"]], state["count"] + 0.1
+    return {"class": own, "group": group, "share": weight / np.bincount(group, weight, classes)[group]}
+
+
+def encode(texts: pa.Array, words: Vocabulary, symbol: np.ndarray) -> np.ndarray:
+    """The known symbols of some texts, end to end."""
+    different, place, _ = _stream(texts)
+    return symbol[words.spell(words.look_up(different)[place])[0]]
+
+
+def train(texts: list[str], ranks: dict[bytes, int], frequent: dict[bytes, int], spelled: pd.DataFrame, kinds: int = 5000, classes: int = 40, steps: int = 1000) -> dict[str, Any]:
+    """A model of texts that one task can hold."""
+    state = describe(ranks, frequent, spelled, kinds)
+    symbols = encode(pa.array(texts or [""], pa.string()), Vocabulary(ranks, frequent), state["symbol"])
+    state |= classify(state, neighbours(symbols, len(state["known"])), classes)
+    return state | {"weights": begin(symbols, state, steps)}
+
+
+def begin(symbols: np.ndarray, state: dict[str, Any], steps: int = 1000) -> dict[str, np.ndarray]:
+    """First weights of the attention model."""
+    model = Attention.untrained(len(state["known"]), int(state["class"].max()) + 1)
+    model.train(np.concatenate([symbols[-1:], symbols[:-1]]), state["class"][symbols], steps)
+    return model.w
+
+
+def neighbours_in_all(symbols: DataFrame, kinds: int) -> np.ndarray:
+    """``neighbours`` of all ``symbols`` (symbols): the tasks' counts are added up by Spark."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(neighbours(np.frombuffer(s.as_buffer(), np.uint16), kinds) for batch in batches for s in batch.column(0))
+        if np.ndim(total):
+            met = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["cell", "n"])
+
+    found = symbols.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    return np.bincount(found["cell"].astype(np.int64), found["n"].astype(float), 2 * min(kinds, 256) * kinds)
+
+
+def learn_from_all(symbols: DataFrame, weights: dict[str, np.ndarray], classes: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights after every one of ``symbols`` (symbols) was predicted once and has corrected them.
+
+    In each round, every task goes on from the same weights with its share of
+    the windows that are left, and Spark averages what the tasks have learned.
+    """
+    sizes = np.cumsum([w.size for w in weights.values()])
+    for nth in range(ROUNDS):
+        shared, rate = symbols.sparkSession.sparkContext.broadcast(weights), RATE * (1 - nth / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, read = Attention({n: w.copy() for n, w in shared.value.items()}), 0
+            adam = Adam(model.w)
+            for stream in (np.frombuffer(s.as_buffer(), np.uint16) for batch in batches for s in batch.column(0)):
+                begins = np.random.default_rng(7).permutation(np.arange(0, len(stream), WINDOW))[nth::ROUNDS]
+                for at in range(0, len(begins), WINDOWS_A_STEP):
+                    places = np.minimum(begins[at : at + WINDOWS_A_STEP, None] + np.arange(WINDOW), len(stream) - 1)
+                    adam.step(model.gradients(stream[places - 1], classes[stream[places]])[1], rate)  # the last symbol is an end, as before the first
+                    read += len(places)
+            if read:
+                learned = np.concatenate([[1], *(w.ravel() for w in model.w.values())]) * read
+                yield pa.RecordBatch.from_arrays([pa.array([learned.tobytes()])], ["learned"])
+
+        learned = symbols.mapInArrow(learn, "learned binary").rdd.map(lambda row: np.frombuffer(row.learned))
+        total = learned.treeAggregate(0.0, operator.add, operator.add)
+        if np.ndim(total):
+            parts = np.split((total[1:] / total[0]).astype(np.float32), sizes[:-1])
+            weights = {n: part.reshape(w.shape) for part, (n, w) in zip(parts, weights.items())}
+        shared.destroy()
+    return weights
+
+
 class LanguageModel:
     """A trained state at work."""
 
@@ -246,8 +330,7 @@ def _counted(words: np.ndarray, pairs: np.ndarray, teaches: np.ndarray) -> tuple
 
 def _ask(texts: pa.Table, buckets: int) -> pa.Table:
     """What a block of texts holds, by the range of keys in which the counts of all blocks meet."""
-    stream, sizes = _stream(texts["text"].to_pylist())
-    place, different = pd.factorize(np.array(stream, object))
+    different, place, sizes = _stream(texts["text"])
     words = _hashes(different)[place]
     keys, n = _counted(words, _pairs(words, sizes), np.repeat(texts["teaches"].to_numpy(), sizes))
     cuts = np.searchsorted(keys, np.arange(buckets + 1) * -(-KEYS // buckets))
@@ -272,9 +355,8 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 def _score(model: LanguageModel, texts: pa.Table, answers: pa.Table, buckets: int) -> dict[str, np.ndarray]:
     """Sizes and scores of a block of texts, given what other blocks count of its words and pairs."""
-    stream, sizes = _stream(texts["text"].to_pylist())
-    numbers = model.words.look_up(stream)
-    del stream
+    different, place, sizes = _stream(texts["text"])
+    numbers = model.words.look_up(different)[place]
     words = model.words.hashes[numbers]
     pairs, first = _pairs(words, sizes), np.cumsum(sizes) - sizes
     keys, n = _counted(words, pairs, np.repeat(texts["teaches"].to_numpy(), sizes))
@@ -301,8 +383,9 @@ def _score(model: LanguageModel, texts: pa.Table, answers: pa.Table, buckets: in
 def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int], sample_texts: int = 4000) -> DataFrame:
     """Scores every text of ``docs`` (doc_id, text, ...) with what those for which ``training`` holds teach.
 
-    The attention model learns from about ``sample_texts`` texts, dealt by hash;
-    words, their spellings and what they follow are counted in all.  Texts are
+    All of these teach the attention model, whose first weights come from about
+    ``sample_texts`` of them, dealt by hash; symbols are classed, and words, their
+    spellings and what they follow are counted in all.  Texts are
     read in blocks: each asks once for every different word and pair in it, and
     gets back the counts that other blocks add to its own.  Returns
     doc_id, n_tokens, n_known (tokens that training has), train_tokens,
@@ -320,15 +403,26 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int], samp
     is_frequent = (F.col("word") == "") | ((F.col("n") * FREQUENT_SHARE >= total) & (F.col("n") >= FREQUENT_AT_LEAST))
     spelled = symbol_counts(counts.where(~is_frequent), ranks).toPandas()
     frequent = counts.where(is_frequent).toPandas()
-    state = train(list(sample["text"]), ranks, {w.encode(): int(n) for w, n in zip(frequent["word"], frequent["n"])}, spelled)
-    shared, ready = docs.sparkSession.sparkContext.broadcast(state), []
+    state = describe(ranks, {w.encode(): int(n) for w, n in zip(frequent["word"], frequent["n"])}, spelled)
+    described, ready = docs.sparkSession.sparkContext.broadcast(state), []
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(described.value["ranks"], described.value["frequent"])
+        for some in _portions(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([encode(some, words, described.value["symbol"]).tobytes()])], ["symbols"])
+
+    symbols = stored(taught.select("text").mapInArrow(encode_all, "symbols binary"), "text-symbols")
+    learned = classify(state, neighbours_in_all(symbols, len(state["known"])))
+    start = encode(pa.array(list(sample["text"]) or [""], pa.string()), Vocabulary(ranks, state["frequent"]), state["symbol"])
+    learned["weights"] = learn_from_all(symbols, begin(start, state | learned), learned["class"])
+    shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     blocks = 1 + size // BLOCK_BYTES
     buckets = 1 + blocks // BLOCKS_A_BUCKET
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not ready:
-            ready.append(LanguageModel(shared.value))
+            ready.append(LanguageModel(described.value | shared.value))
         found = _score(ready[0], texts, answers, buckets)
         return pa.table([texts["doc_id"], *found.values()], ["doc_id", *found])
 
