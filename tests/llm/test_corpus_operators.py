@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
@@ -426,6 +427,32 @@ def test_attention_learns_and_its_gradient_is_right():
     assert losses[-1] < 0.1 * losses[0]
 
 
+def test_frequent_words_are_spelled_only_once(monkeypatch):
+    """However many other words are met and forgotten, and also where another task has spelled them."""
+    monkeypatch.setattr(scoring, "WORDS_KEPT", 5)
+    ranks, frequent = scoring.read_ranks(), {b"": 9, b"house": 7, b"bolira": 6}
+    first, spelled = scoring.Vocabulary(ranks, frequent), []
+    own = scoring.Vocabulary.subwords
+    monkeypatch.setattr(scoring.Vocabulary, "subwords", lambda self, some: spelled.extend(some) or own(self, some))
+    later = scoring.Vocabulary(ranks, frequent, first.starts)
+    for i in range(4):
+        rare = [f"mutafo{i}{k}".encode() for k in range(4)]
+        symbols, sizes = later.spell(later.look_up([*rare, b"bolira", b"house", b""]))
+        assert symbols[-3:].tolist() == [first.starts[1], first.starts[0], first.end] and sizes[-3:].tolist() == [1, 1, 1]
+        assert len(later.numbers) <= 3 + 5 + 4
+    assert len(spelled) == 16 and not set(spelled) & set(frequent)
+
+
+def test_words_are_split_alike_alone_and_together():
+    """Also if one holds white space of another script."""
+    words_met = ["it's", "l'été", "x2--y", "'tis", "don'tre", "\u6771\u4eac", "a\u00a0\u00a0b", "\u3000", "end\u2003"]
+    vocabulary = scoring.Vocabulary(scoring.read_ranks(), {})
+    coder = tiktoken.Encoding("words", pat_str=scoring.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    for some in (words_met[:6], words_met):
+        ids, sizes = vocabulary.subwords([w.encode() for w in some])
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [coder.encode_ordinary(w) for w in some]
+
+
 def test_model_has_the_size_that_scores_are_stated_for():
     weights = scoring.train([words(i, 60) for i in range(40)], scoring.read_ranks(), {}, pd.DataFrame({"symbol": [], "n": [], "often": [], "kinds": []}), steps=1)["weights"]
     assert weights["token"].shape[1] == 24 and weights["guess"].shape == (24, 40)

@@ -138,7 +138,7 @@ class Attention:
         token, place = w["token"] @ self.turn(), w["place"] @ self.turn()
         for at in range(0, len(places), WINDOWS_AT_ONCE):
             here, own = places[at : at + WINDOWS_AT_ONCE], scored[at : at + WINDOWS_AT_ONCE]
-            both = token[symbols[here]]
+            both = token.take(symbols[here], 0)
             both += place
             x, q, k, v = (both[..., i : i + WIDTH] for i in range(0, 4 * WIDTH, WIDTH))
             look = q @ k.transpose(0, 2, 1)
@@ -149,7 +149,7 @@ class Attention:
             h += x
             h = h[own]
             up = h @ w["hidden"]
-            h += np.maximum(up, 0, out=up) @ w["back"]
+            h += np.clip(up, 0, None, out=up) @ w["back"]
             odds = h @ w["guess"]
             np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
             here = here[own]

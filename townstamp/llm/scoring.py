@@ -17,8 +17,9 @@ from __future__ import annotations
 import base64
 import operator
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from typing import Any
 
 import numpy as np
@@ -36,8 +37,10 @@ from townstamp.llm.common import stored
 
 #: How a .tiktoken vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for words in lines of their own, in much less time as it never looks ahead.
+SPLIT_LINES = SPLIT.replace(r"|\s+(?!\S)", "")
 END = b""  # no word is empty
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000  # besides those that are frequent
 FREQUENT_SHARE = 1_000_000  # a word is frequent if it is at least so rare a part of all, so there are no more than that
 FREQUENT_AT_LEAST = 5  # times; in small corpora too, rare words teach how words are spelled
 FOLLOWING = 0.1  # the part of a prediction that comes from the word before
@@ -58,7 +61,7 @@ def _stream(texts: pa.Array | pa.ChunkedArray) -> tuple[list[bytes], np.ndarray,
     if isinstance(split, pa.ChunkedArray):
         split = split.combine_chunks()
     words = split.flatten().dictionary_encode()
-    return words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
+    return words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -85,54 +88,52 @@ class Vocabulary:
 
     A frequent word is one symbol, that of its first subword (plus 0).  Other
     words are spelled, by subwords within them (plus 1) and at their ends (plus
-    2).  Words met are kept, and forgotten together when there are too many.
+    2).  These are kept when met, and forgotten together when there are too many.
+    ``starts`` are the frequent words' symbols, if another vocabulary has found them.
     """
 
-    def __init__(self, ranks: dict[bytes, int], frequent: dict[bytes, int]):
-        self.frequent, self.end = frequent, 3 * (max(ranks.values()) + 1)
-        self.coder = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.line_feed = ranks[b"\n"]
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers = {END: 0}
-        self.symbols, self.begins = np.array([self.end]), np.array([0, 1])
-        self.counts, self.hashes = np.array([self.frequent.get(END, 0)]), _hashes([END])
+    def __init__(self, ranks: dict[bytes, int], frequent: dict[bytes, int], starts: np.ndarray | None = None):
+        self.end = 3 * (max(ranks.values()) + 1)
+        self.ranks, self.line_feed = ranks, ranks[b"\n"]
+        self.coder = tiktoken.Encoding("lines", pat_str=SPLIT_LINES, mergeable_ranks=ranks, special_tokens={})
+        whole = [w for w in frequent if w != END]
+        if starts is None:
+            ids, sizes = self.subwords(whole)
+            starts = 3 * ids[np.cumsum(sizes) - sizes]
+        self.starts, self.numbers = starts, dict(zip([END, *whole], range(len(whole) + 1)))
+        self.symbols, self.begins = np.concatenate([[self.end], starts]), np.arange(len(whole) + 2)
+        self.counts = np.array([frequent.get(END, 0), *map(frequent.get, whole)], np.int64)
 
     def subwords(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' subwords in one array, and how many each has."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        ids = np.array(self.coder.encode_ordinary("\n".join(texts)), np.int64)
+        text = b"\n".join(words).decode("utf-8", "replace")
+        if re.search(r"[^\S\n]", text):  # some word holds a white space of another script
+            coder = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+            each = [coder.encode_ordinary(w) for w in text.split("\n")]
+            return np.array(list(chain.from_iterable(each)), np.int64), np.array([len(x) for x in each])
+        ids = np.array(self.coder.encode_ordinary(text), np.int64)
         cuts = np.flatnonzero(ids == self.line_feed)
         sizes = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
-        if len(sizes) != len(words) or not sizes.all():  # some word holds a white space of another script
-            each = [self.coder.encode_ordinary(t) for t in texts]
-            return np.array(list(chain.from_iterable(each)), np.int64), np.array([len(x) for x in each])
-        return np.delete(ids, cuts), sizes
+        return np.delete(ids, cuts), sizes if words else sizes[:0]
 
     def learn(self, words: list[bytes]) -> None:
+        """Spells words that are not frequent."""
         ids, sizes = self.subwords(words)
-        counts = np.array([self.frequent.get(w, 0) for w in words], np.int64)
-        first = np.cumsum(sizes) - sizes
         symbols = 3 * ids + 1
-        symbols[first + sizes - 1] += 1
-        symbols[first[counts > 0]] = 3 * ids[first[counts > 0]]
-        kept = np.repeat(counts == 0, sizes)
-        kept[first] = True
+        symbols[np.cumsum(sizes) - 1] += 1
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.symbols = np.concatenate([self.symbols, symbols[kept]])
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.where(counts > 0, 1, sizes))])
-        self.counts = np.concatenate([self.counts, counts])
-        self.hashes = np.concatenate([self.hashes, _hashes(words)])
+        self.symbols = np.concatenate([self.symbols, symbols])
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        """The number of each word."""
-        if len(self.numbers) > WORDS_KEPT:
-            self.clear()
+        """The number of each of some different words."""
+        if len(self.numbers) > len(self.counts) + WORDS_KEPT:
+            self.numbers = dict(islice(self.numbers.items(), len(self.counts)))
+            self.symbols, self.begins = self.symbols[: len(self.counts)], self.begins[: len(self.counts) + 1]
         found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
         if len(missing := np.flatnonzero(found < 0)):
-            self.learn(list({words[i]: None for i in missing}))
-            found[missing] = [self.numbers[words[i]] for i in missing]
+            found[missing] = np.arange(len(missing)) + len(self.numbers)
+            self.learn([words[i] for i in missing])
         return found
 
     def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +145,7 @@ class Vocabulary:
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     """As Spark's xxhash64 gives them."""
-    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).astype(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), np.uint64, len(words)).view(np.int64)
 
 
 def symbol_counts(counts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -178,8 +179,7 @@ def describe(ranks: dict[bytes, int], frequent: dict[bytes, int], spelled: pd.Da
     only, as it is sent to the executors.
     """
     words = Vocabulary(ranks, frequent)
-    numbers = words.look_up(list(frequent))
-    whole = np.bincount(words.symbols[words.begins[numbers]], words.counts[numbers], words.end + 1)
+    whole = np.bincount(words.symbols, words.counts, words.end + 1)
     n, often, new = (np.bincount(spelled["symbol"].astype(np.int64), spelled[c].astype(float), words.end + 1) for c in ("n", "often", "kinds"))
     count = whole + n
     count[words.end] = max(1, count[words.end])
@@ -187,7 +187,7 @@ def describe(ranks: dict[bytes, int], frequent: dict[bytes, int], spelled: pd.Da
     symbol = np.arange(words.end + 1) % 3 + len(known)
     symbol[known] = np.arange(len(known))
     return {
-        "ranks": ranks, "frequent": frequent, "symbol": symbol.astype(np.uint16), "count": count, "known": np.bincount(symbol, count, len(known) + 3),
+        "ranks": ranks, "frequent": frequent, "starts": words.starts, "symbol": symbol.astype(np.uint16), "count": count, "known": np.bincount(symbol, count, len(known) + 3),
         "whole": whole, "often": often, "new": np.maximum(1, new),
     }
 
@@ -270,7 +270,7 @@ class LanguageModel:
 
     def __init__(self, state: dict[str, Any]):
         self.state, self.attention = state, Attention(state["weights"])
-        self.words = Vocabulary(state["ranks"], state["frequent"])
+        self.words = Vocabulary(state["ranks"], state["frequent"], state["starts"])
 
     def likely(self, numbers: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> np.ndarray:
         """The log10 probability of each word, before what it follows counts.
@@ -284,8 +284,8 @@ class LanguageModel:
         before[begins[first]] = self.state["symbol"][self.words.end]  # a text follows an end
         likely = self.attention.score(before, self.state["group"][raw], np.add.reduceat(lengths, first))
         likely = likely * self.state["share"][raw]
-        counts = self.words.counts[numbers]
-        frequent = counts > 0
+        frequent = numbers < len(self.words.counts)
+        counts = self.words.counts[np.where(frequent, numbers, 0)]
         logs, start = np.log(np.maximum(likely, 1e-30)), raw[begins]
         score, new = np.add.reduceat(logs, begins), self.state["new"][start]
         expected = score - logs[begins] + np.log(new)
@@ -303,11 +303,16 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Whole numbers by bytes of equal weight; small numbers then compress well in a shuffle."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.stack([(numbers >> at).astype(np.uint8) for at in range(0, 64, 8)]).tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel().astype(np.int64)
+    parts = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    numbers = parts[0].astype(np.int64)
+    for at, part in enumerate(parts[1:], 1):
+        if part.any():
+            numbers |= part.astype(np.int64) << 8 * at
+    return numbers
 
 
 def _pairs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -321,18 +326,18 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return hashes >> (64 - KEY_BITS) & KEYS - 1
 
 
-def _counted(words: np.ndarray, pairs: np.ndarray, teaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all words and pairs, sorted, and how often each stands where ``teaches`` holds."""
-    found, n = np.unique(np.concatenate([_key(words) << 1 | teaches, _key(pairs) << 1 | teaches]), return_counts=True)
-    first = np.flatnonzero(np.diff(found >> 1, prepend=-1))
-    return found[first] >> 1, np.add.reduceat(n * (found & 1), first)
+def _counted(words: np.ndarray, place: np.ndarray, pairs: np.ndarray, teaches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of different words and all pairs, sorted, how often each stands where ``teaches`` holds, and which of them each word and pair has."""
+    keys, which = np.unique(np.concatenate([_key(words), _key(pairs)]), return_inverse=True)
+    n = np.bincount(which[: len(words)], np.bincount(place, teaches, len(words)), len(keys))
+    return keys, (n + np.bincount(which[len(words) :], teaches, len(keys))).astype(np.int64), which
 
 
 def _ask(texts: pa.Table, buckets: int) -> pa.Table:
     """What a block of texts holds, by the range of keys in which the counts of all blocks meet."""
     different, place, sizes = _stream(texts["text"])
-    words = _hashes(different)[place]
-    keys, n = _counted(words, _pairs(words, sizes), np.repeat(texts["teaches"].to_numpy(), sizes))
+    words = _hashes(different)
+    keys, n, _ = _counted(words, place, _pairs(words[place], sizes), np.repeat(texts["teaches"].to_numpy(), sizes))
     cuts = np.searchsorted(keys, np.arange(buckets + 1) * -(-KEYS // buckets))
     rows = [(b, _pack(np.diff(keys[i:j], prepend=0)), _pack(n[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
     block = texts["block"][0].as_py()
@@ -357,16 +362,12 @@ def _score(model: LanguageModel, texts: pa.Table, answers: pa.Table, buckets: in
     """Sizes and scores of a block of texts, given what other blocks count of its words and pairs."""
     different, place, sizes = _stream(texts["text"])
     numbers = model.words.look_up(different)[place]
-    words = model.words.hashes[numbers]
-    pairs, first = _pairs(words, sizes), np.cumsum(sizes) - sizes
-    keys, n = _counted(words, pairs, np.repeat(texts["teaches"].to_numpy(), sizes))
+    words, first = _hashes(different), np.cumsum(sizes) - sizes
+    keys, n, which = _counted(words, place, _pairs(words[place], sizes), np.repeat(texts["teaches"].to_numpy(), sizes))
     for bucket, places, totals in zip(*(answers[c].to_pylist() for c in ("bucket", "keys", "n"))):
         n[np.searchsorted(keys, bucket * -(-KEYS // buckets)) + np.cumsum(_unpack(places))] = _unpack(totals)
 
-    met = np.flatnonzero(np.bincount(numbers))
-    by_number = np.zeros(met[-1] + 1, np.int64)
-    by_number[met] = n[np.searchsorted(keys, _key(model.words.hashes[met]))]
-    times, together = by_number[numbers], n[np.searchsorted(keys, _key(pairs))]
+    times, together = n[which[: len(words)]][place], n[which[len(words) :]]
     before = np.concatenate([times[-1:], times[:-1]])
     before[first] = times[-1]  # a text follows an end
 
@@ -407,13 +408,13 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int], samp
     described, ready = docs.sparkSession.sparkContext.broadcast(state), []
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Vocabulary(described.value["ranks"], described.value["frequent"])
+        words = Vocabulary(described.value["ranks"], described.value["frequent"], described.value["starts"])
         for some in _portions(batches):
             yield pa.RecordBatch.from_arrays([pa.array([encode(some, words, described.value["symbol"]).tobytes()])], ["symbols"])
 
     symbols = stored(taught.select("text").mapInArrow(encode_all, "symbols binary"), "text-symbols")
     learned = classify(state, neighbours_in_all(symbols, len(state["known"])))
-    start = encode(pa.array(list(sample["text"]) or [""], pa.string()), Vocabulary(ranks, state["frequent"]), state["symbol"])
+    start = encode(pa.array(list(sample["text"]) or [""], pa.string()), Vocabulary(ranks, state["frequent"], state["starts"]), state["symbol"])
     learned["weights"] = learn_from_all(symbols, begin(start, state | learned), learned["class"])
     shared = docs.sparkSession.sparkContext.broadcast(learned)
 
